@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monsoon import duckdb_sql as dsql
 from monsoon.functions.calendar import season
 from monsoon.functions.exact import exact_mean, exact_mean_of, exact_ratio, exact_sum
 from monsoon.functions.parsing import finite, read_date_strict, read_integer
@@ -60,3 +61,21 @@ def seasonal_evapotranspiration(raw: DataFrame, stations: DataFrame) -> DataFram
                       exact_mean_of(F.col("_s"), F.col("record_count")).cast("double")
                       .alias("avg_evapotranspiration"),
                       "record_count")
+
+
+# Reference SQL (DuckDB) for the seasonal evapotranspiration report.
+SEASONAL_EVAPOTRANSPIRATION_SQL = f"""
+WITH s AS ({dsql.STATIONS_SQL}),
+r AS (SELECT TRY_CAST(trim(o.location_id, {dsql.WS}) AS INTEGER) AS id, o.et0_fao_evapotranspiration AS et,
+        month(try_strptime(o.date, '%m/%d/%Y')) AS m
+      FROM weather_obs o
+      WHERE o.et0_fao_evapotranspiration IS NOT NULL AND NOT isnan(o.et0_fao_evapotranspiration)
+        AND o.date <> '' AND regexp_full_match(o.date, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+        AND regexp_full_match(trim(o.location_id, {dsql.WS}), '[+-]?[0-9]+')),
+j AS (SELECT s.district, CASE WHEN r.m IN (9, 10, 11, 12, 1, 2, 3) THEN 'Sep-Mar'
+                              WHEN r.m IN (4, 5, 6, 7, 8) THEN 'Apr-Aug' END AS season, r.et
+      FROM r JOIN s ON r.id = s.location_id)
+SELECT district, season, CAST(sum({dsql.micro('et')}) AS DOUBLE) / 1000000 / count(*) AS avg_evapotranspiration,
+  count(*) AS record_count
+FROM j WHERE season IS NOT NULL GROUP BY district, season
+"""

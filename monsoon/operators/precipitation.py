@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from monsoon import duckdb_sql as dsql
 from monsoon.functions.calendar import month_name, month_ordinal, quarter_label
 from monsoon.functions.exact import exact_mean, exact_sum, fixed_text, round_half_up
 from monsoon.functions.parsing import finite
@@ -137,3 +138,34 @@ def district_month_series(report: DataFrame) -> DataFrame:
                        F.col("mean_temperature").alias("temperature"))
     return (report.groupBy("district")
             .agg(F.sort_array(F.collect_list(element)).alias("series")))
+
+
+# Reference SQL (DuckDB, over the raw tables) for the district-month report.
+DISTRICT_MONTHLY_REPORT_SQL = f"""
+WITH c AS ({dsql.CURATED_SQL}), s AS ({dsql.STATIONS_SQL}),
+r AS (SELECT {dsql.DISTRICT_OF.format(id='c.location_id')} AS district, c.month,
+        c.precipitation_hours AS p, c.temperature_2m_mean AS t
+      FROM c LEFT JOIN s ON c.location_id = s.location_id
+      WHERE c.temperature_2m_mean IS NOT NULL AND c.precipitation_hours IS NOT NULL),
+g AS (SELECT district, month, sum({dsql.micro('p')}) AS sp, sum({dsql.micro('t')}) AS st,
+        count(*) AS n FROM r GROUP BY district, month)
+SELECT district, month, {dsql.MONTH_NAMES_LIST}[month] AS month_name,
+  {dsql.round_ratio('sp', '1000000')} AS total_precipitation,
+  {dsql.micro_mean_rounded('st', 'n')} AS mean_temperature, n AS record_count,
+  district || ' had a total precipitation of ' || {dsql.fixed2(dsql.round_ratio('sp', '1000000'))}
+    || ' hours with a mean temperature of ' || {dsql.fixed2(dsql.micro_mean_rounded('st', 'n'))}
+    || '°C for ' || {dsql.ORDINALS_LIST}[month] || ' month' AS summary
+FROM g
+"""
+
+# Reference SQL (DuckDB) for the year-month precipitation totals over all stations.
+PRECIPITATION_BY_PERIOD_SQL = f"""
+WITH f AS ({dsql.FEED_READINGS_SQL}),
+g AS (SELECT CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date) AS INTEGER) AS month,
+        sum({dsql.micro('precipitation_hours')}) AS sp, count(*) AS n
+      FROM f WHERE obs_date IS NOT NULL AND precipitation_hours IS NOT NULL
+        AND NOT isnan(precipitation_hours) AND NOT isinf(precipitation_hours)
+      GROUP BY 1, 2)
+SELECT year, month, {dsql.MONTH_NAMES_LIST}[month] AS month_name,
+  {dsql.round_ratio('sp', '1000000')} AS total_precipitation, n AS record_count FROM g
+"""

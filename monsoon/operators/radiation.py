@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monsoon import duckdb_sql as dsql
 from monsoon.functions.calendar import month_name
 from monsoon.functions.exact import exact_ratio, exact_sum, round_half_up
 from monsoon.operators.joins import attach_district
@@ -49,3 +50,20 @@ def radiation_share_report(curated: DataFrame, stations: DataFrame) -> DataFrame
                     round_half_up(F.col("_above")).alias("radiation_above_15MJ_m2"),
                     round_half_up(F.col("_pct")).alias("percentage_above_15MJ"),
                     F.col("record_count").alias("days_in_month"))
+
+
+# Reference SQL (DuckDB) for the unrounded monthly radiation share.
+RADIATION_SHARE_SQL = f"""
+WITH c AS ({dsql.CURATED_SQL}), s AS ({dsql.STATIONS_SQL}),
+g AS (SELECT {dsql.DISTRICT_OF.format(id='c.location_id')} AS district, c.year, c.month,
+        sum({dsql.micro('c.shortwave_radiation_sum')}) AS tot,
+        sum(CASE WHEN c.shortwave_radiation_sum > 15.0 THEN {dsql.micro('c.shortwave_radiation_sum')} ELSE 0 END)
+          AS above, count(*) AS n
+      FROM c LEFT JOIN s ON c.location_id = s.location_id
+      WHERE c.shortwave_radiation_sum IS NOT NULL GROUP BY 1, 2, 3)
+SELECT district, year, month, CAST(tot AS DOUBLE) / 1000000 AS total_radiation,
+  CAST(above AS DOUBLE) / 1000000 AS radiation_above_threshold,
+  CASE WHEN tot > 0 THEN 100.0 * CAST(above AS DOUBLE) / CAST(tot AS DOUBLE) ELSE 0.0 END
+    AS percentage_above_threshold, n AS record_count
+FROM g
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from monsoon import duckdb_sql as dsql
 from monsoon.functions.calendar import month_name
 from monsoon.functions.exact import exact_mean, exact_mean_of, exact_sum, round_half_up
 from monsoon.functions.parsing import finite
@@ -178,3 +179,57 @@ def top_cities_by_temperature(stats: DataFrame, k: int = 10) -> DataFrame:
     order = [F.col("avg_max_temperature").desc(), F.col("location_id").asc()]
     top = stats.orderBy(*order).limit(k)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+
+
+# Reference SQL (DuckDB) for per-station daily-maximum statistics.
+CITY_TEMPERATURE_STATS_SQL = f"""
+WITH c AS ({dsql.CURATED_SQL}), s AS ({dsql.STATIONS_SQL})
+SELECT s.district AS city_name, c.location_id,
+  {dsql.micro_mean_rounded(f"sum({dsql.micro('c.temperature_2m_max')})", 'count(*)')} AS avg_max_temperature,
+  round(min(c.temperature_2m_max), 2) AS min_temperature, round(max(c.temperature_2m_max), 2) AS max_temperature,
+  count(*) AS observation_count
+FROM c JOIN s ON c.location_id = s.location_id
+WHERE c.temperature_2m_max IS NOT NULL GROUP BY s.district, c.location_id
+"""
+
+# DuckDB: raw rows with a readable date and a finite daily maximum, with their district
+# (NULL when the id does not read).
+_WEEKLY_ROWS_SQL = f"""
+SELECT CASE WHEN f.id_read IS NULL THEN NULL ELSE {dsql.DISTRICT_OF.format(id='f.id_read')} END AS district,
+  CAST(year(f.obs_date) AS INTEGER) AS year, CAST(month(f.obs_date) AS INTEGER) AS month,
+  CAST((dayofyear(f.obs_date) - 1) // 7 + 1 AS INTEGER) AS week_of_year, f.temperature_2m_max AS t
+FROM ({dsql.FEED_READINGS_SQL}) f LEFT JOIN ({dsql.STATIONS_SQL}) s ON f.id_read = s.location_id
+WHERE f.obs_date IS NOT NULL AND f.temperature_2m_max IS NOT NULL
+  AND NOT isnan(f.temperature_2m_max) AND NOT isinf(f.temperature_2m_max)
+"""
+
+# Reference SQL (DuckDB) for the overall monthly mean daily maximum.
+MONTHLY_MEAN_MAX_OVERALL_SQL = f"""
+SELECT year, month, CAST(sum({dsql.micro('t')}) AS DOUBLE) / 1000000 / count(*) AS avg_max_temp,
+  count(*) AS record_count
+FROM ({_WEEKLY_ROWS_SQL}) GROUP BY year, month
+"""
+
+_HOTTEST_BY_YEAR = f"""
+SELECT year, month, sm, n FROM (
+  SELECT year, month, sum({dsql.micro('t')}) AS sm, count(*) AS n,
+    row_number() OVER (PARTITION BY year ORDER BY CAST(sum({dsql.micro('t')}) AS DOUBLE) / count(*) DESC,
+                       month) AS rn
+  FROM ({_WEEKLY_ROWS_SQL}) GROUP BY year, month) WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB) for each year's hottest month.
+HOTTEST_MONTH_BY_YEAR_SQL = f"""
+SELECT year, month, {dsql.MONTH_NAMES_LIST}[month] AS hottest_month_name,
+  {dsql.micro_mean_rounded('sm', 'n')} AS avg_max_temperature_C
+FROM ({_HOTTEST_BY_YEAR})
+"""
+
+# Reference SQL (DuckDB) for weekly maxima over all districts in each year's hottest month.
+WEEKLY_MAX_OVERALL_SQL = f"""
+SELECT w.year, w.month, {dsql.MONTH_NAMES_LIST}[w.month] AS hottest_month_name, w.week_of_year,
+  round(max(w.t), 2) AS overall_weekly_max_temperature_C, count(DISTINCT w.district) AS districts_count,
+  count(*) AS total_days
+FROM ({_WEEKLY_ROWS_SQL}) w JOIN ({_HOTTEST_BY_YEAR}) h ON w.year = h.year AND w.month = h.month
+GROUP BY w.year, w.month, w.week_of_year
+"""

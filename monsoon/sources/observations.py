@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monsoon import duckdb_sql as dsql
 from monsoon.functions.calendar import week_of_year
 from monsoon.functions.parsing import nan_to_null, read_integer, with_standard_date
 from monsoon.sources.tables import MEASURES
@@ -75,3 +76,14 @@ def rows_with_readable_date(raw: DataFrame) -> DataFrame:
         "month": F.month("obs_date"),
         "week_of_year": week_of_year(F.col("obs_date")),
     })
+
+
+# Reference SQL (DuckDB, over the raw ``weather_obs`` view) for the curated rows.
+CURATED_OBSERVATIONS_SQL = dsql.CURATED_SQL
+
+# Reference SQL (DuckDB) for the rejected raw rows and their reasons.
+OBSERVATION_REJECTS_SQL = f"""
+SELECT src_file, src_line, location_id, date,
+  CASE WHEN id_read IS NULL THEN 'bad_id' ELSE 'bad_date' END AS reason
+FROM ({dsql.FEED_READINGS_SQL}) WHERE id_read IS NULL OR obs_date IS NULL
+"""

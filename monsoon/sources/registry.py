@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monsoon import duckdb_sql as dsql
 from monsoon.functions.parsing import read_integer, trimmed
 
 STATION_COLUMNS = [
@@ -32,3 +33,7 @@ def clean_locations(registry: DataFrame) -> DataFrame:
     return (keyed.groupBy("_id").agg(winner)
             .select(F.col("_id").alias("location_id"),
                     *[F.col(f"w.{c}").alias(c) for c in STATION_COLUMNS[1:]]))
+
+
+# Reference SQL (DuckDB, over the raw ``locations`` view) for the station dimension.
+CLEAN_LOCATIONS_SQL = dsql.STATIONS_SQL
