@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monsoon.operators import climate, precipitation, radiation, temperature
+from monsoon import workspace
+from monsoon.operators import (approx, climate, extremes, modelling, precipitation, profiling,
+                               radiation, temperature)
 from monsoon.operators.joins import attach_district as _attach
 from monsoon.sources import tables
 from monsoon.sources.observations import curate_observations, observation_rejects as _rejects
@@ -177,3 +179,191 @@ def hot_week_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 def hottest_month_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where a district's own hottest month differs from the year's overall hottest month."""
     return temperature.hottest_month_comparison(_weekly_base(spark, base_dir))
+
+
+# --- extremes ------------------------------------------------------------------------------
+
+def extreme_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The upper-quartile district-month precipitation total."""
+    return extremes.extreme_threshold(_district_report(spark, base_dir))
+
+
+def extreme_events_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per district, its months above the extreme threshold."""
+    report = _district_report(spark, base_dir)
+    return extremes.extreme_events_by_district(report, extremes.extreme_threshold(report))
+
+
+def extreme_events_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per year, its all-station months above the district-month extreme threshold."""
+    report = _district_report(spark, base_dir)
+    return extremes.extreme_events_by_year(precipitation_by_period(spark, base_dir),
+                                           extremes.extreme_threshold(report))
+
+
+def approx_extreme_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch-based estimate of the extreme threshold."""
+    return extremes.approx_extreme_threshold(_district_report(spark, base_dir))
+
+
+def approx_districts_per_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly maxima in each year's hottest month with estimated distinct district counts."""
+    raw = tables.observations(spark, base_dir)
+    stations = _stations(spark, base_dir)
+    return approx.approx_districts_per_week(raw, stations,
+                                            temperature.weekly_temperature_base(raw, stations))
+
+
+def approx_temperature_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated quartiles of the daily maximum per district."""
+    return approx.approx_temperature_quantiles(_curated(spark, base_dir), _stations(spark, base_dir))
+
+
+# --- profiles ------------------------------------------------------------------------------
+
+def null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """NULLs per column of the raw feed."""
+    return profiling.null_counts(tables.observations(spark, base_dir))
+
+
+def date_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last curated observation date."""
+    return profiling.date_range(_curated(spark, base_dir))
+
+
+def station_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station: rows, distinct days, repeated days, first and last date."""
+    return profiling.station_coverage(_curated(spark, base_dir), _stations(spark, base_dir))
+
+
+def duplicate_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw rows delivered more than once with identical content."""
+    return profiling.duplicate_observations(tables.observations(spark, base_dir))
+
+
+def resent_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Station-days delivered in more than one file."""
+    return profiling.resent_observations(_curated(spark, base_dir))
+
+
+def delivery_lag_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per delivered file: size, readable rows and arrival lag."""
+    raw = tables.observations(spark, base_dir)
+    return profiling.delivery_lag_by_file(raw, curate_observations(raw))
+
+
+def monthly_et_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per calendar month: correlation of ET0 with precipitation hours, sunshine and wind."""
+    return profiling.monthly_et_correlations(_curated(spark, base_dir))
+
+
+# --- modelling -----------------------------------------------------------------------------
+
+def _may(spark: SparkSession, base_dir: str) -> DataFrame:
+    return modelling.et_training_table(tables.observations(spark, base_dir))
+
+
+def et_training_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The May modelling table: three features and the ET0 label, no gaps."""
+    return _may(spark, base_dir)
+
+
+def describe_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, mean, deviation, min and max of the four model columns."""
+    return modelling.describe_columns(_may(spark, base_dir))
+
+
+def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlations of every pair of model columns."""
+    return modelling.correlation_matrix(_may(spark, base_dir))
+
+
+def target_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Model columns ranked by correlation with evapotranspiration."""
+    return modelling.target_correlations(modelling.correlation_matrix(_may(spark, base_dir)))
+
+
+def low_et_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean conditions on May days with evapotranspiration below 1.5 mm."""
+    return modelling.low_et_profile(_may(spark, base_dir))
+
+
+def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The May features centred and scaled to unit sample deviation."""
+    return modelling.standardize_features(_may(spark, base_dir))
+
+
+def train_validation_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The May rows labelled 'train' (80%) or 'validation' (20%), seed 42."""
+    return modelling.split_labels(_may(spark, base_dir))
+
+
+def _linear(spark: SparkSession, base_dir: str) -> modelling.EtModels:
+    workspace.shared_dir(spark)
+    return modelling.fit_et_models(_may(spark, base_dir), trees=())
+
+
+def _all_models(spark: SparkSession, base_dir: str,
+                trees: tuple[str, ...] = ("random_forest", "boosted_trees")) -> modelling.EtModels:
+    workspace.shared_dir(spark)
+    return modelling.fit_et_models(_may(spark, base_dir), trees=trees)
+
+
+def linear_model_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Least-squares coefficients per standardised and per raw unit, and training RMSE."""
+    return modelling.linear_model_summary(_linear(spark, base_dir))
+
+
+def linear_validation_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validation May rows scored by the linear model."""
+    return modelling.linear_validation_scores(_linear(spark, base_dir))
+
+
+def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """RMSE, R² and MAE of the linear model on validation rows."""
+    return modelling.regression_metrics(modelling.linear_validation_scores(_linear(spark, base_dir)))
+
+
+def residuals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per validation row: actual, predicted and errors of the linear model."""
+    return modelling.residuals(modelling.linear_validation_scores(_linear(spark, base_dir)))
+
+
+def residual_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summary of the linear model's validation residuals."""
+    scored = modelling.linear_validation_scores(_linear(spark, base_dir))
+    return modelling.residual_summary(modelling.residuals(scored))
+
+
+def random_forest_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validation May rows scored by the random forest."""
+    return modelling.tree_validation_scores(_all_models(spark, base_dir, ("random_forest",)),
+                                            "random_forest")
+
+
+def boosted_trees_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validation May rows scored by the gradient-boosted trees."""
+    return modelling.tree_validation_scores(_all_models(spark, base_dir, ("boosted_trees",)),
+                                            "boosted_trees")
+
+
+def feature_importances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feature importances of the forest and boosted models."""
+    return modelling.feature_importances(_all_models(spark, base_dir))
+
+
+def et_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validation metrics of the linear, forest and boosted models, best flagged."""
+    return modelling.model_comparison(_all_models(spark, base_dir))
+
+
+def predict_scenarios(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Linear and forest predictions for every what-if scenario, with target checks."""
+    models = _all_models(spark, base_dir, ("random_forest",))
+    return modelling.predict_scenarios(models, tables.scenarios(spark, base_dir))
+
+
+def required_precipitation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per scenario, the precipitation hours at which the linear model meets the target."""
+    terms = _linear(spark, base_dir).linear_terms
+    return modelling.required_precipitation(terms, tables.scenarios(spark, base_dir))
