@@ -8,13 +8,18 @@ a fresh run folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from monsoon import workspace
+from monsoon.functions import sql_functions
+from monsoon.plans import reports
 from monsoon.operators import (approx, climate, extremes, modelling, precipitation, profiling,
                                radiation, temperature)
 from monsoon.operators.joins import attach_district as _attach
-from monsoon.sources import tables
+from monsoon.sources import catalog, lines, tables
 from monsoon.sources.observations import curate_observations, observation_rejects as _rejects
 from monsoon.sources.registry import clean_locations as _clean
 
@@ -367,3 +372,80 @@ def required_precipitation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per scenario, the precipitation hours at which the linear model meets the target."""
     terms = _linear(spark, base_dir).linear_terms
     return modelling.required_precipitation(terms, tables.scenarios(spark, base_dir))
+
+
+# --- landed lines, catalog tables and SQL functions ----------------------------------------
+
+def scan_positional_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed lines read by field position, each marked valid or malformed per report."""
+    return lines.scan_positional_lines(tables.landed_lines(spark, base_dir))
+
+
+def ingest_counters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counters of the two line-based reports, collected while they are written."""
+    out = workspace.run_dir(spark, "line-reports")
+    counters = reports.line_report_counters(tables.landed_lines(spark, base_dir), _stations(spark, base_dir),
+                                            f"{out}/district_monthly", f"{out}/highest_precipitation")
+    return counters.to_frame(spark)
+
+
+def scan_measure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shortwave radiation from landed lines, found by header substring."""
+    return lines.scan_measure(tables.landed_lines(spark, base_dir), "shortwave_radiation_sum")
+
+
+def normalize_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Canonical column names and units of every landed file's header."""
+    return lines.normalize_headers(tables.landed_lines(spark, base_dir))
+
+
+def register_weather_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed observation and station tables declared for SQL, created only when absent."""
+    tag = hashlib.sha1(base_dir.encode()).hexdigest()[:10]
+    database = f"monsoon_weather_{tag}"
+    location = f"{workspace.shared_dir(spark)}/monsoon/warehouse/{database}"
+    obs_table, _ = catalog.register_weather_tables(
+        spark, tables.landed_lines(spark, base_dir), tables.registry(spark, base_dir), database, location)
+    return spark.table(obs_table)
+
+
+def calendar_sql_functions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four SQL calendar functions applied to every raw date."""
+    sql_functions.register_calendar_functions(spark)
+    view = f"raw_observations_{uuid.uuid4().hex[:8]}"
+    tables.observations(spark, base_dir).createOrReplaceTempView(view)
+    return spark.sql(f"SELECT src_file, src_line, date, parseYear(date) AS year, parseMonth(date) AS month, "
+                     f"parseDayOfYear(date) AS day_of_year, parseWeekOfYear(date) AS week_of_year "
+                     f"FROM {view}")
+
+
+# --- written reports read back -------------------------------------------------------------
+
+def district_report_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The district-month report written as key-tab-JSON and read back."""
+    path = workspace.run_dir(spark, "district-monthly")
+    reports.write_district_report(_district_report(spark, base_dir), path)
+    return reports.read_district_report(spark, path)
+
+
+def period_report_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The year-month report written in both text forms; the legacy form read back."""
+    period = precipitation_by_period(spark, base_dir)
+    out = workspace.run_dir(spark, "period-report")
+    reports.write_period_report(period, f"{out}/json")
+    reports.write_period_report(period, f"{out}/legacy", legacy=True)
+    return reports.read_period_report(spark, f"{out}/legacy")
+
+
+def weekly_report_reader(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The per-district weekly report written as CSV parts and read back for the dashboard."""
+    path = workspace.run_dir(spark, "weekly-report")
+    return reports.weekly_report_round_trip(tables.observations(spark, base_dir), _stations(spark, base_dir),
+                                            path)
+
+
+def weekly_temperature_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The weekly temperature job: three report folders written; one row per report."""
+    path = workspace.run_dir(spark, "weekly-temperature")
+    return reports.weekly_temperature_reports(tables.observations(spark, base_dir),
+                                              _stations(spark, base_dir), path)

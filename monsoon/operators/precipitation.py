@@ -42,7 +42,12 @@ def district_monthly_report(curated: DataFrame, stations: DataFrame) -> DataFram
 
     Both measures are rounded half up to two decimals from their exact values.
     """
-    agg = (monthly_rows(curated, stations)
+    return district_monthly_report_of_rows(monthly_rows(curated, stations))
+
+
+def district_monthly_report_of_rows(rows: DataFrame) -> DataFrame:
+    """The district-month report over usable rows that already carry their district."""
+    agg = (rows
            .groupBy("district", "month")
            .agg(exact_sum(F.col("precipitation_hours")).alias("_total"),
                 exact_mean(F.col("temperature_2m_mean")).alias("_mean"),
