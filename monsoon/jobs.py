@@ -33,8 +33,12 @@ def _stations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _weekly_base(spark: SparkSession, base_dir: str) -> DataFrame:
-    return temperature.weekly_temperature_base(tables.observations(spark, base_dir),
+    # Checkpointed to the shared folder: the weekly table is small, is read several times by
+    # one report (months, then weeks), and must not be recomputed from the feed each time.
+    workspace.shared_dir(spark)
+    base = temperature.weekly_temperature_base(tables.observations(spark, base_dir),
                                                _stations(spark, base_dir))
+    return base.checkpoint(eager=True)
 
 
 def _district_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -129,3 +129,12 @@ def scan_measure(lines: DataFrame, substring: str = "shortwave_radiation_sum") -
 
     return joined.select("src_file", "line_no", read_integer(field("_i")).alias("location_id"),
                          field("_d").alias("date"), read_number(field("_m")).alias("value"))
+
+
+def read_inferred_csv(spark, path: str) -> DataFrame:
+    """Landed CSV files under ``path`` with a header per file and column types inferred from text.
+
+    Inference reads the data once more to decide types; it suits exploration of small
+    landings, while production loads use the declared readers above.
+    """
+    return spark.read.option("header", True).option("inferSchema", True).csv(path)

@@ -27,14 +27,26 @@ REGISTRY_FIELDS = [
 ]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over all cores when its input arrives in fewer splits than there are cores.
+
+    A large feed arrives in many files and row groups and is never touched; a small table held
+    in one row group would otherwise parse every record in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Reads one Parquet table ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
 def observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The raw daily-observation feed (``weather_obs``)."""
-    return read_table(spark, base_dir, "weather_obs")
+    """The raw daily-observation feed (``weather_obs``), spread over the cores if it is one split."""
+    return spread(read_table(spark, base_dir, "weather_obs"))
 
 
 def registry(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,8 +55,8 @@ def registry(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def landed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Physical lines of landed CSV files (``weather_lines``)."""
-    return read_table(spark, base_dir, "weather_lines")
+    """Physical lines of landed CSV files (``weather_lines``), spread like the feed."""
+    return spread(read_table(spark, base_dir, "weather_lines"))
 
 
 def scenarios(spark: SparkSession, base_dir: str) -> DataFrame:
