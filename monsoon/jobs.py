@@ -12,10 +12,11 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from monsoon import workspace
 from monsoon.functions import sql_functions
-from monsoon.plans import reports
+from monsoon.plans import dashboard, reports
 from monsoon.operators import (approx, climate, extremes, modelling, precipitation, profiling,
                                radiation, temperature)
 from monsoon.operators.joins import attach_district as _attach
@@ -453,3 +454,19 @@ def weekly_temperature_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     path = workspace.run_dir(spark, "weekly-temperature")
     return reports.weekly_temperature_reports(tables.observations(spark, base_dir),
                                               _stations(spark, base_dir), path)
+
+
+# --- dashboard and previews ----------------------------------------------------------------
+
+def dashboard_document(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dashboard document: six report sections nested in one row."""
+    return dashboard.dashboard_document(spark, _district_report(spark, base_dir),
+                                        precipitation_by_period(spark, base_dir),
+                                        weekly_max_by_district(spark, base_dir))
+
+
+def report_preview(spark: SparkSession, base_dir: str, rows: int = 20) -> DataFrame:
+    """The first rows of the district-month report in text-key order ('district|month')."""
+    report = _district_report(spark, base_dir)
+    key = F.concat(F.col("district"), F.lit("|"), F.col("month").cast("string"))
+    return report.orderBy(key).limit(rows)
