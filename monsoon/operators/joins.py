@@ -1,8 +1,9 @@
 """Joins of observations to the station dimension.
 
 The station dimension has one row per station id, so joining to it never
-multiplies observation rows. It is broadcast only after a bounded count shows
-it is small; beyond the limit the join falls back to a shuffle join, which
+multiplies observation rows. It is broadcast only when its size is checked:
+when the optimizer's estimate is far below the limit (free, no job), else by a
+bounded count; beyond the limit the join falls back to a shuffle join, which
 adaptive execution splits when one station holds a large share of the rows.
 """
 
@@ -13,10 +14,28 @@ from pyspark.sql import functions as F
 
 # Largest dimension (in rows) that is broadcast to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
+# Optimizer size estimate (bytes) under which no count is needed: a hundredfold misestimate
+# would still be a small broadcast.
+TRIVIAL_ESTIMATE_BYTES = 1 << 20
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes, when the session exposes it."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
 
 
 def fits_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``row_limit`` rows; reads at most ``row_limit + 1`` rows."""
+    """True when ``df`` is small enough to broadcast.
+
+    A tiny optimizer estimate decides at once; otherwise a count that reads at most
+    ``row_limit + 1`` rows proves the bound.
+    """
+    estimate = estimated_bytes(df)
+    if estimate is not None and estimate <= TRIVIAL_ESTIMATE_BYTES:
+        return True
     return df.limit(row_limit + 1).count() <= row_limit
 
 
