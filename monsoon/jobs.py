@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from monsoon import workspace
 from monsoon.functions import sql_functions
-from monsoon.plans import dashboard, reports
+from monsoon.plans import dashboard, publish, reports
 from monsoon.operators import (approx, climate, extremes, modelling, precipitation, profiling,
                                radiation, temperature)
 from monsoon.operators.joins import attach_district as _attach
 from monsoon.sources import catalog, lines, tables
-from monsoon.sources.observations import curate_observations, observation_rejects as _rejects
+from monsoon.sources.observations import curate_observations
 from monsoon.sources.registry import clean_locations as _clean
 
 
@@ -48,14 +48,22 @@ def _district_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- loading -------------------------------------------------------------------------------
 
+def _load(spark: SparkSession, base_dir: str) -> tuple[str, str]:
+    out = workspace.run_dir(spark, "load")
+    publish.load_feed(tables.observations(spark, base_dir), f"{out}/curated", f"{out}/quarantine")
+    return f"{out}/curated", f"{out}/quarantine"
+
+
 def curated_observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed, validated observation rows (usable station id and date)."""
-    return _curated(spark, base_dir)
+    """Typed, validated observation rows (usable station id and date), as written by the load."""
+    curated, _ = _load(spark, base_dir)
+    return spark.read.parquet(curated)
 
 
 def observation_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw observation rows the load rejects, with 'bad_id' or 'bad_date'."""
-    return _rejects(tables.observations(spark, base_dir))
+    """Raw observation rows the load quarantines, with 'bad_id' or 'bad_date', as written."""
+    _, quarantine = _load(spark, base_dir)
+    return spark.read.parquet(quarantine)
 
 
 def clean_locations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,8 +80,14 @@ def attach_district(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- precipitation -------------------------------------------------------------------------
 
 def district_monthly_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Precipitation hours and mean temperature per district and calendar month, years pooled."""
-    return _district_report(spark, base_dir)
+    """Precipitation hours and mean temperature per district and calendar month, years pooled.
+
+    Published as key-tab-JSON lines in text-key order with its job counters; returns the
+    published rows.
+    """
+    path = workspace.run_dir(spark, "district-monthly")
+    reports.publish_district_monthly(tables.observations(spark, base_dir), _stations(spark, base_dir), path)
+    return reports.read_district_report(spark, path)
 
 
 def district_monthly_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,14 +95,26 @@ def district_monthly_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return precipitation.district_monthly_by_year(_curated(spark, base_dir), _stations(spark, base_dir))
 
 
-def precipitation_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Precipitation hours over all stations per year and month."""
+def _period(spark: SparkSession, base_dir: str) -> DataFrame:
     return precipitation.precipitation_by_period(tables.observations(spark, base_dir))
 
 
+def precipitation_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Precipitation hours over all stations per year and month.
+
+    Published as key-tab-JSON lines in text-key order with the HIGHEST line last; returns the
+    published rows.
+    """
+    path = workspace.run_dir(spark, "period-report")
+    reports.write_period_report(_period(spark, base_dir), path)
+    back = reports.read_period_report(spark, path)
+    return back.select("year", "month", "month_name", F.col("precipitation").alias("total_precipitation"),
+                       "record_count")
+
+
 def wettest_period(spark: SparkSession, base_dir: str) -> DataFrame:
     """The year and month with the most precipitation hours over all stations."""
-    return precipitation.wettest_period(precipitation_by_period(spark, base_dir))
+    return precipitation.wettest_period(_period(spark, base_dir))
 
 
 def wettest_month_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,8 +136,10 @@ def district_month_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def seasonal_evapotranspiration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean daily ET0 per registered district in the Sep-Mar and Apr-Aug seasons."""
-    return climate.seasonal_evapotranspiration(tables.observations(spark, base_dir),
-                                               _stations(spark, base_dir))
+    report = climate.seasonal_evapotranspiration(tables.observations(spark, base_dir),
+                                                 _stations(spark, base_dir))
+    return publish.publish_csv(report, workspace.run_dir(spark, "seasonal-et"), ["district", "season"],
+                               header=False, single_file=False)
 
 
 def radiation_share(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,7 +149,9 @@ def radiation_share(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def radiation_share_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The radiation share with month names, unit-bearing columns and two decimals."""
-    return radiation.radiation_share_report(_curated(spark, base_dir), _stations(spark, base_dir))
+    report = radiation.radiation_share_report(_curated(spark, base_dir), _stations(spark, base_dir))
+    return publish.publish_csv(report, workspace.run_dir(spark, "radiation-share"),
+                               ["district", "year", "month"], header=True, single_file=True)
 
 
 def district_month_climate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,8 +167,10 @@ def city_temperature_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_cities_by_temperature(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ten registered stations with the highest mean daily maximum."""
-    return temperature.top_cities_by_temperature(city_temperature_stats(spark, base_dir))
+    """The ten registered stations with the highest mean daily maximum, published in rank order."""
+    top = temperature.top_cities_by_temperature(city_temperature_stats(spark, base_dir))
+    return publish.publish_csv(top, workspace.run_dir(spark, "top-cities"), ["rank"], header=False,
+                               single_file=False)
 
 
 def monthly_mean_max_temp(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -161,29 +193,41 @@ def months_at_group_max(spark: SparkSession, base_dir: str) -> DataFrame:
     return temperature.months_at_group_max(_weekly_base(spark, base_dir))
 
 
+def _one_csv(spark: SparkSession, report: DataFrame, name: str, order: list[str]) -> DataFrame:
+    return publish.publish_csv(report, workspace.run_dir(spark, name), order, header=True, single_file=True)
+
+
 def hottest_month_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each year's hottest month over all stations."""
-    return temperature.hottest_month_by_year(_weekly_base(spark, base_dir))
+    """Each year's hottest month over all stations, published as one CSV file."""
+    return _one_csv(spark, temperature.hottest_month_by_year(_weekly_base(spark, base_dir)), "hottest-months",
+                    ["year"])
 
 
 def weekly_max_local(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Weekly maxima inside each district's own hottest month."""
-    return temperature.weekly_max_local(_weekly_base(spark, base_dir))
+    """Weekly maxima inside each district's own hottest month, published as one CSV file."""
+    return _one_csv(spark, temperature.weekly_max_local(_weekly_base(spark, base_dir)), "weekly-local",
+                    ["district", "year", "month", "week_of_year"])
 
 
-def weekly_max_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Weekly maxima per district inside each year's overall hottest month."""
+def _weekly_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
     return temperature.weekly_max_by_district(_weekly_base(spark, base_dir))
 
 
+def weekly_max_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly maxima per district inside each year's overall hottest month, as one CSV file."""
+    return _one_csv(spark, _weekly_by_district(spark, base_dir), "weekly-by-district",
+                    ["district", "year", "month", "week_of_year"])
+
+
 def weekly_max_overall(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Weekly maxima over all districts inside each year's overall hottest month."""
-    return temperature.weekly_max_overall(_weekly_base(spark, base_dir))
+    """Weekly maxima over all districts inside each year's overall hottest month, as one CSV file."""
+    return _one_csv(spark, temperature.weekly_max_overall(_weekly_base(spark, base_dir)), "weekly-overall",
+                    ["year", "month", "week_of_year"])
 
 
 def hot_week_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per district, hottest-month weeks above and below 30 °C."""
-    return temperature.hot_week_distribution(weekly_max_by_district(spark, base_dir))
+    return temperature.hot_week_distribution(_weekly_by_district(spark, base_dir))
 
 
 def hottest_month_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -207,8 +251,7 @@ def extreme_events_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
 def extreme_events_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per year, its all-station months above the district-month extreme threshold."""
     report = _district_report(spark, base_dir)
-    return extremes.extreme_events_by_year(precipitation_by_period(spark, base_dir),
-                                           extremes.extreme_threshold(report))
+    return extremes.extreme_events_by_year(_period(spark, base_dir), extremes.extreme_threshold(report))
 
 
 def approx_extreme_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -435,11 +478,11 @@ def district_report_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def period_report_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """The year-month report written in both text forms; the legacy form read back."""
-    period = precipitation_by_period(spark, base_dir)
+    period = _period(spark, base_dir)
     out = workspace.run_dir(spark, "period-report")
     reports.write_period_report(period, f"{out}/json")
     reports.write_period_report(period, f"{out}/legacy", legacy=True)
-    return reports.read_period_report(spark, f"{out}/legacy")
+    return reports.read_period_report(spark, f"{out}/legacy").drop("record_count")
 
 
 def weekly_report_reader(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -460,9 +503,8 @@ def weekly_temperature_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dashboard_document(spark: SparkSession, base_dir: str) -> DataFrame:
     """The dashboard document: six report sections nested in one row."""
-    return dashboard.dashboard_document(spark, _district_report(spark, base_dir),
-                                        precipitation_by_period(spark, base_dir),
-                                        weekly_max_by_district(spark, base_dir))
+    return dashboard.dashboard_document(spark, _district_report(spark, base_dir), _period(spark, base_dir),
+                                        _weekly_by_district(spark, base_dir))
 
 
 def report_preview(spark: SparkSession, base_dir: str, rows: int = 20) -> DataFrame:

@@ -23,6 +23,7 @@ from monsoon.sources.reports import read_csv_report, read_keyed_json
 REPORT_JSON_SCHEMA = ("district STRING, month INT, month_name STRING, total_precipitation DOUBLE, "
                       "mean_temperature DOUBLE, record_count BIGINT, summary STRING")
 PERIOD_JSON_SCHEMA = "month_name STRING, total_precipitation DOUBLE, record_count BIGINT"
+PERIOD_COLUMNS = ["year", "month", "month_name", "total_precipitation", "record_count"]
 WEEKLY_CSV_SCHEMA = ("district STRING, year INT, month INT, hottest_month_name STRING, "
                      "week_of_year INT, weekly_max_temperature_C STRING, days_in_week BIGINT")
 
@@ -112,7 +113,8 @@ def read_period_report(spark: SparkSession, path: str) -> DataFrame:
     k = F.split("_key", r"\|")
     return parsed.select(F.get(k, 0).cast("int").alias("year"), F.get(k, 1).cast("int").alias("month"),
                          F.col("_j.month_name").alias("month_name"),
-                         F.coalesce(F.col("_j.total_precipitation"), F.lit(0.0)).alias("precipitation"))
+                         F.coalesce(F.col("_j.total_precipitation"), F.lit(0.0)).alias("precipitation"),
+                         F.col("_j.record_count").alias("record_count"))
 
 
 def line_report_counters(lines: DataFrame, stations: DataFrame, monthly_path: str,

@@ -33,7 +33,8 @@ def with_readings(raw: DataFrame) -> DataFrame:
                         .when(F.col("_date").isNull(), F.lit("bad_date"))))
 
 
-def _curated_projection(read: DataFrame) -> DataFrame:
+def curated_projection(read: DataFrame) -> DataFrame:
+    """Curated columns from records carrying ``_id`` and ``_date`` readings."""
     d = F.col("_date")
     return read.select(
         F.col("_id").alias("location_id"),
@@ -53,7 +54,7 @@ def curate_observations(raw: DataFrame) -> DataFrame:
 
     Measures are copied with NaN made NULL; other columns are copied unchanged.
     """
-    return _curated_projection(with_readings(raw).filter(F.col("_reason").isNull()))
+    return curated_projection(with_readings(raw).filter(F.col("_reason").isNull()))
 
 
 def observation_rejects(raw: DataFrame) -> DataFrame:

@@ -19,14 +19,16 @@ def test_district_report_round_trip(spark, sf_mid):
 
 
 def test_period_report_both_forms(spark, sf_mid):
-    period = jobs.precipitation_by_period(spark, sf_mid)
+    from monsoon.operators.precipitation import precipitation_by_period
+    period = precipitation_by_period(tables.observations(spark, sf_mid))
     out = workspace.run_dir(spark, "test-period")
     reports.write_period_report(period, f"{out}/json")
     reports.write_period_report(period, f"{out}/legacy", legacy=True)
     valid = reports.read_period_report(spark, f"{out}/json")
     legacy = reports.read_period_report(spark, f"{out}/legacy")
     _same(valid, legacy)
-    _same(valid, period.select("year", "month", "month_name", F.col("total_precipitation").alias("precipitation")))
+    _same(valid, period.select("year", "month", "month_name", F.col("total_precipitation").alias("precipitation"),
+                               "record_count"))
     text = spark.read.text(f"{out}/legacy").collect()
     assert text[-1].value.startswith("HIGHEST\t") and " hours" in text[0].value
     keys = [r.value.split("\t")[0] for r in spark.read.text(f"{out}/json").collect()][:-1]
