@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monsoon.operators.precipitation import DISTRICT_MONTHLY_REPORT_SQL
+
 # Position of the threshold among ascending district-month totals, as a fraction of their count.
 THRESHOLD_FRACTION = 0.75
 
@@ -53,3 +55,12 @@ def approx_extreme_threshold(report: DataFrame, accuracy: int = 10_000) -> DataF
         F.coalesce(F.percentile_approx(t, THRESHOLD_FRACTION, accuracy), F.lit(0.0))
         .cast("double").alias("threshold_approx"),
         F.count(F.lit(1)).alias("district_months"))
+
+
+# Reference SQL (DuckDB) for the extreme threshold over the district-month report.
+EXTREME_THRESHOLD_SQL = f"""
+WITH r AS (SELECT total_precipitation AS t, row_number() OVER (ORDER BY total_precipitation) - 1 AS pos,
+                  count(*) OVER () AS n FROM ({DISTRICT_MONTHLY_REPORT_SQL}))
+SELECT coalesce((SELECT max(t) FROM r WHERE pos = floor(0.75 * n)), 0.0) AS threshold,
+  (SELECT count(*) FROM r) AS district_months
+"""

@@ -300,3 +300,16 @@ def required_precipitation(terms: LinearTerms, scenarios: DataFrame) -> DataFram
             - F.lit(bw) * F.col("wind_speed")) / F.lit(bp) if bp != 0 else F.lit(None).cast("double")
     out = rows.select("scenario_id", "target", need.alias("required_hours"))
     return out.withColumn("in_range", F.col("required_hours").between(0, 24))
+
+
+# Reference SQL (DuckDB, over the raw ``weather_obs`` view) for the May modelling table.
+ET_TRAINING_TABLE_SQL = """
+SELECT precipitation_hours, sunshine_duration / 3600 AS sunshine_hours, wind_speed_10m_max AS wind_speed,
+  et0_fao_evapotranspiration AS evapotranspiration
+FROM weather_obs
+WHERE regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') AND month(try_strptime(date, '%m/%d/%Y')) = 5
+  AND precipitation_hours IS NOT NULL AND NOT isnan(precipitation_hours)
+  AND sunshine_duration IS NOT NULL AND NOT isnan(sunshine_duration)
+  AND wind_speed_10m_max IS NOT NULL AND NOT isnan(wind_speed_10m_max)
+  AND et0_fao_evapotranspiration IS NOT NULL AND NOT isnan(et0_fao_evapotranspiration)
+"""

@@ -174,3 +174,12 @@ g AS (SELECT CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date) AS IN
 SELECT year, month, {dsql.MONTH_NAMES_LIST}[month] AS month_name,
   {dsql.round_ratio('sp', '1000000')} AS total_precipitation, n AS record_count FROM g
 """
+
+# Reference SQL (DuckDB) for the wettest year-month over all stations.
+WETTEST_PERIOD_SQL = f"""
+SELECT year, month, month_name, total_precipitation,
+  {dsql.ORDINALS_LIST}[month] || ' month in ' || CAST(year AS VARCHAR) || ' had the highest total precipitation of '
+    || {dsql.fixed2('total_precipitation')} || ' hours' AS summary
+FROM ({PRECIPITATION_BY_PERIOD_SQL}) WHERE total_precipitation > 0
+ORDER BY total_precipitation DESC, CAST(year AS VARCHAR) || '|' || CAST(month AS VARCHAR) LIMIT 1
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monsoon import duckdb_sql as dsql
 from monsoon.operators.joins import attach_district
 
 
@@ -101,3 +102,30 @@ def monthly_et_correlations(curated: DataFrame) -> DataFrame:
         pearson(et, "sunshine_duration").alias("r_sunshine"),
         pearson(et, "wind_speed_10m_max").alias("r_wind"),
         F.count(F.lit(1)).alias("rows"))
+
+
+# Reference SQL (DuckDB, over the raw views) for the profiles.
+DATE_RANGE_SQL = f"SELECT min(obs_date) AS min_date, max(obs_date) AS max_date FROM ({dsql.CURATED_SQL})"
+
+STATION_COVERAGE_SQL = f"""
+WITH c AS ({dsql.CURATED_SQL}), s AS ({dsql.STATIONS_SQL})
+SELECT c.location_id, {dsql.DISTRICT_OF.format(id='c.location_id')} AS district, count(*) AS row_count,
+  count(DISTINCT c.obs_date) AS distinct_days, count(*) - count(DISTINCT c.obs_date) AS repeated_rows,
+  min(c.obs_date) AS first_date, max(c.obs_date) AS last_date
+FROM c LEFT JOIN s ON c.location_id = s.location_id GROUP BY c.location_id, s.district
+"""
+
+RESENT_OBSERVATIONS_SQL = f"""
+SELECT location_id, obs_date, count(DISTINCT src_file) AS files, count(*) AS rows,
+  min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM ({dsql.CURATED_SQL}) GROUP BY location_id, obs_date HAVING count(DISTINCT src_file) >= 2
+"""
+
+DELIVERY_LAG_BY_FILE_SQL = f"""
+WITH f AS (SELECT src_file, max(loaded_at) AS loaded_at, count(*) AS rows FROM weather_obs GROUP BY src_file),
+c AS (SELECT src_file, count(*) AS readable_rows, min(obs_date) AS min_obs_date, max(obs_date) AS max_obs_date
+      FROM ({dsql.CURATED_SQL}) GROUP BY src_file)
+SELECT f.src_file, f.loaded_at, f.rows, coalesce(c.readable_rows, 0) AS readable_rows, c.min_obs_date,
+  c.max_obs_date, CAST(CAST(timezone('UTC', f.loaded_at) AS DATE) - c.min_obs_date AS INTEGER) AS max_lag_days
+FROM f LEFT JOIN c ON f.src_file = c.src_file
+"""

@@ -233,3 +233,32 @@ SELECT w.year, w.month, {dsql.MONTH_NAMES_LIST}[w.month] AS hottest_month_name,
 FROM ({_WEEKLY_ROWS_SQL}) w JOIN ({_HOTTEST_BY_YEAR}) h ON w.year = h.year AND w.month = h.month
 GROUP BY w.year, w.month, w.week_of_year
 """
+
+# Reference SQL (DuckDB) for the per-district monthly mean daily maximum.
+MONTHLY_MEAN_MAX_TEMP_SQL = f"""
+SELECT district, year, month, CAST(sum({dsql.micro('t')}) AS DOUBLE) / 1000000 / count(*) AS avg_max_temp,
+  count(*) AS record_count
+FROM ({_WEEKLY_ROWS_SQL}) WHERE district IS NOT NULL GROUP BY district, year, month
+"""
+
+# Reference SQL (DuckDB) for weekly maxima per district in each year's hottest month.
+WEEKLY_MAX_BY_DISTRICT_SQL = f"""
+SELECT w.district, w.year, w.month, {dsql.MONTH_NAMES_LIST}[w.month] AS hottest_month_name, w.week_of_year,
+  round(max(w.t), 2) AS weekly_max_temperature_C, count(*) AS days_in_week
+FROM ({_WEEKLY_ROWS_SQL}) w JOIN ({_HOTTEST_BY_YEAR}) h ON w.year = h.year AND w.month = h.month
+GROUP BY w.district, w.year, w.month, w.week_of_year
+"""
+
+# Reference SQL (DuckDB) for weekly maxima inside each district's own hottest month.
+WEEKLY_MAX_LOCAL_SQL = f"""
+WITH w AS ({_WEEKLY_ROWS_SQL}),
+m AS (SELECT district, year, month, sum({dsql.micro('t')}) AS sm, count(*) AS n FROM w
+      WHERE district IS NOT NULL GROUP BY district, year, month),
+h AS (SELECT district, year, month FROM (
+        SELECT *, row_number() OVER (PARTITION BY district, year ORDER BY CAST(sm AS DOUBLE) / n DESC, month) AS rn
+        FROM m) WHERE rn = 1)
+SELECT w.district, w.year, w.month, {dsql.MONTH_NAMES_LIST}[w.month] AS month_name, w.week_of_year,
+  max(w.t) AS weekly_max_temp, count(*) AS days_in_week
+FROM w JOIN h ON w.district = h.district AND w.year = h.year AND w.month = h.month
+GROUP BY w.district, w.year, w.month, w.week_of_year
+"""

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from monsoon import jobs
-from monsoon.operators import climate, precipitation, radiation, temperature
+from monsoon.operators import climate, extremes, modelling, precipitation, profiling, radiation, temperature
 from monsoon.sources import observations, registry
 from tests.compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 from tests.conftest import data_root
@@ -25,6 +25,16 @@ CASES = [
     ("monthly_mean_max_overall", jobs.monthly_mean_max_overall, temperature.MONTHLY_MEAN_MAX_OVERALL_SQL),
     ("hottest_month_by_year", jobs.hottest_month_by_year, temperature.HOTTEST_MONTH_BY_YEAR_SQL),
     ("weekly_max_overall", jobs.weekly_max_overall, temperature.WEEKLY_MAX_OVERALL_SQL),
+    ("weekly_max_by_district", jobs.weekly_max_by_district, temperature.WEEKLY_MAX_BY_DISTRICT_SQL),
+    ("weekly_max_local", jobs.weekly_max_local, temperature.WEEKLY_MAX_LOCAL_SQL),
+    ("monthly_mean_max_temp", jobs.monthly_mean_max_temp, temperature.MONTHLY_MEAN_MAX_TEMP_SQL),
+    ("wettest_period", jobs.wettest_period, precipitation.WETTEST_PERIOD_SQL),
+    ("extreme_threshold", jobs.extreme_threshold, extremes.EXTREME_THRESHOLD_SQL),
+    ("date_range", jobs.date_range, profiling.DATE_RANGE_SQL),
+    ("station_coverage", jobs.station_coverage, profiling.STATION_COVERAGE_SQL),
+    ("resent_observations", jobs.resent_observations, profiling.RESENT_OBSERVATIONS_SQL),
+    ("delivery_lag_by_file", jobs.delivery_lag_by_file, profiling.DELIVERY_LAG_BY_FILE_SQL),
+    ("et_training_table", jobs.et_training_table, modelling.ET_TRAINING_TABLE_SQL),
 ]
 
 TABLES = ["weather_obs", "locations", "weather_lines", "et_scenarios"]
