@@ -3,7 +3,8 @@
 The threshold is the district-month total at zero-based position
 floor(0.75 × n) of the ascending totals, one rank above the usual discrete 75th
 percentile when 4 divides n. It is then applied both to district-months and to
-all-station year-months, two different grains, as the original analysis did.
+all-station year-months, two different grains: one fixed level for both series. Year-month
+totals sum every station, so they exceed it far more often than district-months do.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ speed) and the label (reference evapotranspiration, ET0). Rows are labelled
 checkpointed to the shared folder so every model sees the same split and a lost
 executor does not redraw it. Features are standardised on training rows only.
 Fitting runs on MLlib (distributed normal equations for least squares,
-distributed histograms for trees); only model parameters reach the driver.
+distributed histograms for trees); only model parameters reach the Spark driver.
 Scoring and metrics are ordinary column expressions and aggregates.
 """
 

@@ -1,7 +1,7 @@
 """Precipitation reports: district-month, year-month and their derived rankings.
 
-"Precipitation" in these reports is precipitation *hours*, the measure the
-original district and period jobs summed. Totals are exact DECIMAL sums rounded
+"Precipitation" in these reports is precipitation *hours* (not millimetres):
+the district and period reports sum the hours it rained. Totals are exact DECIMAL sums rounded
 half up to two decimals only where a report says so.
 """
 
