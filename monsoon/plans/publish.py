@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from monsoon.sinks.text import write_csv_report
-from monsoon.sources.observations import REJECT_COLUMNS, curated_projection, with_readings
+from monsoon.sources.observations import REJECT_COLUMNS, curated_projection, keep_rows, with_readings
 
 
 @dataclass
@@ -30,7 +30,7 @@ def load_feed(raw: DataFrame, curated_path: str, quarantine_path: str) -> LoadCo
     """
     kept, rejected = Observation("curated"), Observation("quarantine")
     readings = with_readings(raw)
-    good = curated_projection(readings.filter(F.col("_reason").isNull()))
+    good = curated_projection(keep_rows(readings, F.col("_reason").isNull(), ["_id", "_date"]))
     good.observe(kept, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(curated_path)
     bad = (readings.filter(F.col("_reason").isNotNull())
            .select(*REJECT_COLUMNS[:-1], F.col("_reason").alias("reason")))

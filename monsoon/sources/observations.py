@@ -9,7 +9,7 @@ split is a single narrow projection: no shuffle, so it scales with the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monsoon import duckdb_sql as dsql
@@ -25,6 +25,21 @@ CURATED_COLUMNS = [
 REJECT_COLUMNS = ["src_file", "src_line", "location_id", "date", "reason"]
 
 
+def keep_rows(df: DataFrame, keep: Column, computed: list[str]) -> DataFrame:
+    """Rows of ``df`` where ``keep`` is true, evaluating the ``computed`` columns once per row.
+
+    A plain ``filter`` on computed columns would be pushed below their projection with the
+    expressions inlined, so an expensive reading (the date reading runs three regular
+    expressions) would be evaluated twice for every kept row. Exploding a one-element array
+    that is NULL for dropped rows keeps the readings in a single projection; other columns
+    still prune down to the scan.
+    """
+    kept = F.when(keep, F.array(F.struct(*[F.col(c).alias(c) for c in computed])))
+    rest = [c for c in df.columns if c not in computed]
+    out = df.select(*rest, *computed, F.explode(kept).alias("_kept"))
+    return out.select(*rest, *[F.col("_kept")[c].alias(c) for c in computed])
+
+
 def with_readings(raw: DataFrame) -> DataFrame:
     """Adds ``_id`` (INT), ``_date`` (DATE) and ``_reason`` ('bad_id', 'bad_date' or NULL)."""
     return (with_standard_date(raw.withColumn("_id", read_integer("location_id")), "date", "_date")
@@ -54,7 +69,13 @@ def curate_observations(raw: DataFrame) -> DataFrame:
 
     Measures are copied with NaN made NULL; other columns are copied unchanged.
     """
-    return curated_projection(with_readings(raw).filter(F.col("_reason").isNull()))
+    return curated_projection(usable_readings(raw))
+
+
+def usable_readings(raw: DataFrame) -> DataFrame:
+    """Raw records whose id and date both read, with ``_id`` and ``_date``, readings evaluated once."""
+    readings = with_readings(raw)
+    return keep_rows(readings, F.col("_reason").isNull(), ["_id", "_date"]).drop("_reason")
 
 
 def observation_rejects(raw: DataFrame) -> DataFrame:
@@ -70,7 +91,8 @@ def rows_with_readable_date(raw: DataFrame) -> DataFrame:
     Reports over all stations (period totals, overall monthly means) count these rows, so records
     with unreadable or unknown ids still contribute.
     """
-    read = with_standard_date(raw, "date", "obs_date").filter(F.col("obs_date").isNotNull())
+    dated = with_standard_date(raw, "date", "obs_date")
+    read = keep_rows(dated, F.col("obs_date").isNotNull(), ["obs_date"])
     return read.withColumns({
         "_id": read_integer("location_id"),
         "year": F.year("obs_date"),
