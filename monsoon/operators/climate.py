@@ -79,3 +79,27 @@ SELECT district, season, CAST(sum({dsql.micro('et')}) AS DOUBLE) / 1000000 / cou
   count(*) AS record_count
 FROM j WHERE season IS NOT NULL GROUP BY district, season
 """
+
+# Reference SQL (DuckDB) for the monthly climate summary per district.
+DISTRICT_MONTH_CLIMATE_SQL = f"""
+WITH c AS ({dsql.CURATED_SQL}), s AS ({dsql.STATIONS_SQL}),
+g AS (SELECT {dsql.DISTRICT_OF.format(id='c.location_id')} AS district, c.year, c.month,
+        sum({dsql.micro('c.precipitation_hours')}) AS ph, sum({dsql.micro('c.precipitation_sum')}) AS pmm,
+        sum({dsql.micro('c.temperature_2m_mean')}) AS tm, count(c.temperature_2m_mean) AS ntm,
+        sum({dsql.micro('c.temperature_2m_max')}) AS tx, count(c.temperature_2m_max) AS ntx,
+        sum({dsql.micro('c.shortwave_radiation_sum')}) AS rad,
+        sum(CASE WHEN c.shortwave_radiation_sum > 15.0 THEN {dsql.micro('c.shortwave_radiation_sum')}
+                 WHEN c.shortwave_radiation_sum IS NOT NULL THEN 0 END) AS above,
+        sum({dsql.micro('c.et0_fao_evapotranspiration')}) AS et, count(c.et0_fao_evapotranspiration) AS net,
+        count(*) AS n
+      FROM c LEFT JOIN s ON c.location_id = s.location_id GROUP BY 1, 2, 3)
+SELECT district, year, month, CAST(ph AS DOUBLE) / 1000000 AS precipitation_hours,
+  CAST(pmm AS DOUBLE) / 1000000 AS precipitation_mm,
+  CASE WHEN ntm > 0 THEN CAST(tm AS DOUBLE) / 1000000 / ntm END AS mean_temperature,
+  CASE WHEN ntx > 0 THEN CAST(tx AS DOUBLE) / 1000000 / ntx END AS mean_max_temperature,
+  CAST(rad AS DOUBLE) / 1000000 AS radiation_total,
+  CASE WHEN rad IS NULL THEN NULL WHEN rad > 0 THEN 100.0 * CAST(above AS DOUBLE) / CAST(rad AS DOUBLE) ELSE 0.0 END
+    AS radiation_share_pct,
+  CASE WHEN net > 0 THEN CAST(et AS DOUBLE) / 1000000 / net END AS mean_et0, n AS row_count
+FROM g
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monsoon.operators.precipitation import DISTRICT_MONTHLY_REPORT_SQL
+from monsoon.operators.precipitation import DISTRICT_MONTHLY_REPORT_SQL, PRECIPITATION_BY_PERIOD_SQL
 
 # Position of the threshold among ascending district-month totals, as a fraction of their count.
 THRESHOLD_FRACTION = 0.75
@@ -65,3 +65,16 @@ WITH r AS (SELECT total_precipitation AS t, row_number() OVER (ORDER BY total_pr
 SELECT coalesce((SELECT max(t) FROM r WHERE pos = floor(0.75 * n)), 0.0) AS threshold,
   (SELECT count(*) FROM r) AS district_months
 """
+
+# Reference SQL (DuckDB) for extreme months per district and per year.
+EXTREME_EVENTS_BY_DISTRICT_SQL = f"""
+SELECT district, count(*) FILTER (WHERE total_precipitation > (SELECT threshold FROM ({EXTREME_THRESHOLD_SQL})))
+  AS extreme_months
+FROM ({DISTRICT_MONTHLY_REPORT_SQL}) GROUP BY district
+"""
+
+EXTREME_EVENTS_BY_YEAR_SQL = f"""
+SELECT year, count(*) FILTER (WHERE total_precipitation > (SELECT threshold FROM ({EXTREME_THRESHOLD_SQL})))
+  AS extreme_months
+FROM ({PRECIPITATION_BY_PERIOD_SQL}) GROUP BY year
+"""

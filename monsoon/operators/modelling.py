@@ -313,3 +313,15 @@ WHERE regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') AND month(try_st
   AND wind_speed_10m_max IS NOT NULL AND NOT isnan(wind_speed_10m_max)
   AND et0_fao_evapotranspiration IS NOT NULL AND NOT isnan(et0_fao_evapotranspiration)
 """
+
+# Reference SQL (DuckDB) for the summary statistics of the May modelling table.
+DESCRIBE_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS stddev, "
+    f"min({c}) AS min, max({c}) AS max FROM ({ET_TRAINING_TABLE_SQL})" for c in MODEL_COLUMNS)
+
+# Reference SQL (DuckDB) for mean conditions on May days with ET0 below 1.5 mm.
+LOW_ET_PROFILE_SQL = f"""
+SELECT avg(precipitation_hours) AS mean_precip, avg(sunshine_hours) AS mean_sunshine, avg(wind_speed) AS mean_wind,
+  avg(evapotranspiration) AS mean_et, count(*) AS rows
+FROM ({ET_TRAINING_TABLE_SQL}) WHERE evapotranspiration < 1.5
+"""

@@ -183,3 +183,43 @@ SELECT year, month, month_name, total_precipitation,
 FROM ({PRECIPITATION_BY_PERIOD_SQL}) WHERE total_precipitation > 0
 ORDER BY total_precipitation DESC, CAST(year AS VARCHAR) || '|' || CAST(month AS VARCHAR) LIMIT 1
 """
+
+_REPORT = f"({DISTRICT_MONTHLY_REPORT_SQL})"
+
+# Reference SQL (DuckDB) for the district-month report without pooling years.
+DISTRICT_MONTHLY_BY_YEAR_SQL = f"""
+WITH c AS ({dsql.CURATED_SQL}), s AS ({dsql.STATIONS_SQL})
+SELECT {dsql.DISTRICT_OF.format(id='c.location_id')} AS district, c.year, c.month,
+  CAST(sum({dsql.micro('c.precipitation_hours')}) AS DOUBLE) / 1000000 AS total_precipitation,
+  CAST(sum({dsql.micro('c.temperature_2m_mean')}) AS DOUBLE) / 1000000 / count(*) AS mean_temperature,
+  count(*) AS record_count
+FROM c LEFT JOIN s ON c.location_id = s.location_id
+WHERE c.temperature_2m_mean IS NOT NULL AND c.precipitation_hours IS NOT NULL
+GROUP BY 1, c.year, c.month
+"""
+
+# Reference SQL (DuckDB) for each district's wettest calendar month.
+WETTEST_MONTH_BY_DISTRICT_SQL = f"""
+SELECT district, month, month_name,
+  ['Jan-Mar','Apr-Jun','Jul-Sep','Oct-Dec'][(month - 1) // 3 + 1] AS quarter_label,
+  total_precipitation AS precipitation
+FROM (SELECT *, row_number() OVER (PARTITION BY district
+                                   ORDER BY total_precipitation DESC, CAST(month AS VARCHAR)) AS rn
+      FROM {_REPORT}) WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB) for the five districts with the most precipitation hours.
+TOP_DISTRICTS_BY_PRECIPITATION_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total DESC, district) AS INTEGER) AS rank, district, total
+FROM (SELECT district, CAST(sum({dsql.micro('total_precipitation')}) AS DOUBLE) / 1000000 AS total
+      FROM {_REPORT} GROUP BY district)
+ORDER BY total DESC, district LIMIT 5
+"""
+
+# Reference SQL (DuckDB) for the report read back from key-tab-JSON text (the same rows).
+DISTRICT_REPORT_ROUND_TRIP_SQL = DISTRICT_MONTHLY_REPORT_SQL
+
+# Reference SQL (DuckDB) for the period report read back from text.
+PERIOD_REPORT_ROUND_TRIP_SQL = f"""
+SELECT year, month, month_name, total_precipitation AS precipitation FROM ({PRECIPITATION_BY_PERIOD_SQL})
+"""

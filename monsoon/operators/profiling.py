@@ -129,3 +129,38 @@ SELECT f.src_file, f.loaded_at, f.rows, coalesce(c.readable_rows, 0) AS readable
   c.max_obs_date, CAST(CAST(timezone('UTC', f.loaded_at) AS DATE) - c.min_obs_date AS INTEGER) AS max_lag_days
 FROM f LEFT JOIN c ON f.src_file = c.src_file
 """
+
+_FEED_COLUMNS = [
+    "location_id", "date", "weather_code", "temperature_2m_max", "temperature_2m_min", "temperature_2m_mean",
+    "apparent_temperature_max", "apparent_temperature_min", "apparent_temperature_mean", "daylight_duration",
+    "sunshine_duration", "precipitation_sum", "rain_sum", "precipitation_hours", "wind_speed_10m_max",
+    "wind_gusts_10m_max", "wind_direction_10m_dominant", "shortwave_radiation_sum", "et0_fao_evapotranspiration",
+    "sunrise", "sunset", "src_file", "src_line", "loaded_at",
+]
+
+# Reference SQL (DuckDB) for NULL counts of every raw feed column.
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM weather_obs"
+    for c in _FEED_COLUMNS)
+
+# Reference SQL (DuckDB) for raw rows delivered more than once with identical content.
+DUPLICATE_OBSERVATIONS_SQL = f"""
+SELECT src_file, src_line, count(*) AS copies FROM weather_obs
+GROUP BY {", ".join(_FEED_COLUMNS)} HAVING count(*) >= 2
+"""
+
+# Reference SQL (DuckDB) for per-month correlations of ET0 with three conditions.
+MONTHLY_ET_CORRELATIONS_SQL = f"""
+SELECT month,
+  CASE WHEN min(precipitation_hours) < max(precipitation_hours) AND min(e) < max(e)
+       THEN corr(e, precipitation_hours) END AS r_precipitation,
+  CASE WHEN min(sunshine_duration) < max(sunshine_duration) AND min(e) < max(e)
+       THEN corr(e, sunshine_duration) END AS r_sunshine,
+  CASE WHEN min(wind_speed_10m_max) < max(wind_speed_10m_max) AND min(e) < max(e)
+       THEN corr(e, wind_speed_10m_max) END AS r_wind,
+  count(*) AS rows
+FROM (SELECT *, et0_fao_evapotranspiration AS e FROM ({dsql.CURATED_SQL}))
+WHERE precipitation_hours IS NOT NULL AND sunshine_duration IS NOT NULL AND wind_speed_10m_max IS NOT NULL
+  AND e IS NOT NULL
+GROUP BY month
+"""

@@ -67,3 +67,20 @@ SELECT district, year, month, CAST(tot AS DOUBLE) / 1000000 AS total_radiation,
     AS percentage_above_threshold, n AS record_count
 FROM g
 """
+
+# Reference SQL (DuckDB) for the published radiation report (two decimals, half up).
+RADIATION_SHARE_REPORT_SQL = f"""
+WITH c AS ({dsql.CURATED_SQL}), s AS ({dsql.STATIONS_SQL}),
+g AS (SELECT {dsql.DISTRICT_OF.format(id='c.location_id')} AS district, c.year, c.month,
+        sum({dsql.micro('c.shortwave_radiation_sum')}) AS tot,
+        sum(CASE WHEN c.shortwave_radiation_sum > 15.0 THEN {dsql.micro('c.shortwave_radiation_sum')} ELSE 0 END)
+          AS above, count(*) AS n
+      FROM c LEFT JOIN s ON c.location_id = s.location_id
+      WHERE c.shortwave_radiation_sum IS NOT NULL GROUP BY 1, 2, 3)
+SELECT district, year, month, {dsql.MONTH_NAMES_LIST}[month] AS month_name,
+  {dsql.round_ratio('tot', '1000000')} AS total_radiation_MJ_m2,
+  {dsql.round_ratio('above', '1000000')} AS radiation_above_15MJ_m2,
+  CASE WHEN tot > 0 THEN {dsql.round_ratio('above * 100', 'tot')} ELSE 0.0 END AS percentage_above_15MJ,
+  n AS days_in_month
+FROM g
+"""

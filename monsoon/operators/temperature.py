@@ -262,3 +262,56 @@ SELECT w.district, w.year, w.month, {dsql.MONTH_NAMES_LIST}[w.month] AS month_na
 FROM w JOIN h ON w.district = h.district AND w.year = h.year AND w.month = h.month
 GROUP BY w.district, w.year, w.month, w.week_of_year
 """
+
+_MONTHLY_BY_DISTRICT = f"""
+SELECT district, year, month, sum({dsql.micro('t')}) AS sm, count(*) AS n
+FROM ({_WEEKLY_ROWS_SQL}) WHERE district IS NOT NULL GROUP BY district, year, month
+"""
+
+# Reference SQL (DuckDB) for each district's hottest month of each year.
+HOTTEST_MONTH_BY_DISTRICT_SQL = f"""
+SELECT district, year, month, {dsql.MONTH_NAMES_LIST}[month] AS month_name,
+  CAST(sm AS DOUBLE) / 1000000 / n AS avg_max_temp
+FROM (SELECT *, row_number() OVER (PARTITION BY district, year ORDER BY sm * 1.0 / n DESC, month) AS rn
+      FROM ({_MONTHLY_BY_DISTRICT})) WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB) for all months tied at their district-year maximum (exact comparison
+# by cross-multiplying integer sums and counts).
+MONTHS_AT_GROUP_MAX_SQL = f"""
+WITH m AS ({_MONTHLY_BY_DISTRICT})
+SELECT a.district, a.year, a.month, CAST(a.sm AS DOUBLE) / 1000000 / a.n AS avg_max_temp
+FROM m a WHERE NOT EXISTS (
+  SELECT 1 FROM m b WHERE b.district = a.district AND b.year = a.year AND b.sm * a.n > a.sm * b.n)
+"""
+
+# Reference SQL (DuckDB) for the hot-week distribution per district.
+HOT_WEEK_DISTRIBUTION_SQL = f"""
+WITH w AS (SELECT district, weekly_max_temperature_C AS t FROM ({WEEKLY_MAX_BY_DISTRICT_SQL})
+           WHERE district IS NOT NULL)
+SELECT district, count(*) FILTER (WHERE t > 30) AS weeks_above_30, count(*) FILTER (WHERE t <= 30) AS weeks_below_30,
+  {dsql.round_ratio('CAST(count(*) FILTER (WHERE t > 30) AS HUGEINT) * 100', 'CAST(count(*) AS HUGEINT)', 1)}
+    AS percentage_above_30,
+  {dsql.round_ratio('CAST(count(*) FILTER (WHERE t <= 30) AS HUGEINT) * 100', 'CAST(count(*) AS HUGEINT)', 1)}
+    AS percentage_below_30,
+  {dsql.micro_mean_rounded(f"sum({dsql.micro('t')})", 'count(*)')} AS avg_max_temperature_C,
+  min(t) AS min_temperature, max(t) AS max_temperature, count(*) AS total_weeks
+FROM w GROUP BY district
+"""
+
+# Reference SQL (DuckDB) comparing each district's hottest month with the year's.
+HOTTEST_MONTH_COMPARISON_SQL = f"""
+SELECT d.district, d.year, d.month AS local_month, y.month AS overall_month, d.month = y.month AS same_month
+FROM ({HOTTEST_MONTH_BY_DISTRICT_SQL}) d LEFT JOIN ({_HOTTEST_BY_YEAR}) y ON d.year = y.year
+"""
+
+# Reference SQL (DuckDB) for the ten hottest registered stations.
+TOP_CITIES_BY_TEMPERATURE_SQL = f"""
+SELECT *, CAST(row_number() OVER (ORDER BY avg_max_temperature DESC, location_id) AS INTEGER) AS rank
+FROM ({CITY_TEMPERATURE_STATS_SQL}) ORDER BY avg_max_temperature DESC, location_id LIMIT 10
+"""
+
+# Reference SQL (DuckDB) for the weekly report read back from CSV (district and value pairs).
+WEEKLY_REPORT_READER_SQL = f"""
+SELECT district, weekly_max_temperature_C FROM ({WEEKLY_MAX_BY_DISTRICT_SQL})
+"""

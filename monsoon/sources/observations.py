@@ -110,3 +110,22 @@ SELECT src_file, src_line, location_id, date,
   CASE WHEN id_read IS NULL THEN 'bad_id' ELSE 'bad_date' END AS reason
 FROM ({dsql.FEED_READINGS_SQL}) WHERE id_read IS NULL OR obs_date IS NULL
 """
+
+# Reference SQL (DuckDB) for the district of every curated row.
+ATTACH_DISTRICT_SQL = f"""
+SELECT c.src_file, c.src_line, c.location_id, c.obs_date, {dsql.DISTRICT_OF.format(id='c.location_id')} AS district
+FROM ({dsql.CURATED_SQL}) c LEFT JOIN ({dsql.STATIONS_SQL}) s ON c.location_id = s.location_id
+"""
+
+# Reference SQL (DuckDB) for the curated rows kept by the continuous load (same rows).
+STREAMING_OBSERVATION_LOAD_SQL = f"""
+SELECT location_id, obs_date, src_file, src_line, loaded_at FROM ({dsql.CURATED_SQL})
+"""
+
+# Reference SQL (DuckDB) for the four SQL calendar functions over every raw date.
+CALENDAR_SQL_FUNCTIONS_SQL = f"""
+SELECT src_file, src_line, date, CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date) AS INTEGER) AS month,
+  CAST(dayofyear(obs_date) AS INTEGER) AS day_of_year,
+  CAST((dayofyear(obs_date) - 1) // 7 + 1 AS INTEGER) AS week_of_year
+FROM ({dsql.FEED_READINGS_SQL})
+"""

@@ -35,6 +35,29 @@ CASES = [
     ("resent_observations", jobs.resent_observations, profiling.RESENT_OBSERVATIONS_SQL),
     ("delivery_lag_by_file", jobs.delivery_lag_by_file, profiling.DELIVERY_LAG_BY_FILE_SQL),
     ("et_training_table", jobs.et_training_table, modelling.ET_TRAINING_TABLE_SQL),
+    ("district_monthly_by_year", jobs.district_monthly_by_year, precipitation.DISTRICT_MONTHLY_BY_YEAR_SQL),
+    ("wettest_month_by_district", jobs.wettest_month_by_district, precipitation.WETTEST_MONTH_BY_DISTRICT_SQL),
+    ("top_districts_by_precipitation", jobs.top_districts_by_precipitation,
+     precipitation.TOP_DISTRICTS_BY_PRECIPITATION_SQL),
+    ("district_report_round_trip", jobs.district_report_round_trip, precipitation.DISTRICT_REPORT_ROUND_TRIP_SQL),
+    ("period_report_round_trip", jobs.period_report_round_trip, precipitation.PERIOD_REPORT_ROUND_TRIP_SQL),
+    ("extreme_events_by_district", jobs.extreme_events_by_district, extremes.EXTREME_EVENTS_BY_DISTRICT_SQL),
+    ("extreme_events_by_year", jobs.extreme_events_by_year, extremes.EXTREME_EVENTS_BY_YEAR_SQL),
+    ("hottest_month_by_district", jobs.hottest_month_by_district, temperature.HOTTEST_MONTH_BY_DISTRICT_SQL),
+    ("months_at_group_max", jobs.months_at_group_max, temperature.MONTHS_AT_GROUP_MAX_SQL),
+    ("hot_week_distribution", jobs.hot_week_distribution, temperature.HOT_WEEK_DISTRIBUTION_SQL),
+    ("hottest_month_comparison", jobs.hottest_month_comparison, temperature.HOTTEST_MONTH_COMPARISON_SQL),
+    ("top_cities_by_temperature", jobs.top_cities_by_temperature, temperature.TOP_CITIES_BY_TEMPERATURE_SQL),
+    ("weekly_report_reader", jobs.weekly_report_reader, temperature.WEEKLY_REPORT_READER_SQL),
+    ("radiation_share_report", jobs.radiation_share_report, radiation.RADIATION_SHARE_REPORT_SQL),
+    ("district_month_climate", jobs.district_month_climate, climate.DISTRICT_MONTH_CLIMATE_SQL),
+    ("attach_district", jobs.attach_district, observations.ATTACH_DISTRICT_SQL),
+    ("calendar_sql_functions", jobs.calendar_sql_functions, observations.CALENDAR_SQL_FUNCTIONS_SQL),
+    ("null_counts", jobs.null_counts, profiling.NULL_COUNTS_SQL),
+    ("duplicate_observations", jobs.duplicate_observations, profiling.DUPLICATE_OBSERVATIONS_SQL),
+    ("monthly_et_correlations", jobs.monthly_et_correlations, profiling.MONTHLY_ET_CORRELATIONS_SQL),
+    ("describe_columns", jobs.describe_columns, modelling.DESCRIBE_COLUMNS_SQL),
+    ("low_et_profile", jobs.low_et_profile, modelling.LOW_ET_PROFILE_SQL),
 ]
 
 TABLES = ["weather_obs", "locations", "weather_lines", "et_scenarios"]
