@@ -103,3 +103,32 @@ SELECT location_id, district, latitude, longitude, elevation, utc_offset_seconds
 
 # DuckDB: the district of a station id column ``{id}`` given a joined stations alias ``s``.
 DISTRICT_OF = "CASE WHEN s.district IS NULL THEN 'Unknown_' || CAST({id} AS VARCHAR) ELSE s.district END"
+
+
+def standard_date(t: str) -> str:
+    """DuckDB: the standard date reading of a trimmed text expression ``t``."""
+    slashed = "'^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$'"
+    dashed = "'^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$'"
+    a, b, y = (f"TRY_CAST(regexp_extract({t}, {slashed}, {i}) AS INTEGER)" for i in (1, 2, 3))
+    iy, im, iday = (f"TRY_CAST(regexp_extract({t}, {dashed}, {i}) AS INTEGER)" for i in (1, 2, 3))
+    mf = f"({a} BETWEEN 1 AND 12 AND {b} BETWEEN 1 AND 31)"
+    df = f"({b} BETWEEN 1 AND 12 AND {a} BETWEEN 1 AND 31)"
+    iso = f"({im} BETWEEN 1 AND 12 AND {iday} BETWEEN 1 AND 31)"
+    month = f"CASE WHEN {mf} THEN {a} WHEN {df} THEN {b} WHEN {iso} THEN {im} END"
+    day = f"CASE WHEN {mf} THEN {b} WHEN {df} THEN {a} WHEN {iso} THEN {iday} END"
+    year = f"CASE WHEN {mf} OR {df} THEN {y} WHEN {iso} THEN {iy} END"
+    first = f"make_date({year}, {month}, 1)"
+    return f"CASE WHEN ({year}) >= 1 THEN least({first} + (({day}) - 1), last_day({first})) END"
+
+
+def finite_number(x: str) -> str:
+    """DuckDB: text as a finite decimal number after trimming, else NULL."""
+    t = f"trim({x}, {WS})"
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+            f"AND NOT isinf(TRY_CAST({t} AS DOUBLE)) THEN TRY_CAST({t} AS DOUBLE) END")
+
+
+def integer_text(x: str) -> str:
+    """DuckDB: text as an INTEGER when it is a base-10 integer after trimming, else NULL."""
+    t = f"trim({x}, {WS})"
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END"

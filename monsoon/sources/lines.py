@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monsoon import duckdb_sql as dsql
 from monsoon.functions.parsing import read_integer, read_number, trimmed, with_standard_date
 from monsoon.operators.joins import sized_broadcast
 from monsoon.sources.tables import FEED_FIELDS, MEASURES
@@ -138,3 +139,74 @@ def read_inferred_csv(spark, path: str) -> DataFrame:
     landings, while production loads use the declared readers above.
     """
     return spark.read.option("header", True).option("inferSchema", True).csv(path)
+
+
+_WS = dsql.WS
+_NO_CR = "regexp_replace(line, '\\r$', '')"
+
+# Reference SQL (DuckDB, over the ``weather_lines`` view) for the positional scan.
+SCAN_POSITIONAL_LINES_SQL = f"""
+WITH f AS (SELECT src_file, line_no,
+             list_transform(string_split(regexp_replace({_NO_CR}, ',+$', ''), ','), lambda x: trim(x, {_WS})) AS f
+           FROM weather_lines WHERE line_no > 1),
+r AS (SELECT src_file, line_no, {dsql.integer_text('f[1]')} AS location_id,
+        {dsql.standard_date('f[2]')} AS obs_date, {dsql.finite_number('f[6]')} AS temperature_2m_mean,
+        {dsql.finite_number('f[14]')} AS precipitation_hours, len(f) >= 14 AS ok FROM f)
+SELECT src_file, line_no, location_id, obs_date, temperature_2m_mean, precipitation_hours,
+  coalesce(ok AND location_id IS NOT NULL AND obs_date IS NOT NULL AND temperature_2m_mean IS NOT NULL
+           AND precipitation_hours IS NOT NULL, false) AS valid_monthly,
+  coalesce(ok AND obs_date IS NOT NULL AND precipitation_hours IS NOT NULL, false) AS valid_period
+FROM r
+"""
+
+# Reference SQL (DuckDB) for the counters of the two line-based reports.
+INGEST_COUNTERS_SQL = f"""
+WITH p AS ({SCAN_POSITIONAL_LINES_SQL}), s AS ({dsql.STATIONS_SQL})
+SELECT 'district_monthly' AS job, 'MalformedRecords' AS counter, count(*) FILTER (WHERE NOT valid_monthly) AS value
+FROM p
+UNION ALL
+SELECT 'district_monthly', 'DistrictMonthlyRecords', count(*) FROM (
+  SELECT DISTINCT {dsql.DISTRICT_OF.format(id='p.location_id')} AS district, month(p.obs_date) AS month
+  FROM p LEFT JOIN s ON p.location_id = s.location_id WHERE p.valid_monthly)
+UNION ALL
+SELECT 'highest_precipitation', 'MalformedRecords', count(*) FILTER (WHERE NOT valid_period) FROM p
+"""
+
+_HEADERS = (f"SELECT src_file, regexp_replace({_NO_CR}, '^\\x{{FEFF}}', '') AS header "
+            "FROM weather_lines WHERE line_no = 1")
+
+# Reference SQL (DuckDB) for the header names of every landed file.
+NORMALIZE_HEADERS_SQL = f"""
+WITH h AS (SELECT src_file, string_split(header, ',') AS names FROM ({_HEADERS})),
+e AS (SELECT src_file, CAST(generate_subscripts(names, 1) - 1 AS INTEGER) AS position, unnest(names) AS raw_name
+      FROM h)
+SELECT src_file, position, raw_name,
+  CASE WHEN regexp_full_match(trim(raw_name, {_WS}), '(.*?)\\s*\\(([^()]*)\\)')
+       THEN regexp_extract(trim(raw_name, {_WS}), '^(.*?)\\s*\\(([^()]*)\\)$', 1)
+       ELSE trim(raw_name, {_WS}) END AS column_name,
+  CASE WHEN regexp_full_match(trim(raw_name, {_WS}), '(.*?)\\s*\\(([^()]*)\\)')
+       THEN regexp_extract(trim(raw_name, {_WS}), '^(.*?)\\s*\\(([^()]*)\\)$', 2) END AS unit
+FROM e
+"""
+
+# Reference SQL (DuckDB) for shortwave radiation found by header substring.
+SCAN_MEASURE_SQL = f"""
+WITH h AS (SELECT src_file, string_split(header, ',') AS names FROM ({_HEADERS})),
+k AS (SELECT src_file, list_position(list_transform(names, lambda x: contains(x, 'shortwave_radiation_sum')), true) AS m,
+        list_position(names, 'location_id') AS i, list_position(names, 'date') AS d FROM h),
+b AS (SELECT src_file, line_no, string_split({_NO_CR}, ',') AS f FROM weather_lines
+      WHERE line_no > 1 AND trim({_NO_CR}, {_WS}) <> '')
+SELECT b.src_file, b.line_no, {dsql.integer_text('b.f[k.i]')} AS location_id, b.f[k.d] AS date,
+  {dsql.finite_number('b.f[k.m]')} AS value
+FROM b JOIN k ON b.src_file = k.src_file
+"""
+
+# Reference SQL (DuckDB) for the typed observation table declared over landed lines.
+REGISTER_WEATHER_TABLES_SQL = f"""
+WITH b AS (SELECT src_file, line_no, string_split({_NO_CR}, ',') AS f FROM weather_lines
+           WHERE line_no > 1 AND trim({_NO_CR}, {_WS}) <> '')
+SELECT src_file, line_no, f[1] AS location_id, f[2] AS date, f[3] AS weather_code,
+  {", ".join(f"{dsql.finite_number(f'f[{i + 4}]')} AS {m}" for i, m in enumerate(MEASURES))},
+  f[20] AS sunrise, f[21] AS sunset
+FROM b
+"""

@@ -8,7 +8,7 @@ import pytest
 
 from monsoon import jobs
 from monsoon.operators import climate, extremes, modelling, precipitation, profiling, radiation, temperature
-from monsoon.sources import observations, registry
+from monsoon.sources import lines, observations, registry
 from tests.compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 from tests.conftest import data_root
 
@@ -58,6 +58,11 @@ CASES = [
     ("monthly_et_correlations", jobs.monthly_et_correlations, profiling.MONTHLY_ET_CORRELATIONS_SQL),
     ("describe_columns", jobs.describe_columns, modelling.DESCRIBE_COLUMNS_SQL),
     ("low_et_profile", jobs.low_et_profile, modelling.LOW_ET_PROFILE_SQL),
+    ("scan_positional_lines", jobs.scan_positional_lines, lines.SCAN_POSITIONAL_LINES_SQL),
+    ("ingest_counters", jobs.ingest_counters, lines.INGEST_COUNTERS_SQL),
+    ("normalize_headers", jobs.normalize_headers, lines.NORMALIZE_HEADERS_SQL),
+    ("scan_measure", jobs.scan_measure, lines.SCAN_MEASURE_SQL),
+    ("register_weather_tables", jobs.register_weather_tables, lines.REGISTER_WEATHER_TABLES_SQL),
 ]
 
 TABLES = ["weather_obs", "locations", "weather_lines", "et_scenarios"]
