@@ -325,3 +325,29 @@ SELECT avg(precipitation_hours) AS mean_precip, avg(sunshine_hours) AS mean_suns
   avg(evapotranspiration) AS mean_et, count(*) AS rows
 FROM ({ET_TRAINING_TABLE_SQL}) WHERE evapotranspiration < 1.5
 """
+
+
+def _pair_sql(x: str, y: str) -> str:
+    guard = f"count(*) >= 2 AND min({x}) < max({x}) AND min({y}) < max({y})"
+    value = "1.0" if x == y else f"greatest(-1.0, least(1.0, corr({x}, {y})))"
+    return (f"SELECT '{x}' AS x, '{y}' AS y, CASE WHEN {guard} THEN {value} END AS r "
+            f"FROM ({ET_TRAINING_TABLE_SQL})")
+
+
+# Reference SQL (DuckDB) for the 4 × 4 correlation matrix of the May table.
+CORRELATION_MATRIX_SQL = " UNION ALL ".join(_pair_sql(x, y) for x in MODEL_COLUMNS for y in MODEL_COLUMNS)
+
+# Reference SQL (DuckDB) for model columns ranked by correlation with evapotranspiration.
+TARGET_CORRELATIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY r DESC NULLS LAST, x) AS INTEGER) AS rank, x AS column_name, r
+FROM ({CORRELATION_MATRIX_SQL}) WHERE y = 'evapotranspiration'
+"""
+
+# Reference SQL (DuckDB) for the standardised May features.
+STANDARDIZE_FEATURES_SQL = f"""
+WITH t AS ({ET_TRAINING_TABLE_SQL}),
+s AS (SELECT {", ".join(f"avg({f}) AS m_{f}, stddev_samp({f}) AS s_{f}" for f in FEATURES)} FROM t)
+SELECT {", ".join(f"CASE WHEN s_{f} > 0 THEN ({f} - m_{f}) / s_{f} ELSE 0.0 END AS {f}_z" for f in FEATURES)},
+  evapotranspiration
+FROM t, s
+"""

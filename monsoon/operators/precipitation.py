@@ -223,3 +223,8 @@ DISTRICT_REPORT_ROUND_TRIP_SQL = DISTRICT_MONTHLY_REPORT_SQL
 PERIOD_REPORT_ROUND_TRIP_SQL = f"""
 SELECT year, month, month_name, total_precipitation AS precipitation FROM ({PRECIPITATION_BY_PERIOD_SQL})
 """
+
+# Reference SQL (DuckDB) for the first 20 rows of the district-month report in text-key order.
+REPORT_PREVIEW_SQL = f"""
+SELECT * FROM {_REPORT} ORDER BY district || '|' || CAST(month AS VARCHAR) LIMIT 20
+"""

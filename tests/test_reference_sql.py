@@ -63,6 +63,10 @@ CASES = [
     ("normalize_headers", jobs.normalize_headers, lines.NORMALIZE_HEADERS_SQL),
     ("scan_measure", jobs.scan_measure, lines.SCAN_MEASURE_SQL),
     ("register_weather_tables", jobs.register_weather_tables, lines.REGISTER_WEATHER_TABLES_SQL),
+    ("correlation_matrix", jobs.correlation_matrix, modelling.CORRELATION_MATRIX_SQL),
+    ("target_correlations", jobs.target_correlations, modelling.TARGET_CORRELATIONS_SQL),
+    ("standardize_features", jobs.standardize_features, modelling.STANDARDIZE_FEATURES_SQL),
+    ("report_preview", jobs.report_preview, precipitation.REPORT_PREVIEW_SQL),
 ]
 
 TABLES = ["weather_obs", "locations", "weather_lines", "et_scenarios"]
