@@ -1,50 +1,52 @@
 """Exact order statistics without gathering a column in one place.
 
-``value_at_rank`` finds the k-th smallest value (0-based) of a column. A
-quantile sketch first brackets the rank in a narrow value band; two counting
-aggregates prove the bracket; only rows inside the band, about
-``4 / accuracy`` of the input, are then ranked exactly. When the proof fails
-(possible only if the sketch is off), the band is widened to the whole column,
-so the answer is always exact. Only scalars reach the Spark driver.
+``values_at_ranks`` finds the k-th smallest values (0-based) of a column. For
+each rank a quantile sketch brackets the answer in a narrow value band, two
+counting aggregates prove the bracket, and only the band is resolved exactly:
+its rows are first collapsed to distinct values with counts (a partial
+aggregate, so a value repeated by a third of all rows becomes one row), then a
+running count over those few values finds the answer. If the proof fails
+(possible only if the sketch is off) the band widens to the whole column, which
+stays exact, only slower. Only scalars reach the Spark driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative accuracy of the bracketing sketch; the exact band holds about 4/ACCURACY of the rows.
-ACCURACY = 10_000
+# Relative accuracy of the bracketing sketch; a band holds about 4/ACCURACY of the rows.
+ACCURACY = 100_000
 
 
-def _band(column: Column, fraction: float) -> tuple[Column, Column]:
+def _bracket(values: DataFrame, k: int, total: int) -> tuple[object, object, int]:
+    fraction = (k + 0.5) / total
     margin = 2.0 / ACCURACY
-    lo = F.percentile_approx(column, max(0.0, fraction - margin), ACCURACY)
-    hi = F.percentile_approx(column, min(1.0, fraction + margin), ACCURACY)
-    return lo, hi
-
-
-def values_at_ranks(df: DataFrame, column: str, ranks: list[int], total: int) -> list[float | None]:
+    lo, hi = values.agg(
+        F.percentile_approx("v", max(0.0, fraction - margin), ACCURACY).alias("lo"),
+        F.percentile_approx("v", min(1.0, fraction + margin), ACCURACY).alias("hi")).first()
+    below, upto = values.agg(F.count_if(F.col("v") < lo).alias("b"),
+                             F.count_if(F.col("v") <= hi).alias("u")).first()
+    if below <= k < upto:
+        return lo, hi, below
+    return None, None, 0
+
+
+def value_at_rank(values: DataFrame, k: int, total: int):
+    """The k-th smallest (0-based) of column ``v`` of ``values`` (no NULLs), which has ``total`` rows."""
+    lo, hi, below = _bracket(values, k, total)
+    band = values if lo is None else values.filter((F.col("v") >= lo) & (F.col("v") <= hi))
+    distinct = band.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+    running = F.sum("n").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    hit = (distinct.withColumn("_upto", running + F.lit(below))
+           .filter(F.col("_upto") > k).orderBy("v").limit(1).first())
+    return hit["v"]
+
+
+def values_at_ranks(df: DataFrame, column: str, ranks: list[int], total: int) -> list:
     """The values at 0-based ascending ``ranks`` among the non-NULL values of ``column``.
 
     ``total`` is the number of non-NULL values. Returns None for a rank outside 0..total-1.
     """
     values = df.select(F.col(column).alias("v")).filter(F.col("v").isNotNull())
-    out: list[float | None] = []
-    for k in ranks:
-        if k < 0 or k >= total:
-            out.append(None)
-            continue
-        lo, hi = _band(F.col("v"), (k + 0.5) / total)
-        lo_v, hi_v = values.agg(lo.alias("lo"), hi.alias("hi")).first()
-        below, upto = values.agg(F.count_if(F.col("v") < lo_v).alias("b"),
-                                 F.count_if(F.col("v") <= hi_v).alias("u")).first()
-        if not (below <= k < upto):
-            lo_v, hi_v, below = None, None, 0
-        band = values
-        if lo_v is not None:
-            band = values.filter((F.col("v") >= lo_v) & (F.col("v") <= hi_v))
-        pos = F.row_number().over(Window.orderBy("v")) - 1
-        row = band.select("v", pos.alias("p")).filter(F.col("p") == k - below).first()
-        out.append(row["v"])
-    return out
+    return [value_at_rank(values, k, total) if 0 <= k < total else None for k in ranks]
