@@ -9,6 +9,8 @@ table where header names decide field positions.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -210,3 +212,18 @@ SELECT src_file, line_no, f[1] AS location_id, f[2] AS date, f[3] AS weather_cod
   f[20] AS sunrise, f[21] AS sunset
 FROM b
 """
+
+
+# A trailing parenthesised unit and the white space before it, as in 'sunshine_duration (s)'.
+UNIT_SUFFIX = r"\s*\([^()]*\)$"
+
+
+def canonical_name(raw_name: str) -> str:
+    """A header name without a byte-order mark, surrounding spaces or a trailing unit."""
+    name = raw_name.lstrip(BYTE_ORDER_MARK).strip()
+    return re.sub(UNIT_SUFFIX, "", name)
+
+
+def with_canonical_names(df: DataFrame) -> DataFrame:
+    """Renames unit-suffixed columns ('sunshine_duration (s)') to their canonical names."""
+    return df.withColumnsRenamed({c: canonical_name(c) for c in df.columns if canonical_name(c) != c})

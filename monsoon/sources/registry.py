@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from monsoon import duckdb_sql as dsql
 from monsoon.functions.parsing import read_integer, trimmed
+from monsoon.sources.tables import REGISTRY_FIELDS
 
 STATION_COLUMNS = [
     "location_id", "district", "latitude", "longitude", "elevation",
@@ -37,3 +39,17 @@ def clean_locations(registry: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB, over the raw ``locations`` view) for the station dimension.
 CLEAN_LOCATIONS_SQL = dsql.STATIONS_SQL
+
+
+def read_registry_csv(spark, path: str) -> DataFrame:
+    """A station registry CSV with a header, read as its eight declared columns, all as text.
+
+    Numbers are read as text so that a malformed coordinate never fails the read; the
+    ``src_file``/``src_line`` lineage is the file path and the row's position within the file.
+    """
+    schema = StructType([StructField(c, StringType()) for c in REGISTRY_FIELDS])
+    df = spark.read.schema(schema).option("header", True).csv(path)
+    # Registries are small (one line per station), so numbering lines within a file is cheap.
+    with_file = df.withColumn("src_file", F.col("_metadata.file_path")).withColumn("_pos", F.monotonically_increasing_id())
+    line = F.row_number().over(Window.partitionBy("src_file").orderBy("_pos")) + 1
+    return with_file.withColumn("src_line", line.cast("bigint")).drop("_pos")

@@ -108,3 +108,23 @@ def test_register_weather_tables_is_idempotent(spark, sf_small):
         lines.is_blank(F.col("line"))).count()
     assert n == tables.landed_lines(spark, sf_small).filter("line_no > 1").count() - blank
     assert second.filter(F.isnan("temperature_2m_max")).count() == 0
+
+
+def test_registry_csv_reader_and_canonical_names(spark):
+    import os
+    import tempfile
+
+    from monsoon.sources.lines import with_canonical_names
+    from monsoon.sources.registry import clean_locations, read_registry_csv
+    folder = tempfile.mkdtemp(prefix="run-")
+    # A made-up registry file with CRLF line ends, a padded id, a bad number and a repeated id.
+    with open(os.path.join(folder, "registry.csv"), "w", newline="") as f:
+        f.write("location_id,latitude,longitude,elevation,utc_offset_seconds,timezone,timezone_abbreviation,"
+                "city_name\r\n0,1,2,3,0,UTC,UTC,Alpha\r\n 1 ,1,2,x,0,UTC,UTC,Beta[1] \r\n0,1,2,3,0,UTC,UTC,Other")
+    registry = read_registry_csv(spark, folder)
+    assert [r.src_line for r in registry.orderBy("src_line").collect()] == [2, 3, 4]
+    names = {r.location_id: r.district for r in clean_locations(registry).collect()}
+    assert names == {0: "Alpha", 1: "Beta[1]"}
+    df = spark.createDataFrame([(1.0, 2.0, 3.0)], "`sunshine_duration (s)` double, "
+                               "`\ufeffprecipitation_hours (h)` double, wind_speed double")
+    assert with_canonical_names(df).columns == ["sunshine_duration", "precipitation_hours", "wind_speed"]
