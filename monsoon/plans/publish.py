@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from monsoon.sinks.text import write_csv_report
+from monsoon.sinks.text import WRITE_MODE, write_csv_report
 from monsoon.sources.observations import REJECT_COLUMNS, curated_projection, keep_rows, with_readings
 
 
@@ -31,10 +31,10 @@ def load_feed(raw: DataFrame, curated_path: str, quarantine_path: str) -> LoadCo
     kept, rejected = Observation("curated"), Observation("quarantine")
     readings = with_readings(raw)
     good = curated_projection(keep_rows(readings, F.col("_reason").isNull(), ["_id", "_date"]))
-    good.observe(kept, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(curated_path)
+    good.observe(kept, F.count(F.lit(1)).alias("rows")).write.mode(WRITE_MODE).parquet(curated_path)
     bad = (readings.filter(F.col("_reason").isNotNull())
            .select(*REJECT_COLUMNS[:-1], F.col("_reason").alias("reason")))
-    bad.observe(rejected, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(quarantine_path)
+    bad.observe(rejected, F.count(F.lit(1)).alias("rows")).write.mode(WRITE_MODE).parquet(quarantine_path)
     k, r = kept.get["rows"], rejected.get["rows"]
     return LoadCounts(read=k + r, kept=k, rejected=r)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from monsoon.functions.calendar import month_name
 from monsoon.functions.exact import exact_sum, round_half_up
 from monsoon.operators import precipitation, temperature
-from monsoon.sinks.text import keyed_json_lines, write_csv_report, write_text_lines
+from monsoon.sinks.text import WRITE_MODE, keyed_json_lines, write_csv_report, write_text_lines
 from monsoon.sources.lines import scan_positional_lines
 from monsoon.sources.observations import curate_observations
 from monsoon.sources.reports import read_csv_report, read_keyed_json
@@ -94,7 +94,7 @@ def period_lines(period: DataFrame, legacy: bool = False) -> DataFrame:
 
 def write_period_report(period: DataFrame, path: str, legacy: bool = False) -> None:
     """Writes the year-month report in text-key order with the HIGHEST line last."""
-    period_lines(period, legacy).orderBy("_order", "_key").select("value").write.mode("overwrite").text(path)
+    period_lines(period, legacy).orderBy("_order", "_key").select("value").write.mode(WRITE_MODE).text(path)
 
 
 def read_period_report(spark: SparkSession, path: str) -> DataFrame:
@@ -178,7 +178,7 @@ def weekly_report_round_trip(raw: DataFrame, stations: DataFrame, path: str) ->
     district is written empty and reads back as NULL.
     """
     weekly = temperature.weekly_max_by_district(temperature.weekly_temperature_base(raw, stations))
-    weekly.write.mode("overwrite").option("header", True).csv(path)
+    weekly.write.mode(WRITE_MODE).option("header", True).csv(path)
     back = read_csv_report(raw.sparkSession, path, WEEKLY_CSV_SCHEMA)
     value = F.col("weekly_max_temperature_C").try_cast("double")
     return back.select("district", value.alias("weekly_max_temperature_C")).filter(

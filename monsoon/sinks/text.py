@@ -3,6 +3,10 @@
 Ordered reports are written with a global sort, so part files follow key order
 and no single task has to hold the whole report. ``single_file`` is for small,
 already aggregated reports that must land as one CSV file.
+
+Writers never delete: a target folder must not exist yet (``WRITE_MODE``). Jobs
+publish each run into a fresh folder, so a new report never replaces data the
+caller did not ask this run to create.
 """
 
 from __future__ import annotations
@@ -24,6 +28,10 @@ def keyed_json_lines(df: DataFrame, key: Column, value_columns: list[str],
                      F.concat(key, F.lit("\t"), F.to_json(F.struct(*fields))).alias("value"))
 
 
+# Save mode of every writer: fail rather than delete an existing folder.
+WRITE_MODE = "errorifexists"
+
+
 def _observed(df: DataFrame, observation: Observation | None) -> DataFrame:
     # Observed after the sort: the sort's sampling pass re-reads its input, so metrics
     # observed before it would be counted twice.
@@ -34,21 +42,21 @@ def _observed(df: DataFrame, observation: Observation | None) -> DataFrame:
 
 def write_text_lines(lines: DataFrame, path: str, order_by: list[str] | None = None,
                      observation: Observation | None = None) -> None:
-    """Writes the ``value`` column as text lines in key order, replacing ``path``.
+    """Writes the ``value`` column as text lines in key order into the new folder ``path``.
 
     ``observation``, when given, receives the number of lines written as ``rows``.
     """
     ordered = lines.orderBy(*(order_by or ["_key"])).select("value")
-    _observed(ordered, observation).write.mode("overwrite").text(path)
+    _observed(ordered, observation).write.mode(WRITE_MODE).text(path)
 
 
 def write_csv_report(df: DataFrame, path: str, order: list[str], header: bool = True,
                      single_file: bool = False, observation: Observation | None = None) -> None:
-    """Writes a CSV report ordered by ``order``, replacing ``path``.
+    """Writes a CSV report ordered by ``order`` into the new folder ``path``.
 
     ``observation``, when given, receives the number of rows written as ``rows``.
     """
     out = _observed(df.orderBy(*order), observation)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", header).csv(path)
+    out.write.mode(WRITE_MODE).option("header", header).csv(path)

@@ -3,12 +3,15 @@
 The landed lines are parsed once into typed Parquet under the given location
 and declared as external tables; both steps happen only when absent, so a
 second run changes nothing, and the landed input is only read, never moved.
+Nothing is deleted: a table folder left half-written by a failed run makes the
+next run fail instead of being removed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from monsoon.sinks.text import WRITE_MODE
 from monsoon.sources.lines import typed_lines
 from monsoon.sources.tables import REGISTRY_FIELDS
 
@@ -23,7 +26,7 @@ def _has_success_marker(spark: SparkSession, path: str) -> bool:
 def _declare(spark: SparkSession, table: str, df: DataFrame, path: str) -> None:
     if not spark.catalog.tableExists(table):
         if not _has_success_marker(spark, path):
-            df.write.mode("overwrite").parquet(path)
+            df.write.mode(WRITE_MODE).parquet(path)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
 
 

@@ -4,9 +4,10 @@ Delivered feed files land in a folder as Parquet; each job reads that folder as
 a file stream and records its progress and aggregate state in a checkpoint
 folder, so a stopped job resumes where it stopped.
 
-* The load appends every micro-batch to ``<table>/batch=<id>`` folders with
-  overwrite semantics per batch: a batch replayed after a failure rewrites its
-  own folder, so no row is ever written twice.
+* The load appends every micro-batch to its own ``<table>/batch=<id>`` folder.
+  A batch replayed after a failure finds its committed folder (``_SUCCESS``)
+  and skips it, or rewrites its own half-written folder, so no row is ever
+  written twice.
 * The reports keep running totals in the state store (exact DECIMAL sums, no
   watermark, so late rows for old months are never dropped; the groups are
   district × month and year × month, a bounded state) and publish the complete
@@ -40,6 +41,22 @@ def batch_folder(base: str, batch_id: int) -> str:
     return f"{base}/batch={batch_id:010d}"
 
 
+def _committed(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
+
+
+def write_batch_once(df: DataFrame, folder: str) -> None:
+    """Writes one micro-batch output to its own folder, at most once.
+
+    A committed folder means a replay of an already written batch: skip it. Otherwise any
+    content is this batch's own failed attempt, which is replaced.
+    """
+    if not _committed(df.sparkSession, folder):
+        df.write.mode("overwrite").parquet(folder)
+
+
 def _run(writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint_dir)
     if available_now:
@@ -55,8 +72,8 @@ def start_observation_load(spark: SparkSession, landing_dir: str, schema: Struct
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            curate_observations(batch).write.mode("overwrite").parquet(batch_folder(curated_dir, batch_id))
-            observation_rejects(batch).write.mode("overwrite").parquet(batch_folder(quarantine_dir, batch_id))
+            write_batch_once(curate_observations(batch), batch_folder(curated_dir, batch_id))
+            write_batch_once(observation_rejects(batch), batch_folder(quarantine_dir, batch_id))
         finally:
             batch.unpersist()
 
@@ -88,7 +105,7 @@ def start_district_monthly(spark: SparkSession, landing_dir: str, schema: Struct
             round_half_up(mean).alias("mean_temperature"), "record_count",
             precipitation.district_summary(F.col("district"), fixed_text(F.col("_hours")), fixed_text(mean),
                                            F.col("month")).alias("summary"))
-        report.write.mode("overwrite").parquet(batch_folder(reports_dir, batch_id))
+        write_batch_once(report, batch_folder(reports_dir, batch_id))
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
     return _run(writer, checkpoint_dir, available_now)
@@ -107,8 +124,8 @@ def start_period_totals(spark: SparkSession, landing_dir: str, schema: StructTyp
         period = batch.select("year", "month", month_name(F.col("month")).alias("month_name"),
                               round_half_up(F.col("_hours")).alias("total_precipitation"), "record_count")
         folder = batch_folder(reports_dir, batch_id)
-        period.write.mode("overwrite").parquet(f"{folder}/totals")
-        precipitation.wettest_period(period).write.mode("overwrite").parquet(f"{folder}/wettest")
+        write_batch_once(period, f"{folder}/totals")
+        write_batch_once(precipitation.wettest_period(period), f"{folder}/wettest")
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
     return _run(writer, checkpoint_dir, available_now)
