@@ -12,6 +12,7 @@ Scoring and metrics are ordinary column expressions and aggregates.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -38,6 +39,8 @@ BOOSTED_ROUNDS, BOOSTED_DEPTH = 100, 5
 # Evapotranspiration (mm) a scenario should stay under, when it names none.
 DEFAULT_TARGET_ET = 1.5
 MODEL_ORDER = ["linear", "random_forest", "boosted_trees"]
+# Training rows per partition for the iterative fits.
+FIT_ROWS_PER_PARTITION = 500_000
 
 
 def et_training_table(raw: DataFrame, month: int = 5) -> DataFrame:
@@ -173,7 +176,14 @@ def fit_et_models(table: DataFrame, trees: tuple[str, ...] = ("random_forest", "
                   seed: int = SEED) -> EtModels:
     """Splits the May table, checkpoints the split, and fits the linear and the named tree models once."""
     labelled = split_labels(table, seed).checkpoint(eager=True)
-    train = labelled.filter(F.col("split") == "train").drop("split").persist()
+    train = labelled.filter(F.col("split") == "train").drop("split")
+    # Iterative fits run one job per tree level and boosting round; a small training set spread
+    # over many partitions pays per-task overhead in each. Merge partitions down to about
+    # FIT_ROWS_PER_PARTITION rows each (never up, so large inputs keep their parallelism).
+    wanted = max(1, math.ceil(train.count() / FIT_ROWS_PER_PARTITION))
+    if wanted < train.rdd.getNumPartitions():
+        train = train.coalesce(wanted)
+    train = train.persist()
     linear = Pipeline(stages=[
         _assembler(), _scaler(),
         LinearRegression(featuresCol="_features", labelCol=LABEL, maxIter=LINEAR_MAX_ITER,
