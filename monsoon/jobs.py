@@ -43,7 +43,12 @@ def _weekly_base(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _district_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return precipitation.district_monthly_report(_curated(spark, base_dir), _stations(spark, base_dir))
+    # Checkpointed: the report is tiny (at most twelve rows per district) and several reports
+    # read it more than once (thresholds, rankings, the dashboard), which would otherwise
+    # rescan the whole feed for each use.
+    workspace.shared_dir(spark)
+    report = precipitation.district_monthly_report(_curated(spark, base_dir), _stations(spark, base_dir))
+    return report.checkpoint(eager=True)
 
 
 # --- loading -------------------------------------------------------------------------------
@@ -96,7 +101,9 @@ def district_monthly_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _period(spark: SparkSession, base_dir: str) -> DataFrame:
-    return precipitation.precipitation_by_period(tables.observations(spark, base_dir))
+    # Checkpointed like the district report: twelve rows a year, read by several reports.
+    workspace.shared_dir(spark)
+    return precipitation.precipitation_by_period(tables.observations(spark, base_dir)).checkpoint(eager=True)
 
 
 def precipitation_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
