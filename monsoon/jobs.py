@@ -308,8 +308,7 @@ def resent_observations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def delivery_lag_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per delivered file: size, readable rows and arrival lag."""
-    raw = tables.observations(spark, base_dir)
-    return profiling.delivery_lag_by_file(raw, curate_observations(raw))
+    return profiling.delivery_lag_by_file(tables.observations(spark, base_dir))
 
 
 def monthly_et_correlations(spark: SparkSession, base_dir: str) -> DataFrame:

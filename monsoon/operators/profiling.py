@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from monsoon import duckdb_sql as dsql
 from monsoon.operators.joins import attach_district
+from monsoon.sources.observations import with_readings
 
 
 def null_counts(raw: DataFrame) -> DataFrame:
@@ -63,19 +64,20 @@ def utc_date(ts: F.Column) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
 
 
-def delivery_lag_by_file(raw: DataFrame, curated: DataFrame) -> DataFrame:
-    """Per delivered file: load time, rows, readable rows, observation span and arrival lag."""
-    files = raw.groupBy("src_file").agg(F.max("loaded_at").alias("loaded_at"),
-                                        F.count(F.lit(1)).alias("rows"))
-    readable = curated.groupBy("src_file").agg(
-        F.count(F.lit(1)).alias("readable_rows"),
-        F.min("obs_date").alias("min_obs_date"), F.max("obs_date").alias("max_obs_date"))
-    joined = files.join(readable, "src_file", "left")
-    return joined.select(
-        "src_file", "loaded_at", "rows",
-        F.coalesce(F.col("readable_rows"), F.lit(0)).alias("readable_rows"),
-        "min_obs_date", "max_obs_date",
-        F.datediff(utc_date(F.col("loaded_at")), F.col("min_obs_date")).alias("max_lag_days"))
+def delivery_lag_by_file(raw: DataFrame) -> DataFrame:
+    """Per delivered file: load time, rows, readable rows, observation span and arrival lag.
+
+    One pass: the id and date readings are evaluated once per record and every figure is an
+    aggregate over the file's records, readable or not.
+    """
+    readings = with_readings(raw)
+    ok = F.col("_reason").isNull()
+    readable_date = F.when(ok, F.col("_date"))
+    files = readings.groupBy("src_file").agg(
+        F.max("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("rows"),
+        F.count_if(ok).alias("readable_rows"),
+        F.min(readable_date).alias("min_obs_date"), F.max(readable_date).alias("max_obs_date"))
+    return files.withColumn("max_lag_days", F.datediff(utc_date(F.col("loaded_at")), F.col("min_obs_date")))
 
 
 def pearson(x: str, y: str) -> F.Column:
