@@ -60,15 +60,19 @@ def _load(spark: SparkSession, base_dir: str) -> tuple[str, str]:
 
 
 def curated_observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed, validated observation rows (usable station id and date), as written by the load."""
+    """Typed, validated observation rows (usable station id and date), as written by the load.
+
+    The load writes the curated table and the quarantine with their counts.
+    """
     curated, _ = _load(spark, base_dir)
     return spark.read.parquet(curated)
 
 
 def observation_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw observation rows the load quarantines, with 'bad_id' or 'bad_date', as written."""
-    _, quarantine = _load(spark, base_dir)
-    return spark.read.parquet(quarantine)
+    path = f"{workspace.run_dir(spark, 'quarantine')}/quarantine"
+    publish.load_feed(tables.observations(spark, base_dir), None, path)
+    return spark.read.parquet(path)
 
 
 def clean_locations(spark: SparkSession, base_dir: str) -> DataFrame:

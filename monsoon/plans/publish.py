@@ -23,19 +23,24 @@ class LoadCounts:
     rejected: int
 
 
-def load_feed(raw: DataFrame, curated_path: str, quarantine_path: str) -> LoadCounts:
+def load_feed(raw: DataFrame, curated_path: str | None, quarantine_path: str | None) -> LoadCounts:
     """Writes the curated observation table and the quarantine of rejected rows (Parquet).
 
-    The feed is read once per output; counts are observed on the written rows.
+    Either path may be None to skip that output. Each output is one pass over the feed; counts
+    are observed on the written rows (a skipped output counts as 0).
     """
     kept, rejected = Observation("curated"), Observation("quarantine")
     readings = with_readings(raw)
-    good = curated_projection(keep_rows(readings, F.col("_reason").isNull(), ["_id", "_date"]))
-    good.observe(kept, F.count(F.lit(1)).alias("rows")).write.mode(WRITE_MODE).parquet(curated_path)
-    bad = (readings.filter(F.col("_reason").isNotNull())
-           .select(*REJECT_COLUMNS[:-1], F.col("_reason").alias("reason")))
-    bad.observe(rejected, F.count(F.lit(1)).alias("rows")).write.mode(WRITE_MODE).parquet(quarantine_path)
-    k, r = kept.get["rows"], rejected.get["rows"]
+    k = r = 0
+    if curated_path is not None:
+        good = curated_projection(keep_rows(readings, F.col("_reason").isNull(), ["_id", "_date"]))
+        good.observe(kept, F.count(F.lit(1)).alias("rows")).write.mode(WRITE_MODE).parquet(curated_path)
+        k = kept.get["rows"]
+    if quarantine_path is not None:
+        bad = (readings.filter(F.col("_reason").isNotNull())
+               .select(*REJECT_COLUMNS[:-1], F.col("_reason").alias("reason")))
+        bad.observe(rejected, F.count(F.lit(1)).alias("rows")).write.mode(WRITE_MODE).parquet(quarantine_path)
+        r = rejected.get["rows"]
     return LoadCounts(read=k + r, kept=k, rejected=r)
 
 
