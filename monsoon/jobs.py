@@ -522,3 +522,14 @@ def report_preview(spark: SparkSession, base_dir: str, rows: int = 20) -> DataFr
     report = _district_report(spark, base_dir)
     key = F.concat(F.col("district"), F.lit("|"), F.col("month").cast("string"))
     return report.orderBy(key).limit(rows)
+
+
+def line_district_monthly_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The district-month report built from landed lines read by field position."""
+    scanned = lines.scan_positional_lines(tables.landed_lines(spark, base_dir))
+    return reports.line_district_report(scanned, _stations(spark, base_dir))
+
+
+def line_precipitation_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Year-month precipitation totals built from landed lines read by field position."""
+    return reports.line_period_report(lines.scan_positional_lines(tables.landed_lines(spark, base_dir)))

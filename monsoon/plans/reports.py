@@ -117,6 +117,22 @@ def read_period_report(spark: SparkSession, path: str) -> DataFrame:
                          F.col("_j.record_count").alias("record_count"))
 
 
+def line_district_report(scanned: DataFrame, stations: DataFrame) -> DataFrame:
+    """The district-month report over positionally scanned lines (``valid_monthly`` lines)."""
+    valid = (scanned.filter("valid_monthly").withColumn("year", F.year("obs_date"))
+             .withColumn("month", F.month("obs_date")))
+    return precipitation.district_monthly_report(valid, stations)
+
+
+def line_period_report(scanned: DataFrame) -> DataFrame:
+    """The year-month precipitation totals over positionally scanned lines (``valid_period`` lines)."""
+    period = (scanned.filter("valid_period")
+              .groupBy(F.year("obs_date").alias("year"), F.month("obs_date").alias("month"))
+              .agg(exact_sum(F.col("precipitation_hours")).alias("_t"), F.count(F.lit(1)).alias("record_count")))
+    return period.select("year", "month", month_name(F.col("month")).alias("month_name"),
+                         round_half_up(F.col("_t")).alias("total_precipitation"), "record_count")
+
+
 def line_report_counters(lines: DataFrame, stations: DataFrame, monthly_path: str,
                          period_path: str) -> Counters:
     """Writes the two line-based reports and returns their counters.
@@ -128,18 +144,9 @@ def line_report_counters(lines: DataFrame, stations: DataFrame, monthly_path: st
     monthly_in, monthly_out, period_in = (Observation("monthly_in"), Observation("monthly_out"),
                                           Observation("period_in"))
     monthly_rows = scanned.observe(monthly_in, F.count_if(~F.col("valid_monthly")).alias("bad"))
-    valid = monthly_rows.filter("valid_monthly").withColumn("year", F.year("obs_date")) \
-        .withColumn("month", F.month("obs_date"))
-    report = precipitation.district_monthly_report(valid, stations)
-    write_district_report(report, monthly_path, observation=monthly_out)
+    write_district_report(line_district_report(monthly_rows, stations), monthly_path, observation=monthly_out)
     period_rows = scanned.observe(period_in, F.count_if(~F.col("valid_period")).alias("bad"))
-    period = (period_rows.filter("valid_period")
-              .groupBy(F.year("obs_date").alias("year"), F.month("obs_date").alias("month"))
-              .agg(exact_sum(F.col("precipitation_hours")).alias("_t"),
-                   F.count(F.lit(1)).alias("record_count")))
-    period = period.select("year", "month", month_name(F.col("month")).alias("month_name"),
-                           round_half_up(F.col("_t")).alias("total_precipitation"), "record_count")
-    write_period_report(period, period_path)
+    write_period_report(line_period_report(period_rows), period_path)
     return Counters([
         ("district_monthly", "MalformedRecords", monthly_in.get["bad"]),
         ("district_monthly", "DistrictMonthlyRecords", monthly_out.get["rows"]),

@@ -227,3 +227,30 @@ def canonical_name(raw_name: str) -> str:
 def with_canonical_names(df: DataFrame) -> DataFrame:
     """Renames unit-suffixed columns ('sunshine_duration (s)') to their canonical names."""
     return df.withColumnsRenamed({c: canonical_name(c) for c in df.columns if canonical_name(c) != c})
+
+_VALID_MONTHLY = f"SELECT * FROM ({SCAN_POSITIONAL_LINES_SQL}) WHERE valid_monthly"
+
+# Reference SQL (DuckDB) for the district-month report over positionally read lines.
+LINE_DISTRICT_MONTHLY_REPORT_SQL = f"""
+WITH p AS ({_VALID_MONTHLY}), s AS ({dsql.STATIONS_SQL}),
+g AS (SELECT {dsql.DISTRICT_OF.format(id='p.location_id')} AS district, CAST(month(p.obs_date) AS INTEGER) AS month,
+        sum({dsql.micro('p.precipitation_hours')}) AS sp, sum({dsql.micro('p.temperature_2m_mean')}) AS st,
+        count(*) AS n
+      FROM p LEFT JOIN s ON p.location_id = s.location_id GROUP BY 1, 2)
+SELECT district, month, {dsql.MONTH_NAMES_LIST}[month] AS month_name,
+  {dsql.round_ratio('sp', '1000000')} AS total_precipitation,
+  {dsql.micro_mean_rounded('st', 'n')} AS mean_temperature, n AS record_count,
+  district || ' had a total precipitation of ' || {dsql.fixed2(dsql.round_ratio('sp', '1000000'))}
+    || ' hours with a mean temperature of ' || {dsql.fixed2(dsql.micro_mean_rounded('st', 'n'))}
+    || '°C for ' || {dsql.ORDINALS_LIST}[month] || ' month' AS summary
+FROM g
+"""
+
+# Reference SQL (DuckDB) for the year-month totals over positionally read lines.
+LINE_PRECIPITATION_BY_PERIOD_SQL = f"""
+SELECT CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date) AS INTEGER) AS month,
+  {dsql.MONTH_NAMES_LIST}[month(obs_date)] AS month_name,
+  {dsql.round_ratio(f"sum({dsql.micro('precipitation_hours')})", '1000000')} AS total_precipitation,
+  count(*) AS record_count
+FROM ({SCAN_POSITIONAL_LINES_SQL}) WHERE valid_period GROUP BY 1, 2, 3
+"""

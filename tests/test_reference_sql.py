@@ -67,6 +67,8 @@ CASES = [
     ("target_correlations", jobs.target_correlations, modelling.TARGET_CORRELATIONS_SQL),
     ("standardize_features", jobs.standardize_features, modelling.STANDARDIZE_FEATURES_SQL),
     ("report_preview", jobs.report_preview, precipitation.REPORT_PREVIEW_SQL),
+    ("line_district_monthly_report", jobs.line_district_monthly_report, lines.LINE_DISTRICT_MONTHLY_REPORT_SQL),
+    ("line_precipitation_by_period", jobs.line_precipitation_by_period, lines.LINE_PRECIPITATION_BY_PERIOD_SQL),
 ]
 
 TABLES = ["weather_obs", "locations", "weather_lines", "et_scenarios"]
