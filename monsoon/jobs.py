@@ -487,12 +487,18 @@ def district_report_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def period_report_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The year-month report written in both text forms; the legacy form read back."""
+    """The year-month report written in both text forms and both read back.
+
+    The two readings are merged without duplicates: when they agree (as they must) the result
+    is each of them; a disagreement shows up as extra rows.
+    """
     period = _period(spark, base_dir)
     out = workspace.run_dir(spark, "period-report")
     reports.write_period_report(period, f"{out}/json")
     reports.write_period_report(period, f"{out}/legacy", legacy=True)
-    return reports.read_period_report(spark, f"{out}/legacy").drop("record_count")
+    both = (reports.read_period_report(spark, f"{out}/json")
+            .unionByName(reports.read_period_report(spark, f"{out}/legacy")))
+    return both.drop("record_count").distinct()
 
 
 def weekly_report_reader(spark: SparkSession, base_dir: str) -> DataFrame:
