@@ -287,7 +287,7 @@ def approx_temperature_quantiles(spark: SparkSession, base_dir: str) -> DataFram
 
 def null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """NULLs per column of the raw feed."""
-    return profiling.null_counts(tables.observations(spark, base_dir))
+    return profiling.null_counts(tables.observations(spark, base_dir, parse=False))
 
 
 def date_range(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -302,7 +302,7 @@ def station_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw rows delivered more than once with identical content."""
-    return profiling.duplicate_observations(tables.observations(spark, base_dir))
+    return profiling.duplicate_observations(tables.observations(spark, base_dir, parse=False))
 
 
 def resent_observations(spark: SparkSession, base_dir: str) -> DataFrame:

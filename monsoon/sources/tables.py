@@ -44,9 +44,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The raw daily-observation feed (``weather_obs``), spread over the cores if it is one split."""
-    return spread(read_table(spark, base_dir, "weather_obs"))
+def observations(spark: SparkSession, base_dir: str, parse: bool = True) -> DataFrame:
+    """The raw daily-observation feed (``weather_obs``).
+
+    With ``parse`` (the caller reads ids and dates, which costs CPU per record) a feed held in
+    fewer splits than cores is spread over them; reports that only count or group raw values
+    read it as stored.
+    """
+    raw = read_table(spark, base_dir, "weather_obs")
+    return spread(raw) if parse else raw
 
 
 def registry(spark: SparkSession, base_dir: str) -> DataFrame:
