@@ -10,6 +10,8 @@ import datetime as dt
 
 from monsoon.sources.tables import FEED_FIELDS, MEASURES
 
+__all__ = ["FEED_FIELDS", "RAW_SCHEMA", "REGISTRY_SCHEMA", "ROWS", "raw_frame", "registry_frame"]
+
 RAW_SCHEMA = ", ".join(
     [f"{c} {'DOUBLE' if c in MEASURES else 'STRING'}" for c in FEED_FIELDS]
     + ["src_file STRING", "src_line BIGINT", "loaded_at TIMESTAMP"])
