@@ -17,12 +17,9 @@ folder, so a stopped job resumes where it stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from monsoon.functions.calendar import month_name
-from monsoon.functions.exact import exact_mean_of, fixed_text, round_half_up
 from monsoon.operators import precipitation
 from monsoon.sources.observations import curate_observations, observation_rejects
 
@@ -89,25 +86,19 @@ def read_loaded(spark: SparkSession, table_dir: str) -> DataFrame:
 def start_district_monthly(spark: SparkSession, landing_dir: str, schema: StructType, stations: DataFrame,
                            reports_dir: str, checkpoint_dir: str, available_now: bool = True,
                            files_per_batch: int = 4) -> StreamingQuery:
-    """Starts the continuously updated district-month report (complete report per batch)."""
+    """Starts the continuously updated district-month report (complete report per batch).
+
+    The batch report's own definition runs as a stateful aggregation: exact DECIMAL sums and
+    counts live in the state store, and rounding and sentences are applied to the result.
+    """
     rows = precipitation.monthly_rows(curate_observations(feed_stream(spark, landing_dir, schema,
                                                                       files_per_batch)), stations)
-    totals = rows.groupBy("district", "month").agg(
-        F.sum(F.col("precipitation_hours").cast("decimal(24,6)")).alias("_hours"),
-        F.sum(F.col("temperature_2m_mean").cast("decimal(24,6)")).alias("_temp"),
-        F.count(F.lit(1)).alias("record_count"))
+    report = precipitation.district_monthly_report_of_rows(rows)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        mean = exact_mean_of(F.col("_temp"), F.col("record_count"))
-        report = batch.select(
-            "district", "month", month_name(F.col("month")).alias("month_name"),
-            round_half_up(F.col("_hours")).alias("total_precipitation"),
-            round_half_up(mean).alias("mean_temperature"), "record_count",
-            precipitation.district_summary(F.col("district"), fixed_text(F.col("_hours")), fixed_text(mean),
-                                           F.col("month")).alias("summary"))
-        write_batch_once(report, batch_folder(reports_dir, batch_id))
+        write_batch_once(batch, batch_folder(reports_dir, batch_id))
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = report.writeStream.outputMode("complete").foreachBatch(publish)
     return _run(writer, checkpoint_dir, available_now)
 
 
@@ -115,17 +106,12 @@ def start_period_totals(spark: SparkSession, landing_dir: str, schema: StructTyp
                         checkpoint_dir: str, available_now: bool = True,
                         files_per_batch: int = 4) -> StreamingQuery:
     """Starts the continuously updated year-month totals; republishes the wettest period per batch."""
-    rows = precipitation.period_rows(feed_stream(spark, landing_dir, schema, files_per_batch))
-    totals = rows.groupBy("year", "month").agg(
-        F.sum(F.col("precipitation_hours").cast("decimal(24,6)")).alias("_hours"),
-        F.count(F.lit(1)).alias("record_count"))
+    totals = precipitation.precipitation_by_period(feed_stream(spark, landing_dir, schema, files_per_batch))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        period = batch.select("year", "month", month_name(F.col("month")).alias("month_name"),
-                              round_half_up(F.col("_hours")).alias("total_precipitation"), "record_count")
         folder = batch_folder(reports_dir, batch_id)
-        write_batch_once(period, f"{folder}/totals")
-        write_batch_once(precipitation.wettest_period(period), f"{folder}/wettest")
+        write_batch_once(batch, f"{folder}/totals")
+        write_batch_once(precipitation.wettest_period(batch), f"{folder}/wettest")
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
     return _run(writer, checkpoint_dir, available_now)
