@@ -272,10 +272,7 @@ def approx_extreme_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_districts_per_week(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly maxima in each year's hottest month with estimated distinct district counts."""
-    raw = tables.observations(spark, base_dir)
-    stations = _stations(spark, base_dir)
-    return approx.approx_districts_per_week(raw, stations,
-                                            temperature.weekly_temperature_base(raw, stations))
+    return approx.approx_districts_per_week(tables.observations(spark, base_dir), _stations(spark, base_dir))
 
 
 def approx_temperature_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

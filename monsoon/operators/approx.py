@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from monsoon.functions.exact import round_half_up
 from monsoon.operators.joins import attach_district, sized_broadcast
-from monsoon.operators.temperature import hottest_month_by_year
+from monsoon.operators.temperature import hottest_month_by_year_from_feed
 from monsoon.sources.observations import rows_with_readable_date
 from monsoon.functions.parsing import finite
 
@@ -22,13 +22,14 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_districts_per_week(raw: DataFrame, stations: DataFrame, base: DataFrame) -> DataFrame:
+def approx_districts_per_week(raw: DataFrame, stations: DataFrame) -> DataFrame:
     """Weekly maxima over all districts in each year's hottest month, distinct districts estimated.
 
-    ``base`` is the weekly temperature table, used only to choose each year's hottest month;
-    the weekly figures are aggregated straight from the raw rows of that month.
+    Neither step groups by district: the hottest months come from a year × month aggregate,
+    and the weekly figures from the raw rows of those months, with districts counted by a
+    HyperLogLog sketch.
     """
-    hottest = hottest_month_by_year(base).select("year", "month")
+    hottest = hottest_month_by_year_from_feed(raw).select("year", "month")
     rows = rows_with_readable_date(raw).filter(finite("temperature_2m_max"))
     inside = rows.join(sized_broadcast(hottest), ["year", "month"], "left_semi")
     named = attach_district(inside, stations, id_column="_id")

@@ -83,6 +83,21 @@ def months_at_group_max(base: DataFrame) -> DataFrame:
             .select("district", "year", "month", F.col("_mean").cast("double").alias("avg_max_temp")))
 
 
+def hottest_month_by_year_from_feed(raw: DataFrame) -> DataFrame:
+    """Each year's hottest month straight from the raw feed, without naming districts.
+
+    Groups readable rows by year and month only (no dimension join), for reports that need the
+    hottest month but not the per-district weekly table.
+    """
+    rows = rows_with_readable_date(raw).filter(finite("temperature_2m_max"))
+    monthly = rows.groupBy("year", "month").agg(
+        exact_sum(F.col("temperature_2m_max")).alias("_s"), F.count(F.lit(1)).alias("_n"))
+    exact = monthly.withColumn("_mean", exact_mean_of(F.col("_s"), F.col("_n")))
+    h = _hottest(exact, ["year"])
+    return h.select("year", "month", month_name(F.col("month")).alias("hottest_month_name"),
+                    round_half_up(F.col("_mean")).alias("avg_max_temperature_C"))
+
+
 def hottest_month_by_year(base: DataFrame) -> DataFrame:
     """For each year, the month with the highest overall mean daily maximum (rounded for show)."""
     h = _hottest(monthly_means_exact(base, ["year", "month"]), ["year"])

@@ -202,3 +202,10 @@ def test_top_lists(spark, sf_mid):
     sums = report.groupby("district")["total_precipitation"].sum().round(2)
     expected = sorted(sums.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:5]
     assert [(r.district, r.total) for r in districts] == [(d, t) for d, t in expected]
+
+
+def test_hottest_month_from_feed_equals_weekly_table_derivation(spark, odd):
+    from monsoon.operators import temperature
+    direct = temperature.hottest_month_by_year_from_feed(tables.observations(spark, odd))
+    via_weeks = jobs.hottest_month_by_year(spark, odd)
+    assert direct.exceptAll(via_weeks).count() == 0 and via_weeks.exceptAll(direct).count() == 0
