@@ -17,9 +17,6 @@ MEASURES = [
 # The 21 fields of a feed record, in order.
 FEED_FIELDS = ["location_id", "date", "weather_code", *MEASURES, "sunrise", "sunset"]
 
-# Lineage columns the loader adds to every delivered record.
-LINEAGE = ["src_file", "src_line", "loaded_at"]
-
 # Declared columns of the station registry.
 REGISTRY_FIELDS = [
     "location_id", "latitude", "longitude", "elevation", "utc_offset_seconds",

@@ -63,3 +63,12 @@ def test_sql_functions_agree_with_dataframe_readings(spark, sf_mid):
     assert mismatched.count() == 0
     assert set(register_calendar_functions(spark)) == {"parseYear", "parseMonth", "parseDayOfYear",
                                                        "parseWeekOfYear"}
+
+
+def test_calendar_parts_and_curated_layout(spark, sf_small):
+    from monsoon import jobs
+    from monsoon.functions.calendar import with_calendar_parts
+    from monsoon.sources.observations import CURATED_COLUMNS
+    df = with_calendar_parts(spark.createDataFrame([(D(2021, 12, 31),)], "obs_date date"))
+    assert tuple(df.first()) == (D(2021, 12, 31), 2021, 12, 365, 53)
+    assert jobs.curated_observations(spark, sf_small).columns == CURATED_COLUMNS
