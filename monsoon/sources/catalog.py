@@ -16,6 +16,11 @@ from monsoon.sources.lines import typed_lines
 from monsoon.sources.tables import REGISTRY_FIELDS
 
 
+# Version of the declared table layout; a change in parsing or columns gets new table folders
+# instead of silently reusing folders written by an earlier layout.
+LAYOUT_VERSION = 1
+
+
 def _has_success_marker(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
