@@ -20,8 +20,6 @@ from monsoon.sources.observations import rows_with_readable_date
 REPORT_COLUMNS = ["district", "month", "month_name", "total_precipitation",
                   "mean_temperature", "record_count", "summary"]
 
-PERIOD_COLUMNS = ["year", "month", "month_name", "total_precipitation", "record_count"]
-
 
 def monthly_rows(curated: DataFrame, stations: DataFrame) -> DataFrame:
     """Curated rows usable by the district-month report, with their district."""

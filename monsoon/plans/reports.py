@@ -23,19 +23,18 @@ from monsoon.sources.reports import read_csv_report, read_keyed_json
 REPORT_JSON_SCHEMA = ("district STRING, month INT, month_name STRING, total_precipitation DOUBLE, "
                       "mean_temperature DOUBLE, record_count BIGINT, summary STRING")
 PERIOD_JSON_SCHEMA = "month_name STRING, total_precipitation DOUBLE, record_count BIGINT"
-PERIOD_COLUMNS = ["year", "month", "month_name", "total_precipitation", "record_count"]
 WEEKLY_CSV_SCHEMA = ("district STRING, year INT, month INT, hottest_month_name STRING, "
                      "week_of_year INT, weekly_max_temperature_C STRING, days_in_week BIGINT")
 
 
-def district_key(df: DataFrame) -> F.Column:
+def district_key() -> F.Column:
     """The text key '<district>|<month>'."""
     return F.concat(F.col("district"), F.lit("|"), F.col("month").cast("string"))
 
 
 def write_district_report(report: DataFrame, path: str, observation: Observation | None = None) -> None:
     """Writes the district-month report as key-tab-JSON lines in text-key order."""
-    lines = keyed_json_lines(report, district_key(report), precipitation.REPORT_COLUMNS,
+    lines = keyed_json_lines(report, district_key(), precipitation.REPORT_COLUMNS,
                              {"total_precipitation": 2, "mean_temperature": 2})
     write_text_lines(lines, path, observation=observation)
 
