@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from monsoon import workspace
 from monsoon.functions import sql_functions
-from monsoon.plans import dashboard, publish, reports
+from monsoon.plans import dashboard, nightly, publish, reports
 from monsoon.operators import (approx, climate, extremes, modelling, precipitation, profiling,
                                radiation, temperature)
 from monsoon.operators.joins import attach_district as _attach
@@ -536,3 +536,10 @@ def line_district_monthly_report(spark: SparkSession, base_dir: str) -> DataFram
 def line_precipitation_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
     """Year-month precipitation totals built from landed lines read by field position."""
     return reports.line_period_report(lines.scan_positional_lines(tables.landed_lines(spark, base_dir)))
+
+
+def nightly_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nightly run: the feed parsed once, then every standard report published from it."""
+    out = workspace.run_dir(spark, "nightly")
+    return nightly.nightly_reports(spark, tables.observations(spark, base_dir), tables.registry(spark, base_dir),
+                                   out)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from monsoon import duckdb_sql as dsql
 from monsoon.functions.calendar import season
 from monsoon.functions.exact import exact_mean, exact_mean_of, exact_ratio, exact_sum
-from monsoon.functions.parsing import finite, read_date_strict, read_integer
+from monsoon.functions.parsing import finite, read_date_strict
 from monsoon.operators.joins import attach_district, join_known_stations
 from monsoon.operators.radiation import RADIATION_THRESHOLD
+from monsoon.sources.observations import station_id
 
 
 def district_month_climate(curated: DataFrame, stations: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def seasonal_evapotranspiration(raw: DataFrame, stations: DataFrame) -> DataFram
     finite ET0 are dropped. The mean is unrounded.
     """
     rows = (raw.filter(finite("et0_fao_evapotranspiration") & (F.col("date") != ""))
-            .withColumn("_id", read_integer("location_id"))
+            .withColumn("_id", station_id(raw))
             .withColumn("_season", season(F.month(read_date_strict("date"))))
             .filter(F.col("_season").isNotNull()))
     known = join_known_stations(rows, stations, id_column="_id")

@@ -40,12 +40,24 @@ def keep_rows(df: DataFrame, keep: Column, computed: list[str]) -> DataFrame:
     return out.select(*rest, *[F.col("_kept")[c].alias(c) for c in computed])
 
 
+# Reading columns a staged feed carries beside the raw columns (see ``plans.nightly``).
+READINGS = ["_id", "_date"]
+
+
+def is_staged(raw: DataFrame) -> bool:
+    """True when ``raw`` already carries the id and date readings, so they are not parsed again."""
+    return all(c in raw.columns for c in READINGS)
+
+
 def with_readings(raw: DataFrame) -> DataFrame:
-    """Adds ``_id`` (INT), ``_date`` (DATE) and ``_reason`` ('bad_id', 'bad_date' or NULL)."""
-    return (with_standard_date(raw.withColumn("_id", read_integer("location_id")), "date", "_date")
-            .withColumn("_reason",
-                        F.when(F.col("_id").isNull(), F.lit("bad_id"))
-                        .when(F.col("_date").isNull(), F.lit("bad_date"))))
+    """Adds ``_id`` (INT), ``_date`` (DATE) and ``_reason`` ('bad_id', 'bad_date' or NULL).
+
+    A staged feed keeps its readings; a raw feed is parsed.
+    """
+    read = raw if is_staged(raw) else with_standard_date(
+        raw.withColumn("_id", read_integer("location_id")), "date", "_date")
+    return read.withColumn("_reason", F.when(F.col("_id").isNull(), F.lit("bad_id"))
+                           .when(F.col("_date").isNull(), F.lit("bad_date")))
 
 
 def curated_projection(read: DataFrame) -> DataFrame:
@@ -91,16 +103,24 @@ def rows_with_readable_date(raw: DataFrame) -> DataFrame:
     Reports over all stations (period totals, overall monthly means) count these rows, so records
     with unreadable or unknown ids still contribute.
     """
-    dated = with_standard_date(raw, "date", "obs_date")
-    read = keep_rows(dated, F.col("obs_date").isNotNull(), ["obs_date"])
+    if is_staged(raw):
+        read = raw.withColumnRenamed("_date", "obs_date").filter(F.col("obs_date").isNotNull())
+    else:
+        dated = with_standard_date(raw, "date", "obs_date")
+        read = keep_rows(dated, F.col("obs_date").isNotNull(), ["obs_date"]).withColumn(
+            "_id", read_integer("location_id"))
     return read.withColumns({
-        "_id": read_integer("location_id"),
         "year": F.year("obs_date"),
         "month": F.month("obs_date"),
         "week_of_year": week_of_year(F.col("obs_date")),
     })
 
 
+def station_id(raw: DataFrame) -> Column:
+    """The integer station id of a raw or staged record (NULL when it does not read)."""
+    return F.col("_id") if is_staged(raw) else read_integer("location_id")
+
+
 # Reference SQL (DuckDB, over the raw ``weather_obs`` view) for the curated rows.
 CURATED_OBSERVATIONS_SQL = dsql.CURATED_SQL
 
