@@ -76,7 +76,7 @@ r AS (SELECT TRY_CAST(trim(o.location_id, {dsql.WS}) AS INTEGER) AS id, o.et0_fa
 j AS (SELECT s.district, CASE WHEN r.m IN (9, 10, 11, 12, 1, 2, 3) THEN 'Sep-Mar'
                               WHEN r.m IN (4, 5, 6, 7, 8) THEN 'Apr-Aug' END AS season, r.et
       FROM r JOIN s ON r.id = s.location_id)
-SELECT district, season, CAST(sum({dsql.micro('et')}) AS DOUBLE) / 1000000 / count(*) AS avg_evapotranspiration,
+SELECT district, season, CAST(sum({dsql.micro('et')}) AS DOUBLE) / (1000000.0 * count(*)) AS avg_evapotranspiration,
   count(*) AS record_count
 FROM j WHERE season IS NOT NULL GROUP BY district, season
 """
@@ -96,11 +96,11 @@ g AS (SELECT {dsql.DISTRICT_OF.format(id='c.location_id')} AS district, c.year,
       FROM c LEFT JOIN s ON c.location_id = s.location_id GROUP BY 1, 2, 3)
 SELECT district, year, month, CAST(ph AS DOUBLE) / 1000000 AS precipitation_hours,
   CAST(pmm AS DOUBLE) / 1000000 AS precipitation_mm,
-  CASE WHEN ntm > 0 THEN CAST(tm AS DOUBLE) / 1000000 / ntm END AS mean_temperature,
-  CASE WHEN ntx > 0 THEN CAST(tx AS DOUBLE) / 1000000 / ntx END AS mean_max_temperature,
+  CASE WHEN ntm > 0 THEN CAST(tm AS DOUBLE) / (1000000.0 * ntm) END AS mean_temperature,
+  CASE WHEN ntx > 0 THEN CAST(tx AS DOUBLE) / (1000000.0 * ntx) END AS mean_max_temperature,
   CAST(rad AS DOUBLE) / 1000000 AS radiation_total,
   CASE WHEN rad IS NULL THEN NULL WHEN rad > 0 THEN 100.0 * CAST(above AS DOUBLE) / CAST(rad AS DOUBLE) ELSE 0.0 END
     AS radiation_share_pct,
-  CASE WHEN net > 0 THEN CAST(et AS DOUBLE) / 1000000 / net END AS mean_et0, n AS row_count
+  CASE WHEN net > 0 THEN CAST(et AS DOUBLE) / (1000000.0 * net) END AS mean_et0, n AS row_count
 FROM g
 """

@@ -189,7 +189,7 @@ DISTRICT_MONTHLY_BY_YEAR_SQL = f"""
 WITH c AS ({dsql.CURATED_SQL}), s AS ({dsql.STATIONS_SQL})
 SELECT {dsql.DISTRICT_OF.format(id='c.location_id')} AS district, c.year, c.month,
   CAST(sum({dsql.micro('c.precipitation_hours')}) AS DOUBLE) / 1000000 AS total_precipitation,
-  CAST(sum({dsql.micro('c.temperature_2m_mean')}) AS DOUBLE) / 1000000 / count(*) AS mean_temperature,
+  CAST(sum({dsql.micro('c.temperature_2m_mean')}) AS DOUBLE) / (1000000.0 * count(*)) AS mean_temperature,
   count(*) AS record_count
 FROM c LEFT JOIN s ON c.location_id = s.location_id
 WHERE c.temperature_2m_mean IS NOT NULL AND c.precipitation_hours IS NOT NULL

@@ -220,7 +220,7 @@ WHERE f.obs_date IS NOT NULL AND f.temperature_2m_max IS NOT NULL
 
 # Reference SQL (DuckDB) for the overall monthly mean daily maximum.
 MONTHLY_MEAN_MAX_OVERALL_SQL = f"""
-SELECT year, month, CAST(sum({dsql.micro('t')}) AS DOUBLE) / 1000000 / count(*) AS avg_max_temp,
+SELECT year, month, CAST(sum({dsql.micro('t')}) AS DOUBLE) / (1000000.0 * count(*)) AS avg_max_temp,
   count(*) AS record_count
 FROM ({_WEEKLY_ROWS_SQL}) GROUP BY year, month
 """
@@ -251,7 +251,7 @@ GROUP BY w.year, w.month, w.week_of_year
 
 # Reference SQL (DuckDB) for the per-district monthly mean daily maximum.
 MONTHLY_MEAN_MAX_TEMP_SQL = f"""
-SELECT district, year, month, CAST(sum({dsql.micro('t')}) AS DOUBLE) / 1000000 / count(*) AS avg_max_temp,
+SELECT district, year, month, CAST(sum({dsql.micro('t')}) AS DOUBLE) / (1000000.0 * count(*)) AS avg_max_temp,
   count(*) AS record_count
 FROM ({_WEEKLY_ROWS_SQL}) WHERE district IS NOT NULL GROUP BY district, year, month
 """
@@ -286,7 +286,7 @@ FROM ({_WEEKLY_ROWS_SQL}) WHERE district IS NOT NULL GROUP BY district, year, mo
 # Reference SQL (DuckDB) for each district's hottest month of each year.
 HOTTEST_MONTH_BY_DISTRICT_SQL = f"""
 SELECT district, year, month, {dsql.MONTH_NAMES_LIST}[month] AS month_name,
-  CAST(sm AS DOUBLE) / 1000000 / n AS avg_max_temp
+  CAST(sm AS DOUBLE) / (1000000.0 * n) AS avg_max_temp
 FROM (SELECT *, row_number() OVER (PARTITION BY district, year ORDER BY sm * 1.0 / n DESC, month) AS rn
       FROM ({_MONTHLY_BY_DISTRICT})) WHERE rn = 1
 """
@@ -295,7 +295,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY district, year ORDER BY sm * 1.0
 # by cross-multiplying integer sums and counts).
 MONTHS_AT_GROUP_MAX_SQL = f"""
 WITH m AS ({_MONTHLY_BY_DISTRICT})
-SELECT a.district, a.year, a.month, CAST(a.sm AS DOUBLE) / 1000000 / a.n AS avg_max_temp
+SELECT a.district, a.year, a.month, CAST(a.sm AS DOUBLE) / (1000000.0 * a.n) AS avg_max_temp
 FROM m a WHERE NOT EXISTS (
   SELECT 1 FROM m b WHERE b.district = a.district AND b.year = a.year AND b.sm * a.n > a.sm * b.n)
 """
