@@ -89,3 +89,9 @@ def test_standardized_features_have_unit_deviation(spark, sf_mid):
     z = jobs.standardize_features(spark, sf_mid).toPandas()
     for f in modelling.FEATURES:
         assert abs(z[f"{f}_z"].mean()) < 1e-9 and abs(z[f"{f}_z"].std() - 1) < 1e-9
+
+
+def test_forest_importances_are_a_distribution(models):
+    importances = models.forest.stages[-1].featureImportances.toArray()
+    assert len(importances) == 3 and all(0 <= v <= 1 for v in importances)
+    assert abs(sum(importances) - 1) < 1e-9
