@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from monsoon.functions.parsing import read_date_strict
 from monsoon.operators.profiling import pearson
 from monsoon.operators.quantiles import values_at_ranks
+from monsoon.sources.observations import drop_incomplete
 
 FEATURES = ["precipitation_hours", "sunshine_hours", "wind_speed"]
 LABEL = "evapotranspiration"
@@ -51,9 +52,7 @@ def et_training_table(raw: DataFrame, month: int = 5) -> DataFrame:
         (F.col("sunshine_duration") / 3600).alias("sunshine_hours"),
         F.col("wind_speed_10m_max").alias("wind_speed"),
         F.col("et0_fao_evapotranspiration").alias(LABEL))
-    for c in MODEL_COLUMNS:
-        table = table.filter(F.col(c).isNotNull() & ~F.isnan(F.col(c)))
-    return table
+    return drop_incomplete(table, MODEL_COLUMNS)
 
 
 def describe_columns(table: DataFrame) -> DataFrame:

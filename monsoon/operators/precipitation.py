@@ -15,7 +15,7 @@ from monsoon.functions.calendar import month_name, month_ordinal, quarter_label
 from monsoon.functions.exact import exact_mean, exact_sum, fixed_text, round_half_up
 from monsoon.functions.parsing import finite
 from monsoon.operators.joins import attach_district
-from monsoon.sources.observations import rows_with_readable_date
+from monsoon.sources.observations import drop_incomplete, rows_with_readable_date
 
 REPORT_COLUMNS = ["district", "month", "month_name", "total_precipitation",
                   "mean_temperature", "record_count", "summary"]
@@ -23,8 +23,7 @@ REPORT_COLUMNS = ["district", "month", "month_name", "total_precipitation",
 
 def monthly_rows(curated: DataFrame, stations: DataFrame) -> DataFrame:
     """Curated rows usable by the district-month report, with their district."""
-    usable = curated.filter(F.col("temperature_2m_mean").isNotNull()
-                            & F.col("precipitation_hours").isNotNull())
+    usable = drop_incomplete(curated, ["temperature_2m_mean", "precipitation_hours"])
     return attach_district(usable, stations)
 
 

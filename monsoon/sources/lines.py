@@ -105,12 +105,12 @@ class MissingMeasureError(ValueError):
     """A landed file has no header column containing the requested measure name."""
 
 
-def scan_measure(lines: DataFrame, substring: str = "shortwave_radiation_sum") -> DataFrame:
+def scan_measure(lines: DataFrame, substring: str = "shortwave_radiation_sum", alias: str = "value") -> DataFrame:
     """One measure per non-blank data line, found by a header substring (headers may carry units).
 
     The measure column is the first header name containing ``substring``; the id and date
-    columns are those named exactly 'location_id' and 'date'. Raises MissingMeasureError
-    naming ``substring`` when a file has no matching column.
+    columns are those named exactly 'location_id' and 'date'. The measure is returned as column
+    ``alias``. Raises MissingMeasureError naming ``substring`` when a file has no matching column.
     """
     names = F.split(F.col("header"), ",", -1)
     headers = header_lines(lines).select(
@@ -131,7 +131,7 @@ def scan_measure(lines: DataFrame, substring: str = "shortwave_radiation_sum") -
         return F.when(F.col(pos) > 0, F.get(F.col("_f"), F.col(pos) - 1))
 
     return joined.select("src_file", "line_no", read_integer(field("_i")).alias("location_id"),
-                         field("_d").alias("date"), read_number(field("_m")).alias("value"))
+                         field("_d").alias("date"), read_number(field("_m")).alias(alias))
 
 
 def read_inferred_csv(spark, path: str) -> DataFrame:

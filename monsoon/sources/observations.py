@@ -97,6 +97,17 @@ def observation_rejects(raw: DataFrame) -> DataFrame:
             .select(*REJECT_COLUMNS[:-1], F.col("_reason").alias("reason")))
 
 
+def drop_incomplete(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows where every listed column is present: not NULL, and not NaN for DOUBLE columns."""
+    types = dict(df.dtypes)
+    for c in columns:
+        present = F.col(c).isNotNull()
+        if types.get(c) in ("double", "float"):
+            present = present & ~F.isnan(F.col(c))
+        df = df.filter(present)
+    return df
+
+
 def rows_with_readable_date(raw: DataFrame) -> DataFrame:
     """Raw records whose date reads, whatever their id; adds ``_id``, ``obs_date``, year and month.
 
