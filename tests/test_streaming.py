@@ -22,3 +22,22 @@ def test_latest_published_picks_the_newest_batch(spark):
     for batch, value in ((1, "old"), (12, "new"), (3, "mid")):
         feed.write_batch_once(spark.createDataFrame([(value,)], "v string"), feed.batch_folder(out, batch))
     assert [r.v for r in feed.latest_published(spark, out).collect()] == ["new"]
+
+
+def test_period_totals_survive_a_restart(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from monsoon.operators.precipitation import precipitation_by_period
+    from monsoon.sources import tables
+    raw = tables.read_table(spark, sf_small, "weather_obs")
+    run = workspace.run_dir(spark, "test-stream")
+    landing, checkpoint, reports = f"{run}/landing", f"{run}/checkpoint", f"{run}/reports"
+    # Two arrival waves split by load time; each wave is appended to the landing folder.
+    cut = raw.agg(F.percentile_approx("loaded_at", 0.5)).first()[0]
+    raw.filter(F.col("loaded_at") <= cut).write.parquet(landing, mode="append")
+    feed.start_period_totals(spark, landing, raw.schema, reports, checkpoint).awaitTermination()
+    raw.filter(F.col("loaded_at") > cut).write.parquet(landing, mode="append")
+    feed.start_period_totals(spark, landing, raw.schema, reports, checkpoint).awaitTermination()
+    published = feed.latest_published(spark, reports, "totals")
+    batch = precipitation_by_period(raw)
+    assert published.exceptAll(batch).count() == 0 and batch.exceptAll(published).count() == 0
