@@ -53,26 +53,23 @@ def _district_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- loading -------------------------------------------------------------------------------
 
-def _load(spark: SparkSession, base_dir: str) -> tuple[str, str]:
+def _load(spark: SparkSession, base_dir: str) -> str:
     out = workspace.run_dir(spark, "load")
-    publish.load_feed(tables.observations(spark, base_dir), f"{out}/curated", f"{out}/quarantine")
-    return f"{out}/curated", f"{out}/quarantine"
+    publish.load_feed(tables.observations(spark, base_dir), out)
+    return out
 
 
 def curated_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed, validated observation rows (usable station id and date), as written by the load.
 
-    The load writes the curated table and the quarantine with their counts.
+    The load writes the curated table and the quarantine in one pass, with their counts.
     """
-    curated, _ = _load(spark, base_dir)
-    return spark.read.parquet(curated)
+    return publish.read_curated(spark, _load(spark, base_dir))
 
 
 def observation_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw observation rows the load quarantines, with 'bad_id' or 'bad_date', as written."""
-    path = f"{workspace.run_dir(spark, 'quarantine')}/quarantine"
-    publish.load_feed(tables.observations(spark, base_dir), None, path)
-    return spark.read.parquet(path)
+    return publish.read_quarantine(spark, _load(spark, base_dir))
 
 
 def clean_locations(spark: SparkSession, base_dir: str) -> DataFrame:

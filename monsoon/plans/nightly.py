@@ -33,9 +33,10 @@ def nightly_reports(spark: SparkSession, raw: DataFrame, registry: DataFrame, ou
     stations = clean_locations(registry).checkpoint(eager=True)
     written: list[tuple[str, str, int]] = []
 
-    counts = publish.load_feed(staged, f"{out}/curated", f"{out}/quarantine")
-    written += [("curated", f"{out}/curated", counts.kept), ("quarantine", f"{out}/quarantine", counts.rejected)]
-    curated = spark.read.parquet(f"{out}/curated")
+    counts = publish.load_feed(staged, f"{out}/load")
+    written += [("curated", publish.curated_path(f"{out}/load"), counts.kept),
+                ("quarantine", publish.quarantine_path(f"{out}/load"), counts.rejected)]
+    curated = publish.read_curated(spark, f"{out}/load")
 
     counters = {c: v for _, c, v in reports.publish_district_monthly(staged, stations, f"{out}/district_monthly")
                 .values}

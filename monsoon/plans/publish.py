@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from monsoon.sinks.text import WRITE_MODE, write_csv_report
-from monsoon.sources.observations import REJECT_COLUMNS, curated_projection, keep_rows, with_readings
+from monsoon.sources.observations import (CURATED_COLUMNS, CURATED_SCHEMA, REJECT_SCHEMA,
+                                          curated_projection, with_readings)
 
 
 @dataclass
@@ -23,27 +24,58 @@ class LoadCounts:
     rejected: int
 
 
-def load_feed(raw: DataFrame, curated_path: str | None, quarantine_path: str | None) -> LoadCounts:
-    """Writes the curated observation table and the quarantine of rejected rows (Parquet).
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
-    Either path may be None to skip that output. Each output is one pass over the feed; counts
-    are observed on the written rows (a skipped output counts as 0).
+
+def load_feed(raw: DataFrame, out: str) -> LoadCounts:
+    """Writes the curated observation table and the quarantine of rejected rows in one pass.
+
+    Both land in the new Parquet folder ``out``, as its partitions ``table=curated`` and
+    ``table=quarantine`` (read them with :func:`read_curated` and :func:`read_quarantine`). Ids
+    and dates are read once per record; the counts are observed on the write itself.
     """
-    kept, rejected = Observation("curated"), Observation("quarantine")
     readings = with_readings(raw)
-    k = r = 0
-    if curated_path is not None:
-        good = curated_projection(keep_rows(readings, F.col("_reason").isNull(), ["_id", "_date"]))
-        good.observe(kept, F.count(F.lit(1)).alias("rows")).write.mode(WRITE_MODE).parquet(curated_path)
-        k = kept.get["rows"]
-    if quarantine_path is not None:
-        bad = (readings.filter(F.col("_reason").isNotNull())
-               .select(*REJECT_COLUMNS[:-1], F.col("_reason").alias("reason")))
-        bad.observe(rejected, F.count(F.lit(1)).alias("rows")).write.mode(WRITE_MODE).parquet(quarantine_path)
-        r = rejected.get["rows"]
+    ok = F.col("_reason").isNull()
+    delivered = [F.when(~ok, F.col("location_id")).alias("delivered_location_id"),
+                 F.when(~ok, F.col("date")).alias("delivered_date"),
+                 F.col("_reason").alias("reason"),
+                 F.when(ok, F.lit("curated")).otherwise(F.lit("quarantine")).alias("table")]
+    both = curated_projection(readings, delivered)
+    seen = Observation("load")
+    (both.observe(seen, F.count_if(F.col("table") == "curated").alias("kept"),
+                  F.count_if(F.col("table") == "quarantine").alias("rejected"))
+     .write.mode(WRITE_MODE).partitionBy("table").parquet(out))
+    k, r = seen.get["kept"], seen.get["rejected"]
     return LoadCounts(read=k + r, kept=k, rejected=r)
 
 
+def curated_path(out: str) -> str:
+    return f"{out}/table=curated"
+
+
+def quarantine_path(out: str) -> str:
+    return f"{out}/table=quarantine"
+
+
+def read_curated(spark: SparkSession, out: str) -> DataFrame:
+    """The curated table written by :func:`load_feed` into ``out`` (empty when nothing was kept)."""
+    if _exists(spark, curated_path(out)):
+        return spark.read.parquet(curated_path(out)).select(*CURATED_COLUMNS)
+    return spark.createDataFrame([], CURATED_SCHEMA)
+
+
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """The quarantine written by :func:`load_feed` into ``out`` (empty when nothing was rejected)."""
+    if not _exists(spark, quarantine_path(out)):
+        return spark.createDataFrame([], REJECT_SCHEMA)
+    return spark.read.parquet(quarantine_path(out)).select(
+        "src_file", "src_line", F.col("delivered_location_id").alias("location_id"),
+        F.col("delivered_date").alias("date"), "reason")
+
+
 def publish_csv(df: DataFrame, path: str, order: list[str], header: bool, single_file: bool) -> DataFrame:
     """Writes ``df`` as CSV ordered by ``order`` and returns the rows read back, typed as ``df``."""
     write_csv_report(df, path, order, header=header, single_file=single_file)

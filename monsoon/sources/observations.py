@@ -24,6 +24,13 @@ CURATED_COLUMNS = [
 
 REJECT_COLUMNS = ["src_file", "src_line", "location_id", "date", "reason"]
 
+# Types of the curated and rejected rows, for empty results.
+CURATED_SCHEMA = ", ".join(
+    ["location_id INT", "obs_date DATE", "year INT", "month INT", "day_of_year INT", "week_of_year INT",
+     "weather_code STRING"] + [f"{m} DOUBLE" for m in MEASURES]
+    + ["sunrise STRING", "sunset STRING", "src_file STRING", "src_line BIGINT", "loaded_at TIMESTAMP"])
+REJECT_SCHEMA = "src_file STRING, src_line BIGINT, location_id STRING, date STRING, reason STRING"
+
 
 def keep_rows(df: DataFrame, keep: Column, computed: list[str]) -> DataFrame:
     """Rows of ``df`` where ``keep`` is true, evaluating the ``computed`` columns once per row.
@@ -60,8 +67,8 @@ def with_readings(raw: DataFrame) -> DataFrame:
                            .when(F.col("_date").isNull(), F.lit("bad_date")))
 
 
-def curated_projection(read: DataFrame) -> DataFrame:
-    """Curated columns from records carrying ``_id`` and ``_date`` readings."""
+def curated_projection(read: DataFrame, extra: list[Column] | None = None) -> DataFrame:
+    """Curated columns (then ``extra`` ones) from records carrying ``_id`` and ``_date`` readings."""
     d = F.col("_date")
     return read.select(
         F.col("_id").alias("location_id"),
@@ -73,6 +80,7 @@ def curated_projection(read: DataFrame) -> DataFrame:
         "weather_code",
         *[nan_to_null(m).alias(m) for m in MEASURES],
         "sunrise", "sunset", "src_file", "src_line", "loaded_at",
+        *(extra or []),
     )
 
 

@@ -52,3 +52,13 @@ def test_negative_means_round_half_up_away_from_zero(spark):
     row = precipitation.district_monthly_report(curate_observations(raw), stations).first()
     assert row.mean_temperature == -2.35
     assert "mean temperature of -2.35°C" in row.summary
+
+
+def test_load_of_an_empty_feed(spark, empty):
+    from monsoon import workspace
+    from monsoon.plans import publish
+    raw, _ = empty
+    out = workspace.run_dir(spark, "test-empty-load")
+    counts = publish.load_feed(raw, out)
+    assert (counts.read, counts.kept, counts.rejected) == (0, 0, 0)
+    assert publish.read_curated(spark, out).count() == 0 and publish.read_quarantine(spark, out).count() == 0

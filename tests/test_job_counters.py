@@ -15,10 +15,10 @@ from monsoon.sources.registry import clean_locations
 def test_load_counts_add_up(spark, sf_small):
     raw = tables.observations(spark, sf_small)
     out = workspace.run_dir(spark, "test-load")
-    counts = publish.load_feed(raw, f"{out}/curated", f"{out}/quarantine")
+    counts = publish.load_feed(raw, out)
     assert counts.read == raw.count() == counts.kept + counts.rejected
-    assert spark.read.parquet(f"{out}/curated").count() == counts.kept
-    assert spark.read.parquet(f"{out}/quarantine").count() == counts.rejected
+    assert publish.read_curated(spark, out).count() == counts.kept
+    assert publish.read_quarantine(spark, out).count() == counts.rejected
 
 
 def test_district_report_counters(spark, sf_small):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from monsoon import jobs
-from monsoon.plans import reports
+from monsoon.plans import publish, reports
 from monsoon.sources import tables
 from monsoon.sources.observations import is_staged
 
@@ -19,8 +19,9 @@ def test_nightly_outputs_equal_stand_alone_reports(spark, sf_small):
     assert set(written) >= {"curated", "quarantine", "district_monthly", "highest_precipitation",
                             "seasonal_evapotranspiration", "top_temperate_cities", "radiation_share",
                             "hottest_months_summary", "district_weekly_temps", "overall_weekly_temps"}
-    _same(spark.read.parquet(written["curated"].path), jobs.curated_observations(spark, sf_small))
-    _same(spark.read.parquet(written["quarantine"].path), jobs.observation_rejects(spark, sf_small))
+    load = written["curated"].path.rsplit("/", 1)[0]
+    _same(publish.read_curated(spark, load), jobs.curated_observations(spark, sf_small))
+    _same(publish.read_quarantine(spark, load), jobs.observation_rejects(spark, sf_small))
     _same(reports.read_district_report(spark, written["district_monthly"].path),
           jobs.district_monthly_report(spark, sf_small))
     period = reports.read_period_report(spark, written["highest_precipitation"].path)
@@ -32,6 +33,6 @@ def test_nightly_outputs_equal_stand_alone_reports(spark, sf_small):
     weekly = jobs.weekly_max_by_district(spark, sf_small)
     _same(spark.read.schema(weekly.schema).option("header", True).csv(written["district_weekly_temps"].path),
           weekly)
-    staged = spark.read.parquet(written["curated"].path.rsplit("/", 1)[0] + "/staged")
+    staged = spark.read.parquet(load.rsplit("/", 1)[0] + "/staged")
     assert is_staged(staged) and staged.count() == tables.observations(spark, sf_small).count()
     assert staged.filter(F.col("_date").isNull()).count() > 0
