@@ -134,13 +134,16 @@ def scan_measure(lines: DataFrame, substring: str = "shortwave_radiation_sum", a
                          field("_d").alias("date"), read_number(field("_m")).alias(alias))
 
 
-def read_inferred_csv(spark, path: str) -> DataFrame:
+def read_inferred_csv(spark, path: str, canonical_names: bool = True) -> DataFrame:
     """Landed CSV files under ``path`` with a header per file and column types inferred from text.
 
-    Inference reads the data once more to decide types; it suits exploration of small
-    landings, while production loads use the declared readers above.
+    Column names come from a header as written, so by default unit suffixes and a byte-order
+    mark are removed (``with_canonical_names``). Inference reads the data once more to decide
+    types; it suits exploration of small landings, while production loads use the declared
+    readers above.
     """
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    df = spark.read.option("header", True).option("inferSchema", True).csv(path)
+    return with_canonical_names(df) if canonical_names else df
 
 
 _WS = dsql.WS
