@@ -294,6 +294,11 @@ def station_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.station_coverage(_curated(spark, base_dir), _stations(spark, base_dir))
 
 
+def station_month_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station and month: the share of calendar days with at least one curated observation."""
+    return profiling.station_month_completeness(_curated(spark, base_dir), _stations(spark, base_dir))
+
+
 def duplicate_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw rows delivered more than once with identical content."""
     return profiling.duplicate_observations(tables.observations(spark, base_dir, parse=False))

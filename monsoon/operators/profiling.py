@@ -42,6 +42,22 @@ def station_coverage(curated: DataFrame, stations: DataFrame) -> DataFrame:
                         "first_date", "last_date")
 
 
+def station_month_completeness(curated: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per station, year and month: days with an observation out of the month's days, and rows.
+
+    (station, day) pairs are collapsed first, so repeated rows of a dense station combine
+    map-side; ``completeness`` is observed days divided by the days of the calendar month.
+    """
+    per_day = curated.groupBy("location_id", "obs_date").agg(F.count(F.lit(1)).alias("_n"))
+    monthly = per_day.groupBy("location_id", F.year("obs_date").alias("year"),
+                              F.month("obs_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("observed_days"), F.sum("_n").alias("rows"))
+    days = F.dayofmonth(F.last_day(F.make_date(F.col("year"), F.col("month"), F.lit(1))))
+    named = attach_district(monthly.withColumn("days_in_month", days), stations)
+    return named.select("location_id", "district", "year", "month", "observed_days", "days_in_month",
+                        (F.col("observed_days") / F.col("days_in_month")).alias("completeness"), "rows")
+
+
 def duplicate_observations(raw: DataFrame) -> DataFrame:
     """Groups of two or more raw rows equal in every column (NULLs and NaNs compare equal).
 
@@ -174,3 +190,15 @@ WHERE precipitation_hours IS NOT NULL AND sunshine_duration IS NOT NULL AND wind
   AND e IS NOT NULL
 GROUP BY month
 """
+
+
+# Reference SQL (DuckDB) for the share of days observed per station and month.
+STATION_MONTH_COMPLETENESS_SQL = f"""
+WITH c AS ({dsql.CURATED_SQL}), s AS ({dsql.STATIONS_SQL}),
+m AS (SELECT location_id, CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date) AS INTEGER) AS month,
+        count(DISTINCT obs_date) AS observed_days, count(*) AS rows FROM c GROUP BY 1, 2, 3)
+SELECT m.location_id, {dsql.DISTRICT_OF.format(id='m.location_id')} AS district, m.year, m.month, m.observed_days,
+  CAST(day(last_day(make_date(m.year, m.month, 1))) AS INTEGER) AS days_in_month,
+  m.observed_days / day(last_day(make_date(m.year, m.month, 1))) AS completeness, m.rows
+FROM m LEFT JOIN s ON m.location_id = s.location_id
+"""

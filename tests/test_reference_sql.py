@@ -69,6 +69,7 @@ CASES = [
     ("report_preview", jobs.report_preview, precipitation.REPORT_PREVIEW_SQL),
     ("line_district_monthly_report", jobs.line_district_monthly_report, lines.LINE_DISTRICT_MONTHLY_REPORT_SQL),
     ("line_precipitation_by_period", jobs.line_precipitation_by_period, lines.LINE_PRECIPITATION_BY_PERIOD_SQL),
+    ("station_month_completeness", jobs.station_month_completeness, profiling.STATION_MONTH_COMPLETENESS_SQL),
 ]
 
 TABLES = ["weather_obs", "locations", "weather_lines", "et_scenarios"]
