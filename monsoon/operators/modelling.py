@@ -354,9 +354,9 @@ FROM ({CORRELATION_MATRIX_SQL}) WHERE y = 'evapotranspiration'
 
 # Reference SQL (DuckDB) for the standardised May features.
 STANDARDIZE_FEATURES_SQL = f"""
-WITH t AS ({ET_TRAINING_TABLE_SQL}),
-s AS (SELECT {", ".join(f"avg({f}) AS m_{f}, stddev_samp({f}) AS s_{f}" for f in FEATURES)} FROM t)
+WITH t AS (SELECT *, {", ".join(f"avg({f}) OVER () AS m_{f}, stddev_samp({f}) OVER () AS s_{f}" for f in FEATURES)}
+           FROM ({ET_TRAINING_TABLE_SQL}))
 SELECT {", ".join(f"CASE WHEN s_{f} > 0 THEN ({f} - m_{f}) / s_{f} ELSE 0.0 END AS {f}_z" for f in FEATURES)},
   evapotranspiration
-FROM t, s
+FROM t
 """

@@ -291,13 +291,14 @@ FROM (SELECT *, row_number() OVER (PARTITION BY district, year ORDER BY sm * 1.0
       FROM ({_MONTHLY_BY_DISTRICT})) WHERE rn = 1
 """
 
-# Reference SQL (DuckDB) for all months tied at their district-year maximum (exact comparison
-# by cross-multiplying integer sums and counts).
+# Reference SQL (DuckDB) for all months tied at their district-year maximum: each month is
+# compared with its group's top month by cross-multiplying integer sums and counts (exact).
 MONTHS_AT_GROUP_MAX_SQL = f"""
-WITH m AS ({_MONTHLY_BY_DISTRICT})
+WITH m AS ({_MONTHLY_BY_DISTRICT}),
+g AS (SELECT district, year, arg_max({{'sm': sm, 'n': n}}, sm * 1.0 / n) AS top FROM m GROUP BY district, year)
 SELECT a.district, a.year, a.month, CAST(a.sm AS DOUBLE) / (1000000.0 * a.n) AS avg_max_temp
-FROM m a WHERE NOT EXISTS (
-  SELECT 1 FROM m b WHERE b.district = a.district AND b.year = a.year AND b.sm * a.n > a.sm * b.n)
+FROM m a JOIN g ON a.district = g.district AND a.year = g.year
+WHERE a.sm * g.top.n = g.top.sm * a.n
 """
 
 # Reference SQL (DuckDB) for the hot-week distribution per district.
