@@ -6,8 +6,8 @@ counting aggregates prove the bracket, and only the band is resolved exactly:
 its rows are first collapsed to distinct values with counts (a partial
 aggregate, so a value repeated by a third of all rows becomes one row), then a
 running count over those few values finds the answer. If the proof fails
-(possible only if the sketch is off) the band widens to the whole column, which
-stays exact, only slower. Only scalars reach the Spark driver.
+(possible only if the sketch is off) the band widens tenfold and is proven
+again, so the exact step stays on a band. Only scalars reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -20,15 +20,22 @@ ACCURACY = 100_000
 
 
 def _bracket(values: DataFrame, k: int, total: int) -> tuple[object, object, int]:
+    """A value band [lo, hi] proven to hold rank k, and the count of values below lo.
+
+    Starts from a band of about 4/ACCURACY of the rows and widens it tenfold while the counts
+    do not prove the bracket; (None, None, 0) stands for the whole column.
+    """
     fraction = (k + 0.5) / total
     margin = 2.0 / ACCURACY
-    lo, hi = values.agg(
-        F.percentile_approx("v", max(0.0, fraction - margin), ACCURACY).alias("lo"),
-        F.percentile_approx("v", min(1.0, fraction + margin), ACCURACY).alias("hi")).first()
-    below, upto = values.agg(F.count_if(F.col("v") < lo).alias("b"),
-                             F.count_if(F.col("v") <= hi).alias("u")).first()
-    if below <= k < upto:
-        return lo, hi, below
+    while margin < 0.5:
+        lo, hi = values.agg(
+            F.percentile_approx("v", max(0.0, fraction - margin), ACCURACY).alias("lo"),
+            F.percentile_approx("v", min(1.0, fraction + margin), ACCURACY).alias("hi")).first()
+        below, upto = values.agg(F.count_if(F.col("v") < lo).alias("b"),
+                                 F.count_if(F.col("v") <= hi).alias("u")).first()
+        if below <= k < upto:
+            return lo, hi, below
+        margin *= 10
     return None, None, 0
 
 
