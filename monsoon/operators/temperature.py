@@ -1,10 +1,12 @@
 """Daily-maximum temperature reports: monthly means, hottest months and weekly maxima.
 
-All of them follow from one weekly table: the raw records with a readable date
-and a finite daily maximum, grouped once by (district, year, month, week) into
-an exact sum, a row count and a maximum. Monthly means, hottest months and the
-weekly reports read that much smaller table, so the feed is shuffled once.
-Weeks are seven-day blocks from 1 January, cut at month edges.
+Nearly all of them follow from one weekly table: the raw records with a
+readable date and a finite daily maximum, grouped once by (district, year,
+month, week) into an exact sum, a row count and a maximum. Monthly means,
+hottest months and the weekly reports read that much smaller table, so the feed
+is shuffled once. (``hottest_month_by_year_from_feed`` serves reports that need
+only the year's hottest month and skips the district grouping.) Weeks are
+seven-day blocks from 1 January, cut at month edges.
 """
 
 from __future__ import annotations
