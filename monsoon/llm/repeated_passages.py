@@ -1,22 +1,22 @@
 """Removal of repeated passages: every window of words that also occurs earlier in the corpus goes.
 
 The corpus is seen as a De Bruijn graph whose edges are windows of ``WINDOW`` words. Consecutive windows that
-share their smallest inner word run (their anchor) form a path. Where every occurrence of an anchor carries the
-same path, the path does not branch and one row stands for all its windows; only branching paths are compared
-window by window. The first source coordinate of each path or window decides which occurrences are repeats.
+share their smallest inner word run (their anchor) form a path, and one row stands for all windows of a path. Only
+where the graph branches, so that one anchor lies on several paths, are these compared window by window. The first
+source coordinate of each path or window decides which occurrences are repeats.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monsoon.llm.words import Words, mix, parts, string_buffers
+from monsoon.llm.words import Words, mix, parts
+from monsoon.workspace import run_dir
 
 ANCHOR = 6
 
@@ -57,13 +57,6 @@ def _odd_powers(size: int, inverse: bool = False) -> np.ndarray:
     return np.multiply.accumulate(powers)[:size]
 
 
-def _text_mark(texts: pa.Array) -> np.ndarray:
-    """A number that tells texts under one id apart: they rarely have equal lengths and never equal hashes."""
-    data, offsets = string_buffers(texts)
-    return np.array([int.from_bytes(hashlib.blake2b(data[a:b], digest_size=4).digest(), "little", signed=True)
-                     for a, b in zip(offsets, offsets[1:])], np.int32)
-
-
 def path_rows(docs: DataFrame, window: int, coordinates: bool) -> DataFrame:
     """One row per path: ``anchor`` alone, or also ``path, id, mark, start, size``."""
     id_type = docs.schema["id"].dataType.simpleString()
@@ -72,11 +65,11 @@ def path_rows(docs: DataFrame, window: int, coordinates: bool) -> DataFrame:
         for batch in batches:
             at = 0
             for part in parts(batch.column("text")):
-                ids, at = batch.column("id").slice(at, len(part)), at + len(part)
+                ids, marks, at = batch.column("id").slice(at, len(part)), batch.column("mark").slice(at, len(part)), at + len(part)
                 anchor, path, start, size, text = _paths(Words(part), window)
                 columns = {"anchor": pa.array(anchor.view(np.int64))}
                 if coordinates:
-                    columns |= {"path": pa.array(path.view(np.int64)), "id": ids.take(pa.array(text)), "mark": pa.array(_text_mark(part)[text]),
+                    columns |= {"path": pa.array(path.view(np.int64)), "id": ids.take(pa.array(text)), "mark": marks.take(pa.array(text)),
                                 "start": pa.array(start.astype(np.int32)), "size": pa.array(size.astype(np.int32))}
                 yield pa.RecordBatch.from_pydict(columns)
 
@@ -85,68 +78,76 @@ def path_rows(docs: DataFrame, window: int, coordinates: bool) -> DataFrame:
 
 
 def _window_rows(texts: DataFrame, window: int) -> DataFrame:
-    """Hashes of the windows that the ranges ``spans`` of each text hold: ``low, high, id, mark, start``."""
+    """``anchor, words, id, mark, start`` of each window on the paths ``runs`` (start, size, anchor) of each text.
+
+    ``words`` is a hash of the window's words. With the anchor's own hash it tells windows apart by 128 bits.
+    """
     id_type = texts.schema["id"].dataType.simpleString()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for part in parts(batch.column("text")):
-                spans = batch.column("spans").slice(at, len(part))
+                runs = batch.column("runs").slice(at, len(part))
                 ids, marks = batch.column("id").slice(at, len(part)), batch.column("mark").slice(at, len(part))
                 at += len(part)
                 words = Words(part)
-                low, _ = words.windows(window)
-                high, _ = words.windows(window, seed=1)
-                flat = spans.flatten()
-                text = np.repeat(np.arange(len(part)), np.diff(spans.offsets.to_numpy()))
+                hashes, _ = words.windows(window)
+                flat = runs.flatten()
                 start, size = (flat.field(k).to_numpy().astype(np.int64) for k in (0, 1))
+                text = np.repeat(np.repeat(np.arange(len(part)), np.diff(runs.offsets.to_numpy())), size)
                 inner = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(start, size)
-                text = np.repeat(text, size)
-                place, owner = words.first[text] + inner, pa.array(text)
+                owner = pa.array(text)
                 yield pa.RecordBatch.from_pydict({
-                    "low": pa.array(low[place].view(np.int64)), "high": pa.array(high[place].view(np.int64)),
+                    "anchor": pa.array(np.repeat(flat.field(2).to_numpy(), size)),
+                    "words": pa.array(hashes[words.first[text] + inner].view(np.int64)),
                     "id": ids.take(owner), "mark": marks.take(owner), "start": pa.array(inner.astype(np.int32))})
 
-    return texts.select("id", "mark", "text", "spans").mapInArrow(rows, f"low long, high long, id {id_type}, mark int, start int")
-
-
-def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
-    """``id, mark, spans``: for each text the runs of windows (start, size) whose words also start earlier.
+    return texts.select("id", "mark", "text", "runs").mapInArrow(rows, f"anchor long, words long, id {id_type}, mark int, start int")
 
-    ``docs`` has ``id`` and ``text``; earlier means a smaller id (nulls first), or an earlier start in one text.
-    """
-    spark = docs.sparkSession
-    anchors = path_rows(docs, window, coordinates=False).groupBy("anchor").count().filter("count > 1").select("anchor")
-    paths = path_rows(docs, window, coordinates=True).join(anchors, "anchor").checkpoint()
-    place = F.struct("id", "start")
-    known = paths.groupBy("anchor", "path").agg(F.min(place).alias("first"))
-    branches = known.groupBy("anchor").agg(F.count("*").alias("n"), F.min("first").alias("first"))
-    told = paths.join(branches, "anchor")
-    straight = told.filter((F.col("n") == 1) & (place > F.col("first"))).select("id", "mark", "start", "size")
 
-    run = F.struct("start", "size")
-    unclear = told.filter("n > 1").groupBy("id", "mark").agg(F.collect_list(run).alias("spans"))
-    edges = _window_rows(_with_texts(docs, unclear, "inner"), window).checkpoint()
-    firsts = edges.groupBy("low", "high").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    single = (edges.join(firsts, ["low", "high"]).filter(place > F.col("first"))
-              .select("id", "mark", "start", F.lit(1).alias("size")))
-    return straight.unionByName(single).groupBy("id", "mark").agg(F.collect_list(run).alias("spans"))
+def _same_text(left: DataFrame, right: DataFrame):
+    return left["id"].eqNullSafe(right["id"]) & (left["mark"] == right["mark"])
 
 
-def _with_texts(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """``docs`` with the rows of ``found`` for the same id and the same text."""
-    marked = docs.withColumn("mark", text_mark(F.col("text")))
-    same = marked["id"].eqNullSafe(found["id"]) & (marked["mark"] == found["mark"])
-    return marked.join(found, same, how).select(marked["id"], marked["mark"], "text", "spans")
+def _stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written as a table in the shared folder; its shuffle files go as soon as it is complete."""
+    spark, folder = frame.sparkSession, run_dir(frame.sparkSession, name)
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        frame.write.parquet(folder)
+    finally:
+        spark.conf.set(setting, before)
+    return spark.read.parquet(folder)
 
 
-def text_mark(text: Column) -> Column:
-    @F.arrow_udf("int")
-    def mark(texts: pa.Array) -> pa.Array:
-        return pa.array(_text_mark(texts))
+def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
+    """``id, mark, spans``: for each text the runs of windows (start, size) whose words also start earlier.
 
-    return mark(text)
+    ``docs`` has ``id``, ``text`` and ``mark``, a hash of the text that tells texts under one id apart. Earlier means a
+    smaller id (nulls first), or an earlier start in one text.
+    """
+    anchors = path_rows(docs, window, coordinates=False).groupBy("anchor").count().filter("count > 1").select("anchor")
+    paths = _stored(path_rows(docs, window, coordinates=True).join(anchors, "anchor"), "paths")
+
+    # Every occurrence of a path but the first repeats all its windows.
+    place, whole = F.struct("id", "start"), F.struct("id", "start", "mark", "size")
+    variants = _stored(paths.groupBy("anchor", "path").agg(F.min(whole).alias("first")), "variants")
+    copies = (paths.join(variants, ["anchor", "path"]).filter(place > F.struct("first.id", "first.start"))
+              .select("id", "mark", "start", "size"))
+
+    # Where an anchor has several paths, their first occurrences are compared window by window.
+    branching = variants.groupBy("anchor").count().filter("count > 1").select("anchor")
+    unclear = (variants.join(branching, "anchor").select("anchor", "first.*")
+               .groupBy("id", "mark").agg(F.collect_list(F.struct("start", "size", "anchor")).alias("runs")))
+    texts = docs.join(unclear, _same_text(docs, unclear)).select(docs["id"], docs["mark"], "text", "runs")
+    edges = _stored(_window_rows(texts, window), "windows")
+    firsts = edges.groupBy("anchor", "words").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    single = edges.join(firsts, ["anchor", "words"]).filter(place > F.col("first")).select("id", "mark", "start", F.lit(1).alias("size"))
+    spans = copies.unionByName(single).groupBy("id", "mark").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
+    return _stored(spans, "repeats")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -157,7 +158,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, id_column: str =
     in both copies. Null ids share the place before all others. A null or empty text, and one of fewer than
     ``window`` words, loses nothing. Other columns are ignored.
     """
-    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.hash(text_column).alias("mark"))
     id_type = source.schema["id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +178,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, id_column: str =
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
                                              ["doc_id", "n_words", "n_removed", "kept"])
 
-    return (_with_texts(source, repeated_windows(source, window), "left").select("id", "text", "spans")
+    repeats = repeated_windows(source, window)
+    return (source.join(repeats, _same_text(source, repeats), "left").select(source["id"], "text", "spans")
             .mapInArrow(cut, f"doc_id {id_type}, n_words long, n_removed long, kept string"))
 
 
