@@ -62,6 +62,7 @@ def contained_items(docs: DataFrame, items: DataFrame, share: float = 0.8) -> Da
     the highest containment; repeated rows change nothing.
     """
     shared_dir(docs.sparkSession)
+    docs, items = docs.select("doc_id", "text"), items.select("item_id", "text")
     sketches = _sized(item_sketches(items, share).checkpoint())
     hashed = docs.select("doc_id", words_of(F.col("text")).alias("w")).select("doc_id", F.explode(run_hashes("w")).alias("hash"))
     found = hashed.join(sketches, "hash").select("doc_id", "item_id").distinct().checkpoint()

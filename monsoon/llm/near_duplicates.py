@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monsoon.llm.stored import stored
 from monsoon.llm.words import Words, mix, parts
 from monsoon.workspace import shared_dir
 
@@ -117,27 +118,35 @@ def edit_distance(a: list, b: list, limit: int) -> int:
 def components(links: DataFrame) -> DataFrame:
     """``node, component``: the smallest node that links ``a, b`` lead to, for every linked node.
 
-    Each round sends every node to its smallest neighbour and merges what it meets there, which at least halves the
-    groups that are still apart; no node's neighbours are ever gathered in one place.
+    Each round hangs every node below its smallest neighbour, follows these steps to their ends by doubling, and
+    merges what hangs together. That at least halves the groups still apart, and the doubling takes few steps even for
+    a long chain; no node's neighbours are ever gathered in one place.
     """
-    found, edges = None, links.select("a", "b").filter("a != b").distinct().checkpoint()
+    found, edges = None, stored(links.select("a", "b").filter("a != b").distinct(), "edges")
     while not edges.isEmpty():
         ways = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        up = ways.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("to")).checkpoint()
-        if found is None:
-            found = up
-        else:
-            further = up.select(F.col("node").alias("to"), F.col("to").alias("next"))
-            found = found.join(further, "to", "left").select("node", F.coalesce("next", "to").alias("to"))
+        up = stored(ways.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("to")), "steps")
+        while True:
+            further = stored(_followed(up, up), "steps")
+            if further.join(up.withColumnRenamed("to", "was"), "node").filter("to != was").isEmpty():
+                break
+            up = further
+        found = up if found is None else stored(_followed(found, up), "components")
         from_a = up.select(F.col("node").alias("a"), F.col("to").alias("x"))
         from_b = up.select(F.col("node").alias("b"), F.col("to").alias("y"))
-        edges = (edges.join(from_a, "a").join(from_b, "b").filter("x != y")
-                 .select(F.col("x").alias("a"), F.col("y").alias("b")).distinct().checkpoint())
+        edges = stored(edges.join(from_a, "a").join(from_b, "b").filter("x != y")
+                       .select(F.col("x").alias("a"), F.col("y").alias("b")).distinct(), "edges")
     if found is None:
-        return links.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return found.select("node", F.col("to").alias("component"))
 
 
+def _followed(steps: DataFrame, more: DataFrame) -> DataFrame:
+    """``steps`` (``node, to``) with ``more`` taken from where they end."""
+    after = more.select(F.col("node").alias("to"), F.col("to").alias("next"))
+    return steps.join(after, "to", "left").select("node", F.coalesce("next", "to").alias("to"))
+
+
 def text_key(text: Column) -> Column:
     """Identity of a text: equal texts are exact copies."""
     return F.unhex(F.md5(text))

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monsoon.llm.stored import stored
 from monsoon.llm.words import Words, mix, parts
-from monsoon.workspace import run_dir
 
 ANCHOR = 6
 
@@ -110,19 +110,6 @@ def _same_text(left: DataFrame, right: DataFrame):
     return left["id"].eqNullSafe(right["id"]) & (left["mark"] == right["mark"])
 
 
-def _stored(frame: DataFrame, name: str) -> DataFrame:
-    """``frame`` written as a table in the shared folder; its shuffle files go as soon as it is complete."""
-    spark, folder = frame.sparkSession, run_dir(frame.sparkSession, name)
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting, "false")
-    spark.conf.set(setting, "true")
-    try:
-        frame.write.parquet(folder)
-    finally:
-        spark.conf.set(setting, before)
-    return spark.read.parquet(folder)
-
-
 def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
     """``id, mark, spans``: for each text the runs of windows (start, size) whose words also start earlier.
 
@@ -130,11 +117,11 @@ def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
     smaller id (nulls first), or an earlier start in one text.
     """
     anchors = path_rows(docs, window, coordinates=False).groupBy("anchor").count().filter("count > 1").select("anchor")
-    paths = _stored(path_rows(docs, window, coordinates=True).join(anchors, "anchor"), "paths")
+    paths = stored(path_rows(docs, window, coordinates=True).join(anchors, "anchor"), "paths")
 
     # Every occurrence of a path but the first repeats all its windows.
     place, whole = F.struct("id", "start"), F.struct("id", "start", "mark", "size")
-    variants = _stored(paths.groupBy("anchor", "path").agg(F.min(whole).alias("first")), "variants")
+    variants = stored(paths.groupBy("anchor", "path").agg(F.min(whole).alias("first")), "variants")
     copies = (paths.join(variants, ["anchor", "path"]).filter(place > F.struct("first.id", "first.start"))
               .select("id", "mark", "start", "size"))
 
@@ -143,11 +130,11 @@ def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
     unclear = (variants.join(branching, "anchor").select("anchor", "first.*")
                .groupBy("id", "mark").agg(F.collect_list(F.struct("start", "size", "anchor")).alias("runs")))
     texts = docs.join(unclear, _same_text(docs, unclear)).select(docs["id"], docs["mark"], "text", "runs")
-    edges = _stored(_window_rows(texts, window), "windows")
+    edges = stored(_window_rows(texts, window), "windows")
     firsts = edges.groupBy("anchor", "words").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
     single = edges.join(firsts, ["anchor", "words"]).filter(place > F.col("first")).select("id", "mark", "start", F.lit(1).alias("size"))
     spans = copies.unionByName(single).groupBy("id", "mark").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
-    return _stored(spans, "repeats")
+    return stored(spans, "repeats")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
