@@ -25,9 +25,10 @@ _YEAR = "([0-9]{{4}})"
 
 # Trimmed text rewritten to a marked 'Dyyyy-M-d' form by three anchored rewrites tried in
 # order: M/d/yyyy, then d/M/yyyy, then yyyy-M-d. The first rewrite that matches wins; later
-# ones cannot match its output. Text that no rewrite matches keeps no 'D' mark.
+# ones cannot match its output. A letter D of the text itself is removed first, so only rewritten
+# text has the mark.
 _MARKED = (
-    "regexp_replace(regexp_replace(regexp_replace(" + TRIM_SQL + ", "
+    "regexp_replace(regexp_replace(regexp_replace(translate(" + TRIM_SQL + ", 'Dd', '??'), "
     "'^" + _MONTH + "/" + _DAY + "/" + _YEAR + "$', 'D$3-$1-$2'), "
     "'^" + _DAY + "/" + _MONTH + "/" + _YEAR + "$', 'D$3-$2-$1'), "
     "'^" + _YEAR + "-" + _MONTH + "-" + _DAY + "$', 'D$1-$2-$3')"

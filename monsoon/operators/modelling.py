@@ -122,9 +122,16 @@ def standardize_features(table: DataFrame) -> DataFrame:
 
 
 def split_labels(table: DataFrame, seed: int = SEED, train_share: float = SPLIT_WEIGHTS[0]) -> DataFrame:
-    """Adds ``split``: 'train' with probability ``train_share``, else 'validation', per row."""
-    draw = F.rand(seed)
-    return table.withColumn("split", F.when(draw < train_share, "train").otherwise("validation"))
+    """Adds ``split``: 'train' with probability ``train_share``, else 'validation', per row.
+
+    The draw is a hash of the seed, the row and its number among equal rows, so the same rows get the same labels
+    however they are partitioned or ordered, and equal rows are drawn independently.
+    """
+    values = [F.col(c) for c in table.columns]
+    copy = F.row_number().over(Window.partitionBy(*values).orderBy(F.lit(0)))
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("_copy"), *values, *[v.isNull() for v in values]), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    return (table.withColumn("_copy", copy)
+            .withColumn("split", F.when(draw < train_share, "train").otherwise("validation")).drop("_copy"))
 
 
 @dataclass

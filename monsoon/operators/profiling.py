@@ -62,11 +62,11 @@ def duplicate_observations(raw: DataFrame) -> DataFrame:
     """Groups of two or more raw rows equal in every column (NULLs and NaNs compare equal).
 
     Copies share their file and line, so rows are grouped by (src_file, src_line) and a 64-bit
-    hash of all columns: the shuffle carries the key and the hash instead of every column, and
+    hash of all columns and of which are NULL (the hash itself skips NULLs): the shuffle carries the key and the hash instead of every column, and
     rows that share a line but differ in content still land in different groups. Copies of one
     row collapse map-side, so a row repeated many times is never gathered in one task.
     """
-    content = F.xxhash64(*[F.col(c) for c in raw.columns])
+    content = F.xxhash64(*[F.col(c) for c in raw.columns], *[F.col(c).isNull() for c in raw.columns])
     groups = raw.groupBy("src_file", "src_line", content.alias("_content")).agg(
         F.count(F.lit(1)).alias("copies"))
     return groups.filter(F.col("copies") >= 2).select("src_file", "src_line", "copies")

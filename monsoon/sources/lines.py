@@ -24,7 +24,7 @@ BYTE_ORDER_MARK = "\ufeff"
 
 def without_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def is_blank(line: Column) -> Column:

@@ -27,11 +27,12 @@ LOAD_COLUMNS = ["location_id", "obs_date", "src_file", "src_line", "loaded_at"]
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, schema: StructType,
-                files_per_batch: int = 4) -> DataFrame:
-    """The landed feed folder as a stream of raw records, oldest files first."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing_dir))
+                files_per_batch: int | None = None) -> DataFrame:
+    """The landed feed folder as a stream of raw records, oldest files first; each batch takes all new files by default."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
 
 
 def batch_folder(base: str, batch_id: int) -> str:
@@ -63,7 +64,7 @@ def _run(writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
 
 def start_observation_load(spark: SparkSession, landing_dir: str, schema: StructType, curated_dir: str,
                            quarantine_dir: str, checkpoint_dir: str, available_now: bool = True,
-                           files_per_batch: int = 4) -> StreamingQuery:
+                           files_per_batch: int | None = None) -> StreamingQuery:
     """Starts the continuous load: curated rows and quarantined rejects, one folder per batch."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -85,7 +86,7 @@ def read_loaded(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def start_district_monthly(spark: SparkSession, landing_dir: str, schema: StructType, stations: DataFrame,
                            reports_dir: str, checkpoint_dir: str, available_now: bool = True,
-                           files_per_batch: int = 4) -> StreamingQuery:
+                           files_per_batch: int | None = None) -> StreamingQuery:
     """Starts the continuously updated district-month report (complete report per batch).
 
     The batch report's own definition runs as a stateful aggregation: exact DECIMAL sums and
@@ -104,7 +105,7 @@ def start_district_monthly(spark: SparkSession, landing_dir: str, schema: Struct
 
 def start_period_totals(spark: SparkSession, landing_dir: str, schema: StructType, reports_dir: str,
                         checkpoint_dir: str, available_now: bool = True,
-                        files_per_batch: int = 4) -> StreamingQuery:
+                        files_per_batch: int | None = None) -> StreamingQuery:
     """Starts the continuously updated year-month totals; republishes the wettest period per batch."""
     totals = precipitation.precipitation_by_period(feed_stream(spark, landing_dir, schema, files_per_batch))
 
@@ -118,12 +119,13 @@ def start_period_totals(spark: SparkSession, landing_dir: str, schema: StructTyp
 
 
 def latest_published(spark: SparkSession, reports_dir: str, part: str = "") -> DataFrame:
-    """The most recently published report under ``reports_dir`` (optionally one ``part`` of it)."""
+    """The newest completely written report under ``reports_dir`` (optionally one ``part`` of it)."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(reports_dir)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(s.getPath().getName() for s in fs.listStatus(root) if s.getPath().getName().startswith("batch="))
+    suffix = f"/{part}" if part else ""
+    names = sorted(name for name in (s.getPath().getName() for s in fs.listStatus(root))
+                   if name.startswith("batch=") and _committed(spark, f"{reports_dir}/{name}{suffix}"))
     if not names:
         raise FileNotFoundError(f"nothing published under {reports_dir}")
-    suffix = f"/{part}" if part else ""
     return spark.read.parquet(f"{reports_dir}/{names[-1]}{suffix}")
