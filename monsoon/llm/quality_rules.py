@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from monsoon.llm import trees
 from monsoon.llm.labels import labelled_sample
-from monsoon.llm.words import _BYTES, Words, _segment_hashes, mix, parts, sums
+from monsoon.llm.words import _BYTES, Words, segment_hashes, mix, parts, sums
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
               "n_upper", "n_digits", "n_marks", "n_lines"]
@@ -48,7 +48,7 @@ def _repeated_lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
     held = np.searchsorted(words.starts, ends) > np.searchsorted(words.starts, starts)
     starts, ends = starts[held], ends[held]
     text = np.searchsorted(words.offsets, starts, "right") - 1
-    hashes = _segment_hashes(_BYTES[words.data], starts, ends) + (ends - starts).astype(np.uint64)
+    hashes = segment_hashes(_BYTES[words.data], starts, ends) + (ends - starts).astype(np.uint64)
     _, first = np.unique(mix(hashes) + mix(text.astype(np.uint64), 1), return_index=True)
     lines = np.bincount(text, minlength=texts)
     return lines, lines - np.bincount(text[first], minlength=texts)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monsoon.llm.stored import stored
-from monsoon.llm.words import Words, mix, parts
+from monsoon.llm.words import Words, mix, parts, segment_hashes
 
 ANCHOR = 6
 
@@ -45,18 +45,10 @@ def _paths(words: Words, window: int) -> tuple[np.ndarray, ...]:
     sizes = np.diff(np.append(heads, len(begins)))
     first = begins[heads]
     # The windows overlap, so the first and every later one's last word spell the whole path.
-    total = np.concatenate([[0], np.cumsum(mix(words.hashes, 7) * _odd_powers(len(words)))]).astype(np.uint64)
-    whole = (total[first + sizes + window - 1] - total[first]) * _odd_powers(len(words), True)[first]
+    whole = segment_hashes(mix(words.hashes, 7), first, first + sizes + window - 1)
     return runs[anchor[heads]], mix(whole + sizes.astype(np.uint64)), first - words.first[text[heads]], sizes, text[heads]
 
 
-def _odd_powers(size: int, inverse: bool = False) -> np.ndarray:
-    base = 0x9E3779B97F4A7C15
-    powers = np.full(size + 1, pow(base, -1, 1 << 64) if inverse else base, np.uint64)
-    powers[0] = 1
-    return np.multiply.accumulate(powers)[:size]
-
-
 def path_rows(docs: DataFrame, window: int, coordinates: bool) -> DataFrame:
     """One row per path: ``anchor`` alone, or also ``path, id, mark, start, size``."""
     id_type = docs.schema["id"].dataType.simpleString()

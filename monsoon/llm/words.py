@@ -46,7 +46,7 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return x
 
 
-def _segment_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def segment_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hash of values[start:end] for each pair, from one running sum."""
     up, down = _power_tables(len(values) + 1)
     total = np.empty(len(values) + 1, np.uint64)
@@ -103,7 +103,7 @@ class Words:
             base = self.starts[i]
             j = max(i + 1, int(np.searchsorted(self.ends, base + _SPAN, "right")))
             starts, ends = self.starts[i:j] - base, self.ends[i:j] - base
-            out[i:j] = _segment_hashes(table[self.data[base: base + ends[-1]]], starts, ends)
+            out[i:j] = segment_hashes(table[self.data[base: base + ends[-1]]], starts, ends)
             out[i:j] += (ends - starts).astype(np.uint64)
             i = j
         return mix(out)
@@ -126,7 +126,7 @@ class Words:
         for at in range(0, n, _SPAN):
             until = min(n, at + _SPAN)
             begin = np.arange(until - at)
-            hashes[at:until] = _segment_hashes(source[at: until + size - 1], begin, begin + size)
+            hashes[at:until] = segment_hashes(source[at: until + size - 1], begin, begin + size)
         text = self.text_numbers()
         return mix(hashes, size), text[:n] == text[size - 1:]
 
