@@ -188,7 +188,8 @@ def monthly_mean_max_temp(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_mean_max_overall(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean daily maximum over all stations per year and month."""
-    return temperature.monthly_mean_max_overall(_weekly_base(spark, base_dir))
+    return temperature.monthly_mean_max_overall(
+        temperature.monthly_temperature_base(tables.observations(spark, base_dir)))
 
 
 def hottest_month_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -207,8 +208,8 @@ def _one_csv(spark: SparkSession, report: DataFrame, name: str, order: list[str]
 
 def hottest_month_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each year's hottest month over all stations, published as one CSV file."""
-    return _one_csv(spark, temperature.hottest_month_by_year(_weekly_base(spark, base_dir)), "hottest-months",
-                    ["year"])
+    months = temperature.monthly_temperature_base(tables.observations(spark, base_dir))
+    return _one_csv(spark, temperature.hottest_month_by_year(months), "hottest-months", ["year"])
 
 
 def weekly_max_local(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -269,7 +270,11 @@ def approx_extreme_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_districts_per_week(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly maxima in each year's hottest month with estimated distinct district counts."""
-    return approx.approx_districts_per_week(tables.observations(spark, base_dir), _stations(spark, base_dir))
+    # Checkpointed: one row a year, else computed from the feed again for each use.
+    workspace.shared_dir(spark)
+    raw = tables.observations(spark, base_dir)
+    hottest = temperature.hottest_month_by_year(temperature.monthly_temperature_base(raw)).checkpoint(eager=True)
+    return approx.approx_districts_per_week(raw, _stations(spark, base_dir), hottest)
 
 
 def approx_temperature_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -352,7 +357,9 @@ def low_et_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The May features centred and scaled to unit sample deviation."""
-    return modelling.standardize_features(_may(spark, base_dir))
+    # Checkpointed: the scaler reads the May rows once to fit and once to scale.
+    workspace.shared_dir(spark)
+    return modelling.standardize_features(_may(spark, base_dir).checkpoint(eager=True))
 
 
 def train_validation_split(spark: SparkSession, base_dir: str) -> DataFrame:

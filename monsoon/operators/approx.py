@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from monsoon.functions.exact import round_half_up
 from monsoon.operators.joins import attach_district, sized_broadcast
-from monsoon.operators.temperature import hottest_month_by_year_from_feed
 from monsoon.sources.observations import rows_with_readable_date
 from monsoon.functions.parsing import finite
 
@@ -22,16 +21,14 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_districts_per_week(raw: DataFrame, stations: DataFrame) -> DataFrame:
+def approx_districts_per_week(raw: DataFrame, stations: DataFrame, hottest: DataFrame) -> DataFrame:
     """Weekly maxima over all districts in each year's hottest month, distinct districts estimated.
 
-    Neither step groups by district: the hottest months come from a year × month aggregate,
-    and the weekly figures from the raw rows of those months, with districts counted by a
-    HyperLogLog sketch.
+    ``hottest`` holds each year's hottest month (year, month). The weekly figures come from the raw
+    rows of those months, with districts counted by a HyperLogLog sketch instead of a grouping.
     """
-    hottest = hottest_month_by_year_from_feed(raw).select("year", "month")
     rows = rows_with_readable_date(raw).filter(finite("temperature_2m_max"))
-    inside = rows.join(sized_broadcast(hottest), ["year", "month"], "left_semi")
+    inside = rows.join(sized_broadcast(hottest.select("year", "month")), ["year", "month"], "left_semi")
     named = attach_district(inside, stations, id_column="_id")
     return named.groupBy("year", "month", "week_of_year").agg(
         round_half_up(F.max("temperature_2m_max")).alias("overall_weekly_max_temperature_C"),

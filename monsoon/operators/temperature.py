@@ -4,8 +4,8 @@ Nearly all of them follow from one weekly table: the raw records with a
 readable date and a finite daily maximum, grouped once by (district, year,
 month, week) into an exact sum, a row count and a maximum. Monthly means,
 hottest months and the weekly reports read that much smaller table, so the feed
-is shuffled once. (``hottest_month_by_year_from_feed`` serves reports that need
-only the year's hottest month and skips the district grouping.) Weeks are
+is shuffled once. (``monthly_temperature_base`` serves reports that need only
+monthly figures over all stations and skips the district grouping.) Weeks are
 seven-day blocks from 1 January, cut at month edges.
 """
 
@@ -85,19 +85,11 @@ def months_at_group_max(base: DataFrame) -> DataFrame:
             .select("district", "year", "month", F.col("_mean").cast("double").alias("avg_max_temp")))
 
 
-def hottest_month_by_year_from_feed(raw: DataFrame) -> DataFrame:
-    """Each year's hottest month straight from the raw feed, without naming districts.
-
-    Groups readable rows by year and month only (no dimension join), for reports that need the
-    hottest month but not the per-district weekly table.
-    """
+def monthly_temperature_base(raw: DataFrame) -> DataFrame:
+    """(year, month) → ``_sum`` (exact), ``_rows`` over all readable rows, for reports that name no district."""
     rows = rows_with_readable_date(raw).filter(finite("temperature_2m_max"))
-    monthly = rows.groupBy("year", "month").agg(
-        exact_sum(F.col("temperature_2m_max")).alias("_s"), F.count(F.lit(1)).alias("_n"))
-    exact = monthly.withColumn("_mean", exact_mean_of(F.col("_s"), F.col("_n")))
-    h = _hottest(exact, ["year"])
-    return h.select("year", "month", month_name(F.col("month")).alias("hottest_month_name"),
-                    round_half_up(F.col("_mean")).alias("avg_max_temperature_C"))
+    return rows.groupBy("year", "month").agg(exact_sum(F.col("temperature_2m_max")).alias("_sum"),
+                                             F.count(F.lit(1)).alias("_rows"))
 
 
 def hottest_month_by_year(base: DataFrame) -> DataFrame:

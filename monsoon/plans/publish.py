@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from monsoon.sinks.text import WRITE_MODE, write_csv_report
 from monsoon.sources.observations import (CURATED_COLUMNS, CURATED_SCHEMA, REJECT_SCHEMA,
                                           curated_projection, with_readings)
+from monsoon.sources.reports import read_csv_report
 
 
 @dataclass
@@ -79,5 +80,4 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 def publish_csv(df: DataFrame, path: str, order: list[str], header: bool, single_file: bool) -> DataFrame:
     """Writes ``df`` as CSV ordered by ``order`` and returns the rows read back, typed as ``df``."""
     write_csv_report(df, path, order, header=header, single_file=single_file)
-    spark: SparkSession = df.sparkSession
-    return spark.read.schema(df.schema).option("header", header).csv(path)
+    return read_csv_report(df.sparkSession, path, df.schema, header)

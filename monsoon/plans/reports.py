@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from monsoon.functions.calendar import month_name
 from monsoon.functions.exact import exact_sum, round_half_up
 from monsoon.operators import precipitation, temperature
-from monsoon.sinks.text import WRITE_MODE, keyed_json_lines, write_csv_report, write_text_lines
+from monsoon.sinks.text import CSV_DIALECT, WRITE_MODE, keyed_json_lines, write_csv_report, write_text_lines
 from monsoon.sources.lines import scan_positional_lines
 from monsoon.sources.observations import curate_observations
 from monsoon.sources.reports import read_csv_report, read_keyed_json
@@ -183,8 +183,10 @@ def weekly_report_round_trip(raw: DataFrame, stations: DataFrame, path: str) ->
     Returns (district, weekly_max_temperature_C) for rows whose value reads as a number; a NULL
     district is written empty and reads back as NULL.
     """
-    weekly = temperature.weekly_max_by_district(temperature.weekly_temperature_base(raw, stations))
-    weekly.write.mode(WRITE_MODE).option("header", True).csv(path)
+    # Checkpointed: the hottest months and the weeks in them both read the weekly table.
+    weekly = temperature.weekly_max_by_district(
+        temperature.weekly_temperature_base(raw, stations).checkpoint(eager=True))
+    weekly.write.mode(WRITE_MODE).options(header=True, **CSV_DIALECT).csv(path)
     back = read_csv_report(raw.sparkSession, path, WEEKLY_CSV_SCHEMA)
     value = F.col("weekly_max_temperature_C").try_cast("double")
     return back.select("district", value.alias("weekly_max_temperature_C")).filter(

@@ -19,8 +19,10 @@ def keyed_json_lines(df: DataFrame, key: Column, value_columns: list[str],
                      decimals: dict[str, int] | None = None) -> DataFrame:
     """Lines '<key>\\t<JSON object of value_columns>' with ``_key`` kept for ordering.
 
-    Columns named in ``decimals`` are written as JSON numbers with that many decimals.
+    Columns named in ``decimals`` are written as JSON numbers with that many decimals. Line breaks in
+    a key are written as ``\\n`` and ``\\r``, so that each row stays on one line; the JSON has the exact text.
     """
+    key = F.replace(F.replace(key, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
     decimals = decimals or {}
     fields = [F.col(c).cast(f"decimal(38,{decimals[c]})").alias(c) if c in decimals else F.col(c)
               for c in value_columns]
@@ -28,6 +30,11 @@ def keyed_json_lines(df: DataFrame, key: Column, value_columns: list[str],
                      F.concat(key, F.lit("\t"), F.to_json(F.struct(*fields))).alias("value"))
 
 
+# CSV dialect of published reports: quotes inside a field are doubled, backslashes and outer blanks
+# are ordinary characters, an empty text is "" and NULL is an empty field.
+CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 # Save mode of every writer: fail rather than delete an existing folder.
 WRITE_MODE = "errorifexists"
 
@@ -59,4 +66,4 @@ def write_csv_report(df: DataFrame, path: str, order: list[str], header: bool =
     out = _observed(df.orderBy(*order), observation)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode(WRITE_MODE).option("header", header).csv(path)
+    out.write.mode(WRITE_MODE).options(header=header, **CSV_DIALECT).csv(path)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monsoon import duckdb_sql as dsql
@@ -146,6 +146,19 @@ def read_inferred_csv(spark, path: str, canonical_names: bool = True) -> DataFra
     return with_canonical_names(df) if canonical_names else df
 
 
+def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The raw feed from landed CSV files under ``path``, with the columns of its Parquet form.
+
+    Fields are taken by position, so headers may carry units or a byte-order mark; every file's
+    first line is skipped. A measure that is no finite decimal number is NULL, as are missing and
+    empty fields. ``src_file`` is the file's path and ``loaded_at`` the time it landed; ``src_line`` is NULL.
+    """
+    text = spark.read.schema(", ".join(f"{name} STRING" for name in FEED_FIELDS)).options(header=True, quote="").csv(path)
+    return text.select(*(read_number(name).alias(name) if name in MEASURES else F.col(name) for name in FEED_FIELDS),
+                       F.col("_metadata.file_path").alias("src_file"), F.lit(None).cast("bigint").alias("src_line"),
+                       F.col("_metadata.file_modification_time").alias("loaded_at"))
+
+
 _WS = dsql.WS
 _NO_CR = "regexp_replace(line, '\\r$', '')"
 

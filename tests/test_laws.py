@@ -206,6 +206,8 @@ def test_top_lists(spark, sf_mid):
 
 def test_hottest_month_from_feed_equals_weekly_table_derivation(spark, odd):
     from monsoon.operators import temperature
-    direct = temperature.hottest_month_by_year_from_feed(tables.observations(spark, odd))
-    via_weeks = jobs.hottest_month_by_year(spark, odd)
+    from monsoon.sources.registry import clean_locations
+    direct = jobs.hottest_month_by_year(spark, odd)
+    via_weeks = temperature.hottest_month_by_year(temperature.weekly_temperature_base(
+        tables.observations(spark, odd), clean_locations(tables.registry(spark, odd))))
     assert direct.exceptAll(via_weeks).count() == 0 and via_weeks.exceptAll(direct).count() == 0
