@@ -108,7 +108,8 @@ def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
     ``docs`` has ``id``, ``text`` and ``mark``, a hash of the text that tells texts under one id apart. Earlier means a
     smaller id (nulls first), or an earlier start in one text.
     """
-    anchors = path_rows(docs, window, coordinates=False).groupBy("anchor").count().filter("count > 1").select("anchor")
+    # Stored, so that the joins on them read plain tables: Spark then splits the partition of a very common anchor.
+    anchors = stored(path_rows(docs, window, coordinates=False).groupBy("anchor").count().filter("count > 1").select("anchor"), "anchors")
     paths = stored(path_rows(docs, window, coordinates=True).join(anchors, "anchor"), "paths")
 
     # Every occurrence of a path but the first repeats all its windows.
@@ -118,7 +119,7 @@ def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
               .select("id", "mark", "start", "size"))
 
     # Where an anchor has several paths, their first occurrences are compared window by window.
-    branching = variants.groupBy("anchor").count().filter("count > 1").select("anchor")
+    branching = stored(variants.groupBy("anchor").count().filter("count > 1").select("anchor"), "branching")
     unclear = (variants.join(branching, "anchor").select("anchor", "first.*")
                .groupBy("id", "mark").agg(F.collect_list(F.struct("start", "size", "anchor")).alias("runs")))
     texts = docs.join(unclear, _same_text(docs, unclear)).select(docs["id"], docs["mark"], "text", "runs")
