@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from monsoon import workspace
 from monsoon.functions import sql_functions
 from monsoon.plans import dashboard, nightly, publish, reports
-from monsoon.operators import (approx, climate, extremes, modelling, precipitation, profiling,
-                               radiation, temperature)
+from monsoon.operators import (approx, climate, extremes, modelling, period_models, precipitation, profiling,
+                               radiation, station_days, temperature)
 from monsoon.operators.joins import attach_district as _attach
 from monsoon.sources import catalog, lines, tables
 from monsoon.sources.observations import curate_observations
@@ -404,6 +404,22 @@ def residual_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return modelling.residual_summary(modelling.residuals(scored))
 
 
+def residual_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quartiles of the linear model's actual, predicted and error values on validation rows."""
+    return modelling.residual_quartiles(residuals(spark, base_dir).checkpoint(eager=True))
+
+
+def monthly_et_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One linear evapotranspiration model per calendar month, with its equation as text."""
+    return period_models.monthly_et_models(_curated(spark, base_dir))
+
+
+def et_yearly_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well the May model, fitted on earlier years, predicts each following year."""
+    workspace.shared_dir(spark)
+    return period_models.et_yearly_backtest(tables.observations(spark, base_dir))
+
+
 def random_forest_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validation May rows scored by the random forest."""
     return modelling.tree_validation_scores(_all_models(spark, base_dir, ("random_forest",)),
@@ -438,6 +454,28 @@ def required_precipitation(spark: SparkSession, base_dir: str) -> DataFrame:
     return modelling.required_precipitation(terms, tables.scenarios(spark, base_dir))
 
 
+# --- station days --------------------------------------------------------------------------
+
+def station_day_record(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeated, late and corrected deliveries merged into one record per station and day."""
+    return station_days.station_day_record(_curated(spark, base_dir))
+
+
+def daily_water_deficit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each station's running water deficit through the season, for irrigation planning."""
+    return station_days.daily_water_deficit(station_day_record(spark, base_dir))
+
+
+def weather_spells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unbroken runs of hot or dry days at each station."""
+    return station_days.weather_spells(station_day_record(spark, base_dir), _stations(spark, base_dir))
+
+
+def district_climate_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trend per decade of temperature, precipitation and evapotranspiration per district, seasons removed."""
+    return station_days.district_climate_trends(station_day_record(spark, base_dir), _stations(spark, base_dir))
+
+
 # --- landed lines, catalog tables and SQL functions ----------------------------------------
 
 def scan_positional_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -44,14 +44,18 @@ MODEL_ORDER = ["linear", "random_forest", "boosted_trees"]
 FIT_ROWS_PER_PARTITION = 500_000
 
 
-def et_training_table(raw: DataFrame, month: int = 5) -> DataFrame:
-    """May rows (strict M/d/yyyy dates, any year, any id) with the four model columns, no gaps."""
+def et_training_table(raw: DataFrame, month: int = 5, extra: list[str] | None = None) -> DataFrame:
+    """May rows (strict M/d/yyyy dates, any year, any id) with the four model columns, no gaps.
+
+    ``extra`` names further columns to keep: those of the feed, or ``year``.
+    """
     dated = raw.withColumn("_d", read_date_strict("date")).filter(F.month("_d") == month)
+    dated = dated.withColumn("year", F.year("_d"))
     table = dated.select(
         F.col("precipitation_hours").alias("precipitation_hours"),
         (F.col("sunshine_duration") / 3600).alias("sunshine_hours"),
         F.col("wind_speed_10m_max").alias("wind_speed"),
-        F.col("et0_fao_evapotranspiration").alias(LABEL))
+        F.col("et0_fao_evapotranspiration").alias(LABEL), *(extra or []))
     return drop_incomplete(table, MODEL_COLUMNS)
 
 
@@ -263,6 +267,20 @@ def residual_summary(resid: DataFrame) -> DataFrame:
         F.avg("pct_error").alias("mean_pct_error"), F.stddev_samp("error").alias("stddev_error"))
 
 
+def residual_quartiles(resid: DataFrame) -> DataFrame:
+    """Exact quartiles of each residual column over its non-null values, interpolated between neighbours."""
+    counts = resid.agg(*[F.count(c).alias(c) for c in resid.columns]).first()
+    rows = []
+    for c in resid.columns:
+        n = counts[c]
+        places = [q * (n - 1) / 4 for q in (1, 2, 3)] if n else []
+        ranks = sorted({k for p in places for k in (math.floor(p), math.ceil(p))})
+        at = dict(zip(ranks, values_at_ranks(resid, c, ranks, n)))
+        cuts = [at[math.floor(p)] + (at[math.ceil(p)] - at[math.floor(p)]) * (p % 1) for p in places]
+        rows.append((c, n, *(cuts or [None] * 3)))
+    return resid.sparkSession.createDataFrame(rows, "column_name STRING, rows BIGINT, p25 DOUBLE, p50 DOUBLE, p75 DOUBLE")
+
+
 def feature_importances(models: EtModels) -> DataFrame:
     """Normalised split-gain importance of each feature in the forest and boosted models."""
     rows = []
