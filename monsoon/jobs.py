@@ -476,6 +476,11 @@ def district_climate_trends(spark: SparkSession, base_dir: str) -> DataFrame:
     return station_days.district_climate_trends(station_day_record(spark, base_dir), _stations(spark, base_dir))
 
 
+def temperate_cities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registered stations ranked by how comfortable their temperatures are through the year."""
+    return station_days.temperate_cities(station_day_record(spark, base_dir), _stations(spark, base_dir))
+
+
 # --- landed lines, catalog tables and SQL functions ----------------------------------------
 
 def scan_positional_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monsoon.functions.exact import EXACT_ELEMENT, exact_sum, round_half_up
-from monsoon.operators.joins import attach_district
+from monsoon.functions.exact import EXACT_ELEMENT, exact_mean, exact_sum, round_half_up
+from monsoon.operators.joins import attach_district, join_known_stations
 from monsoon.sources.tables import MEASURES
 
 HOT_ABOVE = 30.0
 TREND_MEASURES = ["temperature_2m_mean", "precipitation_hours", "et0_fao_evapotranspiration"]
 DAYS_PER_DECADE = 3652.5
+# A comfortable day stays between these temperatures (°C) from its lowest to its highest reading.
+COMFORTABLE = (10.0, 28.0)
 
 
 def station_day_record(curated: DataFrame) -> DataFrame:
@@ -87,3 +89,26 @@ def district_climate_trends(days: DataFrame, stations: DataFrame) -> DataFrame:
     return attach_district(sums, stations).groupBy("district", "measure").agg(
         F.sum("_n").alias("station_days"), F.min("_first").alias("first_date"), F.max("_last").alias("last_date"),
         round_half_up(slope * DAYS_PER_DECADE, 6).alias("trend_per_decade"))
+
+
+def temperate_cities(days: DataFrame, stations: DataFrame, comfortable: tuple[float, float] = COMFORTABLE) -> DataFrame:
+    """Registered stations ranked by the share of comfortable days, each calendar month weighing the same.
+
+    Ties go to the smaller difference between the warmest and the coldest month, then to the smaller id. Stations
+    without readings for all twelve months keep their figures but get no rank, since a missing winter would flatter them.
+    """
+    lowest, highest = F.col("temperature_2m_min"), F.col("temperature_2m_max")
+    known = join_known_stations(days.filter(lowest.isNotNull() & highest.isNotNull()), stations)
+    pleasant = (lowest >= comfortable[0]) & (highest <= comfortable[1])
+    months = known.groupBy("location_id", "district", F.month("obs_date").alias("_month")).agg(
+        (F.count_if(pleasant) * 100 / F.count(F.lit(1))).alias("_share"),
+        exact_mean(F.col("temperature_2m_mean")).alias("_mean"))
+    cities = months.groupBy("location_id", "district").agg(
+        F.count(F.lit(1)).cast("int").alias("months_covered"),
+        round_half_up(F.avg("_share")).alias("comfortable_days_pct"),
+        round_half_up(F.max("_mean") - F.min("_mean")).alias("yearly_range_C"))
+    # One row per station is left, so ranking them in one window is small.
+    whole_year = F.col("months_covered") == 12
+    place = F.row_number().over(Window.partitionBy(whole_year).orderBy(
+        F.desc("comfortable_days_pct"), F.asc_nulls_last("yearly_range_C"), "location_id"))
+    return cities.withColumn("rank", F.when(whole_year, place))

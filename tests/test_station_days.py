@@ -30,7 +30,7 @@ def test_a_correction_replaces_values_but_its_gaps_erase_nothing(spark):
     later = delivery("a.csv", 9, 7, temperature_2m_max=25.0, sunrise="06:00")
     raw = spark.createDataFrame([later, first, first], RAW_SCHEMA)
     (row,) = station_days.station_day_record(curate_observations(raw)).collect()
-    assert (row.temperature_2m_max, row.rain_sum, row.sunrise, row.rain_sum, row.precipitation_sum) == (25.0, 1.0, "06:00", 1.0, None)
+    assert (row.temperature_2m_max, row.rain_sum, row.sunrise, row.precipitation_sum) == (25.0, 1.0, "06:00", None)
     assert (row.deliveries, row.last_loaded_at) == (2, dt.datetime(2020, 7, 1))
 
 
@@ -129,3 +129,14 @@ def test_same_station_days_from_repeated_and_reordered_rows(spark, sf_small, day
     rows = jobs.curated_observations(spark, sf_small)
     twice = station_days.station_day_record(rows.union(rows).orderBy(F.rand(1)))
     assert twice.exceptAll(jobs.station_day_record(spark, sf_small)).count() == 0 and twice.count() == len(days)
+
+
+def test_comfort_ranks_need_a_whole_year(spark):
+    # Station 1 is mild all year, 2 too hot in half of the months, 3 only reports in May, 4 is not registered.
+    rows = [(i, dt.date(2020, m, 1), 12.0, 35.0 if i == 2 and m > 6 else 20.0, 15.0 + m * i)
+            for i in (1, 2, 3, 4) for m in range(1, 13) if i != 3 or m == 5]
+    days = spark.createDataFrame(rows, "location_id INT, obs_date DATE, temperature_2m_min DOUBLE, "
+                                       "temperature_2m_max DOUBLE, temperature_2m_mean DOUBLE")
+    stations = spark.createDataFrame([(1, "A"), (2, "B"), (3, None)], "location_id INT, district STRING")
+    got = sorted(tuple(r) for r in station_days.temperate_cities(days, stations).collect())
+    assert got == [(1, "A", 12, 100.0, 11.0, 1), (2, "B", 12, 50.0, 22.0, 2), (3, None, 1, 100.0, 0.0, None)]
