@@ -18,6 +18,7 @@ from monsoon.workspace import shared_dir
 
 RUN = 5
 SKETCHES = 12
+BAG = 256
 
 
 def order_sketches(texts: pa.Array, sketches: int = SKETCHES) -> np.ndarray:
@@ -152,6 +153,11 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
+def _allowed_edits(words: int | np.ndarray, similarity: float) -> int | np.ndarray:
+    """Edits that two texts may differ by if the longer one has ``words`` words."""
+    return np.floor((1 - similarity) * words + 1e-9).astype(np.int64)
+
+
 def similar_texts(a: Column, b: Column, similarity: float) -> Column:
     """Whether at least a share ``similarity`` of the longer text's words needs no edit to get from one to the other."""
     @F.arrow_udf("boolean")
@@ -159,33 +165,83 @@ def similar_texts(a: Column, b: Column, similarity: float) -> Column:
         out = []
         for x, y in zip(left, right):
             x, y = x.as_py().encode().split(), y.as_py().encode().split()
-            limit = int((1 - similarity) * max(len(x), len(y)) + 1e-9)
+            limit = int(_allowed_edits(np.int64(max(len(x), len(y))), similarity))
             out.append(edit_distance(x, y, limit) <= limit)
         return pa.array(out, pa.bool_())
 
     return compare(a, b)
 
 
+def word_bags(texts: pa.Array) -> list[bytes]:
+    """How many words of each text fall into each of ``BAG`` buckets by hash, up to 255, one byte each."""
+    found: list[bytes] = []
+    for part in parts(texts):
+        words = Words(part)
+        bucket = (words.hashes >> np.uint64(40)).astype(np.int64) % BAG
+        counts = np.bincount(words.text_numbers() * BAG + bucket, minlength=len(part) * BAG)
+        found += [row.tobytes() for row in np.minimum(counts, 255).astype(np.uint8).reshape(-1, BAG)]
+    return found
+
+
+def _bags_allow(a: Column, b: Column, longer: Column, similarity: float) -> Column:
+    """False only for texts that cannot be similar: an edit takes at most one word out of a bag and puts one in."""
+    @F.arrow_udf("boolean")
+    def compare(left: pa.Array, right: pa.Array, words: pa.Array) -> pa.Array:
+        x, y = (np.frombuffer(b"".join(side.to_pylist()), np.uint8).reshape(-1, BAG).astype(np.int16) for side in (left, right))
+        edits = np.maximum(np.maximum(x - y, 0).sum(1), np.maximum(y - x, 0).sum(1))
+        return pa.array(edits <= _allowed_edits(words.to_numpy(zero_copy_only=False), similarity))
+
+    return compare(a, b, longer)
+
+
+def _verified(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``a, b`` of text keys whose texts are similar. Texts are fetched only for pairs that their bags allow."""
+    for side in "ab":
+        pairs = pairs.join(profiles.select(F.col("key").alias(side), F.col("bag").alias(f"bag_{side}"), F.col("words").alias(f"words_{side}")), side)
+    allowed = _bags_allow(F.col("bag_a"), F.col("bag_b"), F.greatest("words_a", "words_b"), similarity)
+    pairs = stored(pairs.filter(allowed).select("a", "b"), "pairs")
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    known = stored(texts.join(involved, "key", "left_semi").dropDuplicates(["key"]), "texts")
+    with_a = pairs.join(known.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
+    with_both = with_a.join(known.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
+    return stored(with_both.filter(similar_texts(F.col("text_a"), F.col("text_b"), similarity)).select("a", "b"), "links")
+
+
 def near_duplicate_links(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Verified links ``a, b`` between the keys of different texts of ``docs`` (``text``).
 
-    Every text that shares a sketch with others is compared with the group's smallest and largest key, so a group of
-    any size gives two links for each member instead of all pairs, and one odd text cannot part the others.
+    Texts that share a sketch form a group. First each is compared with the group's shortest text, which the others
+    often extend, and with that of the largest key. Then all pairs of a group that these links leave in different
+    classes are compared, so the links join whatever comparing every pair of each group would join.
     """
-    @F.arrow_udf("array<long>")
-    def sketches(texts: pa.Array) -> pa.Array:
-        return pa.array([row if row.any() else [] for row in order_sketches(texts).view(np.int64)], pa.list_(pa.int64()))
+    @F.arrow_udf("words int, bag binary, sketches array<long>")
+    def measure(texts: pa.Array) -> pa.Array:
+        rows = pa.array([row if row.any() else [] for row in order_sketches(texts).view(np.int64)], pa.list_(pa.int64()))
+        counts = [Words(part).counts for part in parts(texts)]
+        words = pa.array(np.concatenate([np.zeros(0, np.int64), *counts]), pa.int32())
+        return pa.StructArray.from_arrays([words, pa.array(word_bags(texts), pa.binary()), rows], ["words", "bag", "sketches"])
 
     texts = docs.select(text_key(F.col("text")).alias("key"), "text").filter("text IS NOT NULL")
-    sketched = texts.select("key", F.explode(sketches("text")).alias("sketch")).distinct().checkpoint()
-    ends = sketched.groupBy("sketch").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low < high")
-    pairs = (sketched.join(ends, "sketch").select("key", F.explode(F.array("low", "high")).alias("end")).filter("key != end")
-             .select(F.least("key", "end").alias("a"), F.greatest("key", "end").alias("b")).distinct().checkpoint())
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    known = texts.join(involved, "key", "left_semi").dropDuplicates(["key"]).checkpoint()
-    with_a = pairs.join(known.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
-    with_both = with_a.join(known.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
-    return with_both.filter(similar_texts(F.col("text_a"), F.col("text_b"), similarity)).select("a", "b")
+    profiles = stored(texts.select("key", measure("text").alias("m")).select("key", "m.*").dropDuplicates(["key"]), "profiles")
+    sketched = profiles.select("key", "words", F.explode("sketches").alias("sketch"))
+    ends = (sketched.groupBy("sketch").agg(F.min(F.struct("words", "key")).alias("low"), F.max("key").alias("high"), F.count("*").alias("n"))
+            .filter("n > 1").select("sketch", F.col("low.key").alias("low"), "high"))
+    members = stored(sketched.join(ends, "sketch"), "members")
+    pairs = (members.select("key", F.explode(F.array("low", "high")).alias("end")).filter("key != end")
+             .select(F.least("key", "end").alias("a"), F.greatest("key", "end").alias("b")).distinct())
+    links = _verified(pairs, profiles, texts, similarity)
+
+    classes = components(links).select(F.col("node").alias("key"), "component")
+    labelled = stored(members.select("sketch", "key", "words").join(classes, "key", "left")
+                      .withColumn("component", F.coalesce("component", "key")), "members")
+    mixed = labelled.groupBy("sketch").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y").select("sketch")
+    apart = stored(labelled.join(mixed, "sketch", "left_semi"), "apart")
+    left, right = (apart.select("sketch", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "words", "component"))) for side in "ab")
+    # A difference in length takes as many edits.
+    near = F.abs(F.col("words_a") - F.col("words_b")) <= (1 - similarity) * F.greatest("words_a", "words_b") + 1e-9
+    rest = (left.join(right, "sketch").filter("key_a < key_b AND component_a != component_b").filter(near)
+            .select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct())
+    return links.unionByName(_verified(rest, profiles, texts, similarity))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

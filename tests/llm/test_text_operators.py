@@ -69,6 +69,15 @@ def test_near_duplicates_join_copies_and_edits_only(docs, no_docs):
     assert near_duplicates.near_duplicate_classes(no_docs).count() == 0
 
 
+def test_differently_extended_copies_join_their_original(spark):
+    original, rows = prose(901, 1000), []
+    for i in range(100):
+        at = random.Random(i).randrange(1000)
+        rows.append((i + 1, " ".join(original[:at] + prose(1000 + i, 180) + original[at:])))
+    docs = spark.createDataFrame([(0, " ".join(original)), *rows], "doc_id long, text string")
+    assert {r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()} == {0}
+
+
 def test_edit_distance_matches_the_full_table():
     def full(a, b):
         row = list(range(len(b) + 1))
