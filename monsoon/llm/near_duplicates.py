@@ -1,8 +1,8 @@
 """Near-duplicate documents by Order MinHash and banded alignment.
 
-A sketch takes the smallest few of a text's five-word runs, told apart by occurrence, and keeps their text order,
-so equal sketches need the same runs in the same order. Texts that share a sketch are candidates; an alignment of
-their words within a band decides. Verified links form classes.
+A sketch takes the smallest few of a text's words, told apart by occurrence, and keeps their text order, so equal
+sketches need the same words in the same order. Single words outlast scattered edits, which break most longer runs.
+Texts that share a sketch are candidates; an alignment of their words within a band decides. Verified links form classes.
 """
 
 from __future__ import annotations
@@ -16,56 +16,63 @@ from monsoon.llm.stored import stored
 from monsoon.llm.words import Words, mix, parts
 from monsoon.workspace import shared_dir
 
-RUN = 5
-SKETCHES = 12
+TAKEN = 4
+SKETCHES = 40
 BAG = 256
 
 
 def order_sketches(texts: pa.Array, sketches: int = SKETCHES) -> np.ndarray:
-    """``sketches`` hashes for each text: the two smallest runs under one order of all runs, in text order.
+    """``sketches`` hashes for each text: the ``TAKEN`` smallest words under one order of all words, in text order.
 
-    A text of fewer than five words is one run of its own; a text without words gets zeros.
+    A text without words gets zeros.
     """
     found = [np.zeros((0, sketches), np.uint64)]
     for part in parts(texts):
         words = Words(part)
-        runs, inside = words.windows(RUN)
-        counts = np.maximum(words.counts - RUN + 1, 0)
-        short = np.flatnonzero((words.counts > 0) & (counts == 0))
         out = np.zeros((len(part), sketches), np.uint64)
-        for i in short:
-            a, b = words.first[i], words.first[i + 1]
-            whole = mix(words.hashes[a:b] * np.arange(1, b - a + 1, dtype=np.uint64)).sum()
-            out[i] = mix(whole + np.arange(sketches, dtype=np.uint64))
-        full = np.flatnonzero(counts)
+        full = np.flatnonzero(words.counts)
         if len(full):
-            runs, sizes = runs[inside], counts[full]
-            begins = np.cumsum(sizes) - sizes
-            text = np.repeat(np.arange(len(full), dtype=np.uint64), sizes)
-            runs = _labelled(runs, text)
+            sizes = words.counts[full]
+            text = np.repeat(np.arange(len(full)), sizes)
+            labelled = _labelled(words.hashes, text.astype(np.uint64))
+            # The smallest few of a long text lie far below this value, so only words up to it are compared.
+            small = (np.minimum(8 * TAKEN / sizes, 1) * float((1 << 64) - (1 << 12))).astype(np.uint64)
+            small = np.where(sizes <= 8 * TAKEN, np.uint64(0xFFFFFFFFFFFFFFFF), small)[text]
             for k in range(sketches):
-                order = runs * np.uint64(2 * (0x9E3779B97F4A7C15 * (k + 1) % (1 << 62)) + 1)
-                first = _places_of_least(order, begins, sizes)
-                order[first] = np.uint64(0xFFFFFFFFFFFFFFFF)
-                second = np.where(sizes > 1, _places_of_least(order, begins, sizes), first)
-                early, late = runs[np.minimum(first, second)], runs[np.maximum(first, second)]
-                out[full, k] = mix(mix(early, k + 1) * np.uint64(3) + late)
+                order = labelled * np.uint64(2 * (0x9E3779B97F4A7C15 * (k + 1) % (1 << 62)) + 1)
+                low = order <= small
+                at = np.flatnonzero(low)
+                few = np.bincount(text[at], minlength=len(full)) < np.minimum(TAKEN, sizes)
+                if few.any():
+                    at = np.flatnonzero(low | few[text])
+                order, left = order[at], np.bincount(text[at], minlength=len(full))
+                begins = np.cumsum(left) - left
+                places = np.empty((TAKEN, len(full)), np.int64)
+                for taken in places:
+                    least = _places_of_least(order, begins, left)
+                    order[least] = np.uint64(0xFFFFFFFFFFFFFFFF)
+                    taken[:] = at[least]
+                places.sort(0)
+                sketch = np.full(len(full), k, np.uint64)
+                for place in places:
+                    sketch = mix(sketch * np.uint64(3) + labelled[place])
+                out[full, k] = sketch
         found.append(out)
     return np.concatenate(found)
 
 
-def _labelled(runs: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Runs made distinct within each text by the number of equal ones before them."""
-    keys = runs + mix(text, 1)
+def _labelled(words: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Words made distinct within each text by the number of equal ones before them."""
+    keys = words + mix(text, 1)
     order = np.argsort(keys, kind="stable")
-    same = np.zeros(len(runs), bool)
+    same = np.zeros(len(words), bool)
     same[1:] = keys[order][1:] == keys[order][:-1]
     if not same.any():
-        return runs
-    at = np.arange(len(runs))
-    occurrence = np.empty(len(runs), np.uint64)
+        return words
+    at = np.arange(len(words))
+    occurrence = np.empty(len(words), np.uint64)
     occurrence[order] = at - np.maximum.accumulate(np.where(same, 0, at))
-    return np.where(occurrence > 0, mix(runs + occurrence, 2), runs)
+    return np.where(occurrence > 0, mix(words + occurrence, 2), words)
 
 
 def _places_of_least(values: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -159,14 +166,25 @@ def _allowed_edits(words: int | np.ndarray, similarity: float) -> int | np.ndarr
 
 
 def similar_texts(a: Column, b: Column, similarity: float) -> Column:
-    """Whether at least a share ``similarity`` of the longer text's words needs no edit to get from one to the other."""
+    """Whether at least a share ``similarity`` of the longer text's words needs no edit to get from one to the other.
+
+    An edit changes three three-word runs at most, so texts that share too few of them need no alignment.
+    """
     @F.arrow_udf("boolean")
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
         for x, y in zip(left, right):
-            x, y = x.as_py().encode().split(), y.as_py().encode().split()
-            limit = int(_allowed_edits(np.int64(max(len(x), len(y))), similarity))
-            out.append(edit_distance(x, y, limit) <= limit)
+            both = Words(pa.array([x.as_py(), y.as_py()], pa.string()))
+            longer = int(both.counts.max())
+            limit = int(_allowed_edits(longer, similarity))
+            runs, inside = both.windows(3)
+            text = both.text_numbers()[: len(runs)][inside]
+            runs = np.sort(_labelled(runs[inside], text.astype(np.uint64)))
+            if np.count_nonzero(runs[1:] == runs[:-1]) < longer - 2 - 3 * limit:
+                out.append(False)
+                continue
+            a, b = np.split(both.hashes, both.first[1:2])
+            out.append(edit_distance(a.tolist(), b.tolist(), limit) <= limit)
         return pa.array(out, pa.bool_())
 
     return compare(a, b)

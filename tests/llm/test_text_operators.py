@@ -78,6 +78,16 @@ def test_differently_extended_copies_join_their_original(spark):
     assert {r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()} == {0}
 
 
+@pytest.mark.parametrize("length", [10, 40, 300])
+def test_sketches_propose_texts_with_a_fifth_of_the_words_changed(length):
+    originals, edited = [prose(i, length) for i in range(500)], []
+    for i, words in enumerate(originals):
+        changed = set(random.Random(i).sample(range(length), length // 5))
+        edited.append([f"new{w}" if at in changed else w for at, w in enumerate(words)])
+    a, b = (near_duplicates.order_sketches(pa.array([" ".join(w) for w in side])) for side in (originals, edited))
+    assert (a == b).any(1).mean() >= 0.99
+
+
 def test_edit_distance_matches_the_full_table():
     def full(a, b):
         row = list(range(len(b) + 1))
