@@ -1,41 +1,49 @@
 """Near-duplicate documents by Order MinHash and banded alignment.
 
-A sketch takes the smallest few of a text's words, told apart by occurrence, and keeps their text order, so equal
-sketches need the same words in the same order. Single words outlast scattered edits, which break most longer runs.
-Texts that share a sketch are candidates; an alignment of their words within a band decides. Verified links form classes.
+A sketch takes the smallest few of a text's five-word runs, told apart by occurrence, and keeps their text order, so
+equal sketches need the same runs in the same order. Texts that share a sketch are candidates; an alignment of their words
+within a band decides. Verified links form classes.
 """
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monsoon.llm.joins import join_counted
 from monsoon.llm.stored import stored
 from monsoon.llm.words import Words, mix, parts
 from monsoon.workspace import shared_dir
 
+RUN = 5
 TAKEN = 4
-SKETCHES = 40
+SKETCHES = 32
 BAG = 256
+# Words that occur more often than this in a text have their places in one integer during an alignment.
+OFTEN = 32
 
 
 def order_sketches(texts: pa.Array, sketches: int = SKETCHES) -> np.ndarray:
-    """``sketches`` hashes for each text: the ``TAKEN`` smallest words under one order of all words, in text order.
+    """``sketches`` hashes for each text: the ``TAKEN`` smallest five-word runs under one order of all runs, in text order.
 
-    A text without words gets zeros.
+    A text of fewer than five words gets zeros.
     """
     found = [np.zeros((0, sketches), np.uint64)]
     for part in parts(texts):
         words = Words(part)
+        runs, inside = words.windows(RUN)
+        counts = np.maximum(words.counts - RUN + 1, 0)
         out = np.zeros((len(part), sketches), np.uint64)
-        full = np.flatnonzero(words.counts)
+        full = np.flatnonzero(counts)
         if len(full):
-            sizes = words.counts[full]
+            sizes = counts[full]
             text = np.repeat(np.arange(len(full)), sizes)
-            labelled = _labelled(words.hashes, text.astype(np.uint64))
-            # The smallest few of a long text lie far below this value, so only words up to it are compared.
+            labelled = _labelled(runs[inside], text.astype(np.uint64))
+            # The smallest few of a long text lie far below this value, so only runs up to it are compared.
             small = (np.minimum(8 * TAKEN / sizes, 1) * float((1 << 64) - (1 << 12))).astype(np.uint64)
             small = np.where(sizes <= 8 * TAKEN, np.uint64(0xFFFFFFFFFFFFFFFF), small)[text]
             for k in range(sketches):
@@ -62,7 +70,7 @@ def order_sketches(texts: pa.Array, sketches: int = SKETCHES) -> np.ndarray:
 
 
 def _labelled(words: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Words made distinct within each text by the number of equal ones before them."""
+    """Words or runs made distinct within each text by the number of equal ones before them."""
     keys = words + mix(text, 1)
     order = np.argsort(keys, kind="stable")
     same = np.zeros(len(words), bool)
@@ -102,15 +110,22 @@ def edit_distance(a: list, b: list, limit: int) -> int:
         return len(a)
     places: dict = {}
     for i, item in enumerate(a):
-        places[item] = places.get(item, 0) | 1 << i
+        places.setdefault(item, []).append(i)
+    # One bit for each place; only of frequent items, since these integers are as long as the text.
+    bits = {item: sum(1 << i for i in at) for item, at in places.items() if len(at) > OFTEN}
     width = 2 * limit + 1
     full, middle = (1 << width) - 1, 1 << limit
     # Bit t of column j is row j - limit + t; a set bit in up (down) says that the row is one more (less) than the one above.
     up, down, distance = full & ~((middle << 1) - 1), 0, 0
     for j, item in enumerate(b):
         up, down = up >> 1 | 1 << width - 1, down >> 1
-        equal = places.get(item, 0)
-        equal = (equal >> j - limit if j >= limit else equal << limit - j) & full
+        if item in bits:
+            equal = (bits[item] >> j - limit if j >= limit else bits[item] << limit - j) & full
+        else:
+            equal = 0
+            for i in places.get(item, ()):
+                if -limit <= i - j <= limit:
+                    equal |= 1 << i - j + limit
         level = ((equal & up) + up ^ up | equal | down) & full
         right, left = down | full & ~(level | up), level & up
         right, left = (right << 1 | 1) & full, left << 1 & full
@@ -201,36 +216,53 @@ def word_bags(texts: pa.Array) -> list[bytes]:
     return found
 
 
-def _bags_allow(a: Column, b: Column, longer: Column, similarity: float) -> Column:
-    """False only for texts that cannot be similar: an edit takes at most one word out of a bag and puts one in."""
-    @F.arrow_udf("boolean")
-    def compare(left: pa.Array, right: pa.Array, words: pa.Array) -> pa.Array:
+def bag_distances(a: Column, b: Column) -> Column:
+    """Edits that two texts differ by at least: an edit takes at most one word out of a bag and puts one in."""
+    @F.arrow_udf("int")
+    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
         x, y = (np.frombuffer(b"".join(side.to_pylist()), np.uint8).reshape(-1, BAG).astype(np.int16) for side in (left, right))
-        edits = np.maximum(np.maximum(x - y, 0).sum(1), np.maximum(y - x, 0).sum(1))
-        return pa.array(edits <= _allowed_edits(words.to_numpy(zero_copy_only=False), similarity))
+        return pa.array(np.maximum(np.maximum(x - y, 0).sum(1), np.maximum(y - x, 0).sum(1)), pa.int32())
+
+    return compare(a, b)
+
 
-    return compare(a, b, longer)
+def _within(edits: Column, a: Column, b: Column, similarity: float) -> Column:
+    """Whether texts of ``a`` and ``b`` words may be similar if they differ by at least ``edits``."""
+    return edits <= (1 - similarity) * F.greatest(a, b) + 1e-9
 
 
 def _verified(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a, b`` of text keys whose texts are similar. Texts are fetched only for pairs that their bags allow."""
     for side in "ab":
         pairs = pairs.join(profiles.select(F.col("key").alias(side), F.col("bag").alias(f"bag_{side}"), F.col("words").alias(f"words_{side}")), side)
-    allowed = _bags_allow(F.col("bag_a"), F.col("bag_b"), F.greatest("words_a", "words_b"), similarity)
+    allowed = _within(bag_distances(F.col("bag_a"), F.col("bag_b")), F.col("words_a"), F.col("words_b"), similarity)
     pairs = stored(pairs.filter(allowed).select("a", "b"), "pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    involved = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
     known = stored(texts.join(involved, "key", "left_semi").dropDuplicates(["key"]), "texts")
     with_a = pairs.join(known.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
     with_both = with_a.join(known.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
     return stored(with_both.filter(similar_texts(F.col("text_a"), F.col("text_b"), similarity)).select("a", "b"), "links")
 
 
+def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of the sketch groups that hold several classes of the texts linked so far."""
+    classes = components(links).select(F.col("node").alias("key"), F.col("component").alias("joined"))
+    labelled = stored(members.join(classes, "key", "left").withColumn("component", F.coalesce("joined", "component")).drop("joined"), "members")
+    mixed = labelled.groupBy("sketch").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y").select("sketch")
+    return stored(labelled.join(mixed, "sketch", "left_semi"), "apart")
+
+
+def _ordered(a: str, b: str) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
 def near_duplicate_links(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Verified links ``a, b`` between the keys of different texts of ``docs`` (``text``).
 
-    Texts that share a sketch form a group. First each is compared with the group's shortest text, which the others
-    often extend, and with that of the largest key. Then all pairs of a group that these links leave in different
-    classes are compared, so the links join whatever comparing every pair of each group would join.
+    Texts that share a sketch form a group, and the links join whatever comparing every pair of each group would join.
+    First each text is compared with one other, the shortest at the head of any of its groups. Then, as long as this
+    finds links, the texts of groups that still hold several classes are compared with one text of another class.
+    Last, all pairs of different classes in a group are compared whose distances from the group's head allow it.
     """
     @F.arrow_udf("words int, bag binary, sketches array<long>")
     def measure(texts: pa.Array) -> pa.Array:
@@ -242,50 +274,57 @@ def near_duplicate_links(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     texts = docs.select(text_key(F.col("text")).alias("key"), "text").filter("text IS NOT NULL")
     profiles = stored(texts.select("key", measure("text").alias("m")).select("key", "m.*").dropDuplicates(["key"]), "profiles")
     sketched = profiles.select("key", "words", F.explode("sketches").alias("sketch"))
-    ends = (sketched.groupBy("sketch").agg(F.min(F.struct("words", "key")).alias("low"), F.max("key").alias("high"), F.count("*").alias("n"))
-            .filter("n > 1").select("sketch", F.col("low.key").alias("low"), "high"))
-    members = stored(sketched.join(ends, "sketch"), "members")
-    pairs = (members.select("key", F.explode(F.array("low", "high")).alias("end")).filter("key != end")
-             .select(F.least("key", "end").alias("a"), F.greatest("key", "end").alias("b")).distinct())
-    links = _verified(pairs, profiles, texts, similarity)
-
-    classes = components(links).select(F.col("node").alias("key"), "component")
-    labelled = stored(members.select("sketch", "key", "words").join(classes, "key", "left")
-                      .withColumn("component", F.coalesce("component", "key")), "members")
-    mixed = labelled.groupBy("sketch").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y").select("sketch")
-    apart = stored(labelled.join(mixed, "sketch", "left_semi"), "apart")
-    left, right = (apart.select("sketch", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "words", "component"))) for side in "ab")
-    # A difference in length takes as many edits.
-    near = F.abs(F.col("words_a") - F.col("words_b")) <= (1 - similarity) * F.greatest("words_a", "words_b") + 1e-9
-    rest = (left.join(right, "sketch").filter("key_a < key_b AND component_a != component_b").filter(near)
-            .select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct())
+    heads = sketched.groupBy("sketch").agg(F.min(F.struct("words", "key")).alias("head"), F.count("*").alias("n")).filter("n > 1")
+    members = stored(sketched.join(heads, "sketch").withColumn("component", F.col("key")), "members")
+    first = members.groupBy("key").agg(F.min("head").alias("head")).filter("key != head.key").select(*_ordered("key", "head.key"))
+    links = _verified(first.distinct(), profiles, texts, similarity)
+    apart, turn = _apart(members, links), 0
+    while True:
+        # Another order each time, so that a text meets other members of a large class.
+        other = apart.groupBy("sketch").agg(F.min(F.struct(F.xxhash64("key", F.lit(turn)), "key", "component")).alias("other"))
+        pairs = apart.join(other, "sketch").filter("component != other.component").select(*_ordered("key", "other.key"))
+        found = _verified(pairs.distinct(), profiles, texts, similarity)
+        if found.isEmpty():
+            break
+        links, turn = links.unionByName(found), turn + 1
+        apart = _apart(apart, links)
+
+    bags = profiles.select("key", "bag")
+    far = apart.join(bags, "key").join(bags.select(F.col("key").alias("top"), F.col("bag").alias("top_bag")), F.col("head.key") == F.col("top"))
+    far = stored(far.select("sketch", "key", "words", "component", bag_distances(F.col("bag"), F.col("top_bag")).alias("off")), "distances")
+    left, right = (far.select("sketch", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "words", "component", "off"))) for side in "ab")
+    # Two texts differ in length and in their distance from a third by no more than their own distance.
+    edits = F.greatest(F.abs(F.col("words_a") - F.col("words_b")), F.abs(F.col("off_a") - F.col("off_b")))
+    rest = (left.join(right, "sketch").filter("key_a < key_b AND component_a != component_b")
+            .filter(_within(edits, F.col("words_a"), F.col("words_b"), similarity)).select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct())
     return links.unionByName(_verified(rest, profiles, texts, similarity))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``doc_id, key, class_id`` for every row of ``docs`` (``doc_id``, ``text``).
 
-    ``class_id`` is the smallest id among the texts that exact copies and verified links join. Texts without words
-    are copies of equal ones only. A null text has no key and is its own class. Null ids count as largest; a class
+    ``class_id`` is the smallest id among the texts that exact copies and verified links join. Texts of fewer than five
+    words are copies of equal ones only. A null text has no key and is its own class. Null ids count as largest; a class
     of null ids alone has a null class. Repeated rows are returned as often as they occur; other columns are ignored.
     """
     shared_dir(docs.sparkSession)
     groups = components(near_duplicate_links(docs, similarity)).select(F.col("node").alias("key"), "component")
     rows = docs.select("doc_id", text_key(F.col("text")).alias("key"))
     labelled = rows.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key")).checkpoint()
-    firsts = labelled.filter("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("first"))
-    return labelled.join(firsts, "component", "left").select(
-        "doc_id", "key", F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("first")).alias("class_id"))
+    with_text = labelled.filter("component IS NOT NULL")
+    firsts = stored(with_text.groupBy("component").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")), "classes")
+    named = join_counted(with_text, firsts, ["component"], "n", ["doc_id"]).select("doc_id", "key", F.col("first").alias("class_id"))
+    return named.unionByName(labelled.filter("component IS NULL").select("doc_id", "key", F.col("doc_id").alias("class_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``docs`` with one row left of each class, that with the smallest id; rows with a null text stay, one for each id."""
+    name, key = (f"{column}_{uuid.uuid4().hex}" for column in ("name", "key"))
     losers = near_duplicate_classes(docs, similarity).filter("key IS NOT NULL AND NOT doc_id <=> class_id").select(
-        F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_name"), F.col("key").alias("_key")).distinct()
-    named = docs.withColumns({"_name": F.coalesce(F.col("doc_id").cast("string"), F.lit("")),
-                              "_key": F.coalesce(text_key(F.col("text")), F.lit(b""))})
-    kept = named.join(losers, ["_name", "_key"], "left_anti")
-    return kept.dropDuplicates(["_name", "_key"]).drop("_name", "_key")
+        F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias(name), F.col("key").alias(key)).distinct()
+    named = docs.withColumns({name: F.coalesce(F.col("doc_id").cast("string"), F.lit("")), key: F.coalesce(text_key(F.col("text")), F.lit(b""))})
+    kept = named.join(losers, [name, key], "left_anti")
+    return kept.dropDuplicates([name, key]).drop(name, key)
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

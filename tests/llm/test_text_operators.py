@@ -79,15 +79,34 @@ def test_differently_extended_copies_join_their_original(spark):
 
 
 @pytest.mark.parametrize("length", [10, 40, 300])
-def test_sketches_propose_texts_with_a_fifth_of_the_words_changed(length):
-    originals, edited = [prose(i, length) for i in range(500)], []
-    for i, words in enumerate(originals):
-        changed = set(random.Random(i).sample(range(length), length // 5))
-        edited.append([f"new{w}" if at in changed else w for at, w in enumerate(words)])
-    a, b = (near_duplicates.order_sketches(pa.array([" ".join(w) for w in side])) for side in (originals, edited))
+def test_sketches_propose_texts_that_share_four_fifths_of_their_runs(length):
+    originals = [prose(i, length) for i in range(500)]
+    longer = [words + prose(5000 + i, (length - 4) // 4) for i, words in enumerate(originals)]
+    a, b = (near_duplicates.order_sketches(pa.array([" ".join(w) for w in side])) for side in (originals, longer))
     assert (a == b).any(1).mean() >= 0.99
 
 
+def test_classes_match_a_comparison_of_all_pairs(spark):
+    rnd, lists = random.Random(17), []
+    for i in range(40):
+        words = prose(7000 + i, rnd.randint(8, 150))
+        for _ in range(rnd.randint(1, 8)):
+            lists.append([rnd.choice(WORDS) if rnd.random() < rnd.choice([0, 0.01, 0.04]) else w for w in words] + prose(rnd.randrange(10**6), rnd.choice([0, 0, 3])))
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(lists)], "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    runs = [{tuple(words[i: i + 5]) for i in range(len(words) - 4)} for words in lists]
+    joined, close = list(range(len(lists))), []
+    for i, a in enumerate(lists):
+        for j, b in enumerate(lists[:i]):
+            limit = int(0.2 * max(len(a), len(b)) + 1e-9)
+            if near_duplicates.edit_distance(a, b, limit) <= limit:
+                joined = [joined[i] if c == joined[j] else c for c in joined]
+                if len(runs[i] & runs[j]) >= 0.8 * len(runs[i] | runs[j]):
+                    close.append(found[i] == found[j])
+    assert len(close) > 50 and all(close)
+    assert all(joined[i] == joined[c] for i, c in found.items())
+
+
 def test_edit_distance_matches_the_full_table():
     def full(a, b):
         row = list(range(len(b) + 1))
