@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -76,10 +77,11 @@ def token_links(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_siz
 class TokenizerPair:
     """Ids and byte lengths of whole texts under a byte-level tokenizer (A) and a piece tokenizer (B).
 
-    Neither joins characters across a single space between words, so each distinct word is tokenised once per worker.
+    Neither joins characters across a single space between words, so each distinct word is tokenised
+    and aligned once per worker.
     """
 
-    def __init__(self, a_file: str, b_file: str, most_words: int = 500_000):
+    def __init__(self, a_file: str, b_file: str, most_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import sentencepiece
         from tokenizers import Tokenizer
@@ -102,28 +104,39 @@ class TokenizerPair:
     def _clear(self) -> None:
         self.known: dict[str, int] = {}
         self.spelled = np.zeros(0, bool)
-        self.tables = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32))] * 2  # first id, ids, all ids
+        # For each side the first token and the number of tokens of each word; ids of all tokens; whether both have an end there.
+        self.tables = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, bool))] * 2
 
     def _learn(self, words: list[str]) -> None:
-        a = [e.ids for e in self.a.encode_batch([" " + word for word in words], add_special_tokens=False)]
-        b = self.b.encode(words, num_threads=1)
-        spelled = [b"".join(map(self.a_bytes.__getitem__, x)) == b" " + word.encode() == b"".join(map(self.b_bytes.__getitem__, y))
-                   for word, x, y in zip(words, a, b)]
+        found = ([e.ids for e in self.a.encode_batch_fast([" " + word for word in words], add_special_tokens=False)], self.b.encode(words, num_threads=1))
+        texts = [b" " + word.encode() for word in words]
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        sides, spelled = [], np.ones(len(words), bool)
+        for lists, tokens, token_sizes in zip(found, (self.a_bytes, self.b_bytes), (self.a_sizes, self.b_sizes)):
+            counts = np.fromiter(map(len, lists), np.int64, len(lists))
+            ids = np.fromiter(chain.from_iterable(lists), np.int32, counts.sum())
+            sizes = sums(token_sizes[ids], np.append(0, np.cumsum(counts)))
+            if (sizes != lengths).any() or b"".join(map(tokens.__getitem__, ids.tolist())) != b"".join(texts):
+                spelled &= [b"".join(map(tokens.__getitem__, one)) == text for one, text in zip(lists, texts)]
+            sides.append((counts, ids))
+        # Every word ends a token of both, so the words can be aligned in one go; those not spelled out are never used.
+        kept = [ids[np.repeat(spelled, counts)] for counts, ids in sides]
+        cuts = shared_ends(np.cumsum(self.a_sizes[kept[0]]), np.cumsum(self.b_sizes[kept[1]]))
+        for side, ((counts, _), ids, cut) in enumerate(zip(sides, kept, cuts)):
+            first, size, all_ids, all_cuts = self.tables[side]
+            counts = counts * spelled
+            self.tables[side] = (np.append(first, len(all_ids) + np.cumsum(counts) - counts), np.append(size, counts),
+                                 np.append(all_ids, ids), np.append(all_cuts, cut))
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         self.spelled = np.append(self.spelled, spelled)
-        for side, lists in enumerate((a, b)):
-            first, size, ids = self.tables[side]
-            new = np.array(list(map(len, lists)))
-            flat = np.fromiter((i for one in lists for i in one), np.int32, new.sum())
-            self.tables[side] = (np.append(first, len(ids) + np.cumsum(new) - new), np.append(size, new), np.append(ids, flat))
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, ...]:
-        """Ids of all texts one after another and the number of ids of each, for A and then for B.
+    def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For A and then B: ids of all texts one after another, whether both have an end there, and the number of ids of each text.
 
         A null or empty text has none, nor has one whose bytes either tokenizer doesn't spell out.
         """
         split = [_SINGLE_SPACE.split(text) if text else [] for text in texts]
-        distinct = {word for text in split for word in text}
+        distinct = set(chain.from_iterable(split))
         new = distinct.difference(self.known)
         if new and len(self.known) + len(new) > self.most_words:
             self._clear()
@@ -131,15 +144,16 @@ class TokenizerPair:
         if new:
             self._learn(list(new))
         sizes = np.array(list(map(len, split)), np.int64)
-        entries = np.fromiter((self.known[word] for text in split for word in text), np.int64, sizes.sum())
+        entries = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, sizes.sum())
         edges = np.append(0, np.cumsum(sizes))
         whole = sums(~self.spelled[entries], edges) == 0
         entries, edges = entries[np.repeat(whole, sizes)], np.append(0, np.cumsum(sizes * whole))
         out = []
-        for first, size, ids in self.tables:
+        for first, size, ids, cuts in self.tables:
             n = size[entries]
-            out += ids[np.arange(n.sum()) + np.repeat(first[entries] - np.cumsum(n) + n, n)], sums(n, edges)
-        return tuple(out)
+            at = np.arange(n.sum()) + np.repeat(first[entries] - np.cumsum(n) + n, n)
+            out.append((ids[at], cuts[at], sums(n, edges)))
+        return out
 
 
 @functools.lru_cache(1)
@@ -150,8 +164,7 @@ def _worker_pair(a_file: str, b_file: str) -> TokenizerPair:
 
 def _aligned(pair: TokenizerPair, texts: list[str | None]) -> dict[str, pa.Array]:
     """Counts, digest and distinct id pairs (``pair``: A id times B's vocabulary plus B id) of each text."""
-    a_ids, a_texts, b_ids, b_texts = pair.encode(texts)
-    a_cut, b_cut = shared_ends(np.cumsum(pair.a_sizes[a_ids]), np.cumsum(pair.b_sizes[b_ids]))
+    (a_ids, a_cut, a_texts), (b_ids, b_cut, b_texts) = pair.encode(texts)
     a_edges, b_edges = np.append(0, np.cumsum(a_texts)), np.append(0, np.cumsum(b_texts))
     a_groups, b_groups = (np.diff(np.flatnonzero(cut), prepend=-1) for cut in (a_cut, b_cut))
     text_of = np.searchsorted(a_edges, np.flatnonzero(a_cut), "right") - 1

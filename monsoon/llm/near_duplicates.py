@@ -20,8 +20,8 @@ from monsoon.llm.words import Words, mix, parts
 from monsoon.workspace import shared_dir
 
 RUN = 5
-TAKEN = 4
-SKETCHES = 32
+TAKEN = 6
+SKETCHES = 48
 BAG = 256
 # Words that occur more often than this in a text have their places in one integer during an alignment.
 OFTEN = 32
@@ -233,6 +233,7 @@ def _within(edits: Column, a: Column, b: Column, similarity: float) -> Column:
 
 def _verified(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a, b`` of text keys whose texts are similar. Texts are fetched only for pairs that their bags allow."""
+    pairs = stored(pairs, "candidates")
     for side in "ab":
         pairs = pairs.join(profiles.select(F.col("key").alias(side), F.col("bag").alias(f"bag_{side}"), F.col("words").alias(f"words_{side}")), side)
     allowed = _within(bag_distances(F.col("bag_a"), F.col("bag_b")), F.col("words_a"), F.col("words_b"), similarity)
@@ -260,9 +261,9 @@ def near_duplicate_links(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Verified links ``a, b`` between the keys of different texts of ``docs`` (``text``).
 
     Texts that share a sketch form a group, and the links join whatever comparing every pair of each group would join.
-    First each text is compared with one other, the shortest at the head of any of its groups. Then, as long as this
-    finds links, the texts of groups that still hold several classes are compared with one text of another class.
-    Last, all pairs of different classes in a group are compared whose distances from the group's head allow it.
+    First each text is compared with one other, the shortest at the head of any of its groups. Then the texts of groups
+    that still hold several classes are compared with their group's head. Last, all pairs of different classes in a
+    group are compared whose distances from the head allow it.
     """
     @F.arrow_udf("words int, bag binary, sketches array<long>")
     def measure(texts: pa.Array) -> pa.Array:
@@ -278,16 +279,11 @@ def near_duplicate_links(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     members = stored(sketched.join(heads, "sketch").withColumn("component", F.col("key")), "members")
     first = members.groupBy("key").agg(F.min("head").alias("head")).filter("key != head.key").select(*_ordered("key", "head.key"))
     links = _verified(first.distinct(), profiles, texts, similarity)
-    apart, turn = _apart(members, links), 0
-    while True:
-        # Another order each time, so that a text meets other members of a large class.
-        other = apart.groupBy("sketch").agg(F.min(F.struct(F.xxhash64("key", F.lit(turn)), "key", "component")).alias("other"))
-        pairs = apart.join(other, "sketch").filter("component != other.component").select(*_ordered("key", "other.key"))
-        found = _verified(pairs.distinct(), profiles, texts, similarity)
-        if found.isEmpty():
-            break
-        links, turn = links.unionByName(found), turn + 1
-        apart = _apart(apart, links)
+    apart = _apart(members, links)
+    tops = apart.filter("key = head.key").select("sketch", F.col("key").alias("top"), F.col("component").alias("top_component"))
+    heads = apart.join(tops, "sketch").filter("component != top_component").select(*_ordered("key", "top"))
+    links = links.unionByName(_verified(heads.distinct(), profiles, texts, similarity))
+    apart = _apart(apart, links)
 
     bags = profiles.select("key", "bag")
     far = apart.join(bags, "key").join(bags.select(F.col("key").alias("top"), F.col("bag").alias("top_bag")), F.col("head.key") == F.col("top"))

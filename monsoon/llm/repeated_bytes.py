@@ -159,8 +159,10 @@ def repeated_positions(docs: DataFrame, length: int = 100) -> DataFrame:
                .groupBy("id", "mark").agg(F.collect_list(F.struct("start", "size", "least")).alias("runs")))
     texts = docs.join(unclear, _same_text(docs, unclear)).select(docs["id"], docs["mark"], "text", "runs")
     single = stored(_position_rows(texts, length), "single")
-    firsts = stored(single.groupBy("least", "pair").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1"), "pairs")
-    again = join_counted(single, firsts, ["least", "pair"], "n", ["id", "start"]).filter(later).select("id", "mark", "start", F.lit(1).alias("size"))
+    pairs = stored(single.groupBy("least", "pair").agg(F.count("*").alias("n")).filter("n > 1"), "pairs")
+    known = stored(join_counted(single, pairs, ["least", "pair"], "n", ["id", "start"]).drop("n"), "known")
+    firsts = stored(known.groupBy("least", "pair").agg(F.min(place).alias("first"), F.count("*").alias("n")), "firsts")
+    again = join_counted(known, firsts, ["least", "pair"], "n", ["id", "start"]).filter(later).select("id", "mark", "start", F.lit(1).alias("size"))
     return stored(copies.unionByName(again).groupBy("id", "mark").agg(F.collect_list(F.struct("start", "size")).alias("spans")), "repeats")
 
 
