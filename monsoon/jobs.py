@@ -19,6 +19,7 @@ from monsoon.functions import sql_functions
 from monsoon.plans import dashboard, nightly, publish, reports
 from monsoon.operators import (approx, climate, extremes, modelling, period_models, precipitation, profiling,
                                radiation, station_days, temperature)
+from monsoon.operators import climate_zones as zoning
 from monsoon.operators.joins import attach_district as _attach
 from monsoon.sources import catalog, lines, tables
 from monsoon.sources.observations import curate_observations
@@ -481,6 +482,13 @@ def temperate_cities(spark: SparkSession, base_dir: str) -> DataFrame:
     return station_days.temperate_cities(station_day_record(spark, base_dir), _stations(spark, base_dir))
 
 
+def climate_zones(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registered stations in five climate zones by their average weather."""
+    profiles = zoning.station_profiles(station_day_record(spark, base_dir), _stations(spark, base_dir))
+    workspace.shared_dir(spark)
+    return zoning.climate_zones(profiles.checkpoint())  # read by every start
+
+
 # --- landed lines, catalog tables and SQL functions ----------------------------------------
 
 def scan_positional_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,17 +24,20 @@ COMFORTABLE = (10.0, 28.0)
 def station_day_record(curated: DataFrame) -> DataFrame:
     """The last delivered non-null value of every column per station and day.
 
-    Later means a greater load time, then file, then line. ``deliveries`` counts distinct lines. Rows are dealt by
-    station and day first, so that the distinct count and the merge share one shuffle of plain rows.
+    Later means a greater load time, then file, then line. ``deliveries`` counts distinct lines. Copies of a line are
+    merged first, then the lines of a day, so both steps combine rows before they are shuffled.
     """
-    def last(name: str):
-        delivery = F.struct("loaded_at", "src_file", "src_line", name)
-        return F.max(F.when(F.col(name).isNotNull(), delivery))[name].alias(name)
-
-    line = F.struct("src_file", "src_line")
-    return (curated.repartition("location_id", "obs_date").groupBy("location_id", "obs_date")
-            .agg(*[last(c) for c in ["weather_code", *MEASURES, "sunrise", "sunset"]],
-                 F.count_distinct(line).alias("deliveries"), F.max("loaded_at").alias("last_loaded_at")))
+    columns = ["weather_code", *MEASURES, "sunrise", "sunset"]
+    days = ["location_id", "obs_date"]
+
+    def delivered(name: str):
+        delivery = F.struct("loaded_at", "src_file", "src_line", F.col(name).alias("value"))
+        return F.max(F.when(F.col(name).isNotNull(), delivery)).alias(name)
+
+    lines = curated.groupBy(*days, "src_file", "src_line").agg(*map(delivered, columns), F.max("loaded_at").alias("last_loaded_at"))
+    merged = lines.groupBy(*days).agg(*(F.max(c).alias(c) for c in columns), F.count("*").alias("deliveries"),
+                                      F.max("last_loaded_at").alias("last_loaded_at"))
+    return merged.select(*days, *(F.col(f"{c}.value").alias(c) for c in columns), "deliveries", "last_loaded_at")
 
 
 def daily_water_deficit(days: DataFrame) -> DataFrame:

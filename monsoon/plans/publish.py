@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from monsoon.sinks.text import WRITE_MODE, write_csv_report
+from monsoon.sources.landed_files import read_lines
+from monsoon.sources.lines import named_lines
 from monsoon.sources.observations import (CURATED_COLUMNS, CURATED_SCHEMA, REJECT_SCHEMA,
                                           curated_projection, with_readings)
 from monsoon.sources.reports import read_csv_report
@@ -25,7 +27,7 @@ class LoadCounts:
     rejected: int
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
@@ -53,6 +55,11 @@ def load_feed(raw: DataFrame, out: str) -> LoadCounts:
     return LoadCounts(read=k + r, kept=k, rejected=r)
 
 
+def load_landed_files(spark: SparkSession, landing: str, out: str) -> LoadCounts:
+    """Loads the CSV files in folder ``landing`` like :func:`load_feed`, each file's columns found by its header."""
+    return load_feed(named_lines(read_lines(spark, landing)), out)
+
+
 def curated_path(out: str) -> str:
     return f"{out}/table=curated"
 
@@ -63,14 +70,14 @@ def quarantine_path(out: str) -> str:
 
 def read_curated(spark: SparkSession, out: str) -> DataFrame:
     """The curated table written by :func:`load_feed` into ``out`` (empty when nothing was kept)."""
-    if _exists(spark, curated_path(out)):
+    if path_exists(spark, curated_path(out)):
         return spark.read.parquet(curated_path(out)).select(*CURATED_COLUMNS)
     return spark.createDataFrame([], CURATED_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """The quarantine written by :func:`load_feed` into ``out`` (empty when nothing was rejected)."""
-    if not _exists(spark, quarantine_path(out)):
+    if not path_exists(spark, quarantine_path(out)):
         return spark.createDataFrame([], REJECT_SCHEMA)
     return spark.read.parquet(quarantine_path(out)).select(
         "src_file", "src_line", F.col("delivered_location_id").alias("location_id"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from monsoon import duckdb_sql as dsql
 from monsoon.functions.parsing import read_integer, read_number, trimmed, with_standard_date
 from monsoon.operators.joins import sized_broadcast
+from monsoon.sources.landed_files import read_lines
 from monsoon.sources.tables import FEED_FIELDS, MEASURES
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -69,6 +70,29 @@ def scan_positional_lines(lines: DataFrame) -> DataFrame:
         ok.alias("valid_period"))
 
 
+def named_lines(lines: DataFrame) -> DataFrame:
+    """Data lines of ``lines`` (with ``landed_at``) as raw feed records, fields found by the name in each file's header.
+
+    Names lose a byte-order mark, outer spaces and a unit; the first of equal names counts. Fields are trimmed and lose
+    one pair of enclosing double quotes. A column that the header or the line lacks is NULL, as are empty text other than id and
+    date, and measures that are no finite decimal number. Blank lines are skipped, fields beyond the header ignored.
+    """
+    names = F.transform(F.split("header", ",", -1), lambda name: F.regexp_replace(trimmed(name), UNIT_SUFFIX, ""))
+    maps = header_lines(lines).withColumn("_names", names).select(
+        "src_file", *(F.array_position("_names", F.lit(name)).cast("int").alias(f"_{name}") for name in FEED_FIELDS))
+    body = data_lines(lines).filter(~is_blank(F.col("line")))
+    body = body.withColumn("_f", F.split(without_cr(F.col("line")), ",", -1)).join(sized_broadcast(maps), "src_file")
+
+    def field(name: str) -> Column:
+        text = F.regexp_replace(trimmed(F.when(F.col(f"_{name}") > 0, F.get("_f", F.col(f"_{name}") - 1))), '(?s)^"(.*)"$', "$1")
+        if name in MEASURES:
+            return read_number(text)
+        return text if name in ("location_id", "date") else F.nullif(text, F.lit(""))
+
+    return body.select(*(field(name).alias(name) for name in FEED_FIELDS), "src_file", F.col("line_no").alias("src_line"),
+                       F.col("landed_at").alias("loaded_at"))
+
+
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Data lines as the 21 declared feed columns; blank lines are skipped.
 
@@ -151,12 +175,13 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Fields are taken by position, so headers may carry units or a byte-order mark; every file's
     first line is skipped. A measure that is no finite decimal number is NULL, as are missing and
-    empty fields. ``src_file`` is the file's path and ``loaded_at`` the time it landed; ``src_line`` is NULL.
+    empty fields. ``src_file`` is the file's path, ``src_line`` the line's number in it and ``loaded_at`` the time it landed.
     """
-    text = spark.read.schema(", ".join(f"{name} STRING" for name in FEED_FIELDS)).options(header=True, quote="").csv(path)
-    return text.select(*(read_number(name).alias(name) if name in MEASURES else F.col(name) for name in FEED_FIELDS),
-                       F.col("_metadata.file_path").alias("src_file"), F.lit(None).cast("bigint").alias("src_line"),
-                       F.col("_metadata.file_modification_time").alias("loaded_at"))
+    lines = read_lines(spark, path)
+    body = data_lines(lines).filter(~is_blank(F.col("line"))).withColumn("_f", F.split(without_cr(F.col("line")), ",", -1))
+    fields = {name: F.get("_f", F.lit(i)) for i, name in enumerate(FEED_FIELDS)}
+    return body.select(*((read_number(field) if name in MEASURES else F.nullif(field, F.lit(""))).alias(name) for name, field in fields.items()),
+                       "src_file", F.col("line_no").alias("src_line"), F.col("landed_at").alias("loaded_at"))
 
 
 _WS = dsql.WS

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from monsoon import duckdb_sql as dsql
 from monsoon.functions.parsing import read_integer, trimmed
+from monsoon.sources.landed_files import read_lines
 from monsoon.sources.tables import REGISTRY_FIELDS
 
 STATION_COLUMNS = [
@@ -41,15 +42,24 @@ def clean_locations(registry: DataFrame) -> DataFrame:
 CLEAN_LOCATIONS_SQL = dsql.STATIONS_SQL
 
 
-def read_registry_csv(spark, path: str) -> DataFrame:
-    """A station registry CSV with a header, read as its eight declared columns, all as text.
+_TEXT_SCHEMA = StructType([StructField(c, StringType()) for c in REGISTRY_FIELDS])
 
-    Numbers are read as text so that a malformed coordinate never fails the read; the
-    ``src_file``/``src_line`` lineage is the file path and the row's position within the file.
+
+def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Station registry CSV files with a header, read as their eight declared columns, all as text.
+
+    Numbers are read as text so that a malformed coordinate never fails the read. ``src_file`` is the file's path and
+    ``src_line`` the line's number in it, blank lines counted. Each record is one line.
+    """
+    body = read_lines(spark, path).filter((F.col("line_no") > 1) & (trimmed("line") != ""))
+    record = F.from_csv(F.regexp_replace("line", "\r\\z", ""), ", ".join(f"{name} STRING" for name in REGISTRY_FIELDS))
+    return body.select(record.alias("_r"), "src_file", F.col("line_no").alias("src_line")).select("_r.*", "src_file", "src_line")
+
+
+def scan_locations(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of the registry CSV files under ``path`` as text, its id named ``loc_id``; nothing is dropped or trimmed.
+
+    Quotes are doubled inside quoted fields, which may hold commas and line breaks. Empty text is NULL.
     """
-    schema = StructType([StructField(c, StringType()) for c in REGISTRY_FIELDS])
-    df = spark.read.schema(schema).option("header", True).csv(path)
-    # Registries are small (one line per station), so numbering lines within a file is cheap.
-    with_file = df.withColumn("src_file", F.col("_metadata.file_path")).withColumn("_pos", F.monotonically_increasing_id())
-    line = F.row_number().over(Window.partitionBy("src_file").orderBy("_pos")) + 1
-    return with_file.withColumn("src_line", line.cast("bigint")).drop("_pos")
+    text = spark.read.schema(_TEXT_SCHEMA).options(header=True, multiLine=True, escape='"', recursiveFileLookup=True).csv(path)
+    return text.select(*(F.nullif(name, F.lit("")).alias("loc_id" if name == "location_id" else name) for name in REGISTRY_FIELDS))

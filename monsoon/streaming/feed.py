@@ -17,11 +17,12 @@ folder, so a stopped job resumes where it stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from monsoon.operators import precipitation
-from monsoon.sources.observations import curate_observations, observation_rejects
+from monsoon.sources.observations import curate_observations, observation_rejects, with_readings
 
 LOAD_COLUMNS = ["location_id", "obs_date", "src_file", "src_line", "loaded_at"]
 
@@ -118,6 +119,25 @@ def start_period_totals(spark: SparkSession, landing_dir: str, schema: StructTyp
     return _run(writer, checkpoint_dir, available_now)
 
 
+def start_ingest_counters(spark: SparkSession, landing_dir: str, schema: StructType, reports_dir: str,
+                          checkpoint_dir: str, available_now: bool = True,
+                          files_per_batch: int | None = None) -> StreamingQuery:
+    """Starts the counters of the continuous load: rows read, kept and rejected (by reason) of each delivered file.
+
+    The counts live in the state store, so they go on after a restart; every batch publishes all of them.
+    """
+    read = with_readings(feed_stream(spark, landing_dir, schema, files_per_batch))
+    reason = F.col("_reason")
+    counters = read.groupBy("src_file").agg(
+        F.count("*").alias("rows_read"), F.count_if(reason.isNull()).alias("rows_kept"),
+        F.count_if(reason == "bad_id").alias("bad_id"), F.count_if(reason == "bad_date").alias("bad_date"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(batch, batch_folder(reports_dir, batch_id))
+
+    return _run(counters.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir, available_now)
+
+
 def latest_published(spark: SparkSession, reports_dir: str, part: str = "") -> DataFrame:
     """The newest completely written report under ``reports_dir`` (optionally one ``part`` of it)."""
     jvm = spark.sparkContext._jvm
