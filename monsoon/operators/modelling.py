@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from monsoon.functions.parsing import read_date_strict
 from monsoon.operators.profiling import pearson
-from monsoon.operators.quantiles import values_at_ranks
+from monsoon.operators.quantiles import values_at_column_ranks, values_at_ranks
 from monsoon.sources.observations import drop_incomplete
 
 FEATURES = ["precipitation_hours", "sunshine_hours", "wind_speed"]
@@ -125,17 +125,25 @@ def standardize_features(table: DataFrame) -> DataFrame:
     return scaled.select(*[F.col("_z")[i].alias(f"{f}_z") for i, f in enumerate(FEATURES)], LABEL)
 
 
+# Copies of one row that a task numbers at a time.
+COPY_BLOCK = 10_000
+
+
 def split_labels(table: DataFrame, seed: int = SEED, train_share: float = SPLIT_WEIGHTS[0]) -> DataFrame:
     """Adds ``split``: 'train' with probability ``train_share``, else 'validation', per row.
 
     The draw is a hash of the seed, the row and its number among equal rows, so the same rows get the same labels
-    however they are partitioned or ordered, and equal rows are drawn independently.
+    however they are partitioned or ordered, and equal rows are drawn independently. Equal rows are counted first; blocks
+    of their numbers are then dealt to the tasks, so a row that is very frequent fills no single task.
     """
     values = [F.col(c) for c in table.columns]
-    copy = F.row_number().over(Window.partitionBy(*values).orderBy(F.lit(0)))
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("_copy"), *values, *[v.isNull() for v in values]), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    return (table.withColumn("_copy", copy)
-            .withColumn("split", F.when(draw < train_share, "train").otherwise("validation")).drop("_copy"))
+    blocks = (table.groupBy(*values).agg(F.count("*").alias("_n"))
+              .withColumn("_first", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"), F.lit(COPY_BLOCK).cast("long"))))
+              .repartition(*values, "_first"))
+    last = F.least(F.col("_n"), F.col("_first") + COPY_BLOCK - 1)
+    numbered = blocks.select(*values, F.explode(F.sequence("_first", last)).alias("_copy"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("_copy").cast("int"), *values, *[v.isNull() for v in values]), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    return numbered.withColumn("split", F.when(draw < train_share, "train").otherwise("validation")).drop("_copy")
 
 
 @dataclass
@@ -270,14 +278,14 @@ def residual_summary(resid: DataFrame) -> DataFrame:
 def residual_quartiles(resid: DataFrame) -> DataFrame:
     """Exact quartiles of each residual column over its non-null values, interpolated between neighbours."""
     counts = resid.agg(*[F.count(c).alias(c) for c in resid.columns]).first()
+    places = {c: [q * (counts[c] - 1) / 4 for q in (1, 2, 3)] if counts[c] else [] for c in resid.columns}
+    ranks = {c: sorted({k for p in places[c] for k in (math.floor(p), math.ceil(p))}) for c in resid.columns}
+    found = values_at_column_ranks(resid, ranks, counts.asDict())
     rows = []
     for c in resid.columns:
-        n = counts[c]
-        places = [q * (n - 1) / 4 for q in (1, 2, 3)] if n else []
-        ranks = sorted({k for p in places for k in (math.floor(p), math.ceil(p))})
-        at = dict(zip(ranks, values_at_ranks(resid, c, ranks, n)))
-        cuts = [at[math.floor(p)] + (at[math.ceil(p)] - at[math.floor(p)]) * (p % 1) for p in places]
-        rows.append((c, n, *(cuts or [None] * 3)))
+        at = dict(zip(ranks[c], found[c]))
+        cuts = [at[math.floor(p)] + (at[math.ceil(p)] - at[math.floor(p)]) * (p % 1) for p in places[c]]
+        rows.append((c, counts[c], *(cuts or [None] * 3)))
     return resid.sparkSession.createDataFrame(rows, "column_name STRING, rows BIGINT, p25 DOUBLE, p50 DOUBLE, p75 DOUBLE")
 
 

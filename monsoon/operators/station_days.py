@@ -87,7 +87,8 @@ def district_climate_trends(days: DataFrame, stations: DataFrame) -> DataFrame:
                  exact_sum(v).cast("double").alias("_sv"), exact_sum(x * v).cast("double").alias("_sxv"),
                  F.min("obs_date").alias("_first"), F.max("obs_date").alias("_last")))
     with_anomaly = F.sum(F.col("_sxv") - F.col("_sv") * F.col("_sx") / F.col("_n"))
-    spread = F.sum("_sxx") - F.sum("_sx") * F.sum("_sx") / F.sum("_n")
+    days_sum = F.sum("_sx").cast("decimal(19,0)")  # its square can exceed a long
+    spread = F.sum("_sxx") - (days_sum * days_sum).cast("double") / F.sum("_n")
     slope = F.when(F.min("_first") < F.max("_last"), with_anomaly / spread)
     return attach_district(sums, stations).groupBy("district", "measure").agg(
         F.sum("_n").alias("station_days"), F.min("_first").alias("first_date"), F.max("_last").alias("last_date"),

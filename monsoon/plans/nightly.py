@@ -44,7 +44,9 @@ def nightly_reports(spark: SparkSession, raw: DataFrame, registry: DataFrame, ou
 
     period = precipitation.precipitation_by_period(staged).checkpoint(eager=True)
     reports.write_period_report(period, f"{out}/highest_precipitation")
-    written.append(("highest_precipitation", f"{out}/highest_precipitation", period.count() + 1))
+    periods = period.count()
+    # Only a report with periods ends in a line that names the highest one.
+    written.append(("highest_precipitation", f"{out}/highest_precipitation", periods + (periods > 0)))
 
     csv_reports = [
         ("seasonal_evapotranspiration", climate.seasonal_evapotranspiration(staged, stations),
