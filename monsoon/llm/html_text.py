@@ -37,7 +37,7 @@ ENDS = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd
 SCOPES = {"ul", "ol", "dl", "table", "div", "article", "section", "body", "blockquote"}
 
 # Content score that an element lends to the blocks in it.
-BOILERPLATE_TAGS = {"head", "nav", "footer", "aside", "form", "menu", "dialog", "button", "fieldset"}
+BOILERPLATE_TAGS = {"head", "nav", "footer", "aside", "menu", "dialog", "button", "fieldset"}
 CONTENT_TAGS = {"article": 3.0, "main": 3.0}
 BOILERPLATE_NAMES = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
@@ -51,37 +51,48 @@ NEIGHBOURS, SIBLINGS = 0.3, 1.5
 
 @dataclass
 class Block:
-    """Text of one block, its share of link text, the element that holds it and that element's score."""
+    """Text of one block, its share of link text, the element that holds it and that element's score.
+
+    ``level`` is 1 to 3 for a heading, else 0. ``doubtful`` has the numbers of the elements around it that may be
+    boilerplate or may wrap the whole page.
+    """
 
     text: str
     link_share: float
     parent: int
     score: float
-    heading: bool
+    level: int
+    doubtful: tuple[int, ...]
+
 
+def _element_score(tag: str, attributes: str, in_article: bool) -> tuple[float, bool]:
+    """An element's score, and whether what it holds must show if it is boilerplate.
 
-def _element_score(tag: str, attributes: str, in_article: bool) -> float:
+    A class ``sidebar`` names a sidebar, but ``has-sidebar`` may name the page around one, as a form may hold a whole page.
+    """
     if tag in BOILERPLATE_TAGS or tag == "header" and not in_article:
-        return REJECTED
-    score = CONTENT_TAGS.get(tag, 0.0)
+        return REJECTED, False
+    score, doubtful = CONTENT_TAGS.get(tag, 0.0), tag == "form"
     if attributes and tag not in ("html", "body"):
         if _HIDDEN.search(attributes):
-            return REJECTED
-        names = {w for groups in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(groups).lower())}
-        if names & BOILERPLATE_NAMES:
-            return REJECTED
+            return REJECTED, False
+        whole = {name for groups in _NAMES.findall(attributes) for name in "".join(groups).lower().split()}
+        if whole & BOILERPLATE_NAMES:
+            return REJECTED, False
+        names = {w for name in whole for w in re.split(r"[^a-z]+", name)}
+        doubtful = doubtful or bool(names & BOILERPLATE_NAMES)
         if names & CONTENT_NAMES:
             score += 2.0
-    return score
+    return score, doubtful
 
 
 def page_blocks(page: str) -> list[Block]:
     """The page's text blocks in order, with character references decoded and white space made single spaces."""
     blocks: list[Block] = []
-    stack: list[tuple[str, int, float]] = [("", 0, 0.0)]  # tag, number and total score of each open element
+    # Tag, number, total score and doubtful elements from the outermost on, for each open element.
+    stack: list[tuple[str, int, float, tuple[int, ...]]] = [("", 0, 0.0, ())]
     pieces: list[str] = []
-    elements = links = linked = 0
-    heading = False
+    elements = links = linked = level = 0
 
     def finish() -> None:
         nonlocal linked
@@ -89,7 +100,7 @@ def page_blocks(page: str) -> list[Block]:
             text = " ".join(html.unescape("".join(pieces)).split())
             if text:
                 at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] not in INLINE and stack[i][0] != "p" and stack[i][0] not in ("h1", "h2", "h3", "h4", "h5", "h6")), 0)
-                blocks.append(Block(text, min(1.0, linked / len(text)), stack[at][1], stack[-1][2], heading))
+                blocks.append(Block(text, min(1.0, linked / len(text)), stack[at][1], stack[-1][2], level, stack[-1][3]))
             pieces.clear()
         linked = 0
 
@@ -115,7 +126,7 @@ def page_blocks(page: str) -> list[Block]:
         if tag not in INLINE:
             finish()
             links = 0
-            heading = not token[2] and tag in ("h1", "h2", "h3")
+            level = int(tag[1]) if not token[2] and tag in ("h1", "h2", "h3") else 0
         if tag in VOID:
             continue
         if token[2]:
@@ -132,19 +143,41 @@ def page_blocks(page: str) -> list[Block]:
             if tag == "body":
                 del stack[1:]
         elements += 1
-        total = stack[-1][2]
+        total, around = stack[-1][2:]
         if total > REJECTED / 2:
-            total += _element_score(tag, token[4], total >= 3.0)
-        stack.append((tag, elements, total))
+            score, doubtful = _element_score(tag, token[4], total >= 3.0)
+            total += score
+            if doubtful:
+                around += (elements,)
+        stack.append((tag, elements, total, around))
     add(page[position:])
     finish()
+    _settle_doubtful(blocks)
     return blocks
 
 
+def _settle_doubtful(blocks: list[Block]) -> None:
+    """Rejects the blocks of doubtful elements, unless an element holds most of the page's text and a heading of its top level."""
+    open_blocks = [b for b in blocks if b.score > REJECTED / 2]
+    top = min((b.level for b in open_blocks if b.level), default=0)
+    held: dict[int, float] = {}
+    headed, total = set(), 0.0
+    for block in open_blocks:
+        size = len(block.text) * (1 - block.link_share)
+        total += size
+        for element in block.doubtful:
+            held[element] = held.get(element, 0.0) + size
+        if block.level == top:
+            headed.update(block.doubtful)
+    for block in open_blocks:
+        if any(2 * held[element] <= total or element not in headed for element in block.doubtful):
+            block.score = REJECTED
+
+
 def content_score(block: Block) -> float:
     """Positive for likely content, negative for likely boilerplate."""
     words = block.text.count(" ") + 1
-    return (block.score - 1.5 + min(3.0, log(words)) - 4.0 * block.link_share + (1.0 if block.heading else 0.0)
+    return (block.score - 1.5 + min(3.0, log(words)) - 4.0 * block.link_share + (1.0 if block.level else 0.0)
             + (0.5 if block.text[-1] in ".!?:;\"'»”…" else 0.0))
 
 
