@@ -133,8 +133,11 @@ def test_components_of_a_long_chain(spark):
 def test_contained_items_match_set_containment(spark, docs, texts, no_docs):
     items = [(1, " ".join(texts[0][1].split()[20:50])), (2, " ".join(prose(2, 30))), (3, "few words"), (4, None), (5, " ".join(prose(99, 40)))]
     bench = spark.createDataFrame(items, "item_id long, text string")
-    runs = lambda t: {tuple(w[i:i + 5]) for w in [(t or "").lower().split()] for i in range(len(w) - 4)}
-    expected = {(d, i) for d, t in texts for i, q in items if runs(q) and len(runs(q) & runs(t)) >= 0.8 * len(runs(q))}
+    runs = lambda t, n: {tuple(w[i:i + n]) for w in [(t or "").lower().split()] for i in range(len(w) - n + 1)}
+    expected = set()
+    for item, asked in items:
+        n = min(5, len((asked or "").split()))
+        expected |= {(d, item) for d, t in texts if n and len(runs(asked, n) & runs(t, n)) >= 0.8 * len(runs(asked, n))}
     assert {(r.doc_id, r.item_id) for r in decontamination.contained_items(docs, bench).collect()} == expected
     kept = decontamination.drop_contaminated(docs, bench)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {d for d, _ in texts} - {d for d, _ in expected}
@@ -258,6 +261,28 @@ def test_main_text_and_minimum_cut():
         assert cost(html_text.minimum_cut(scores, edges)) == pytest.approx(best)
 
 
+@pytest.mark.parametrize("wrapper", ['<div class="has-sidebar">{}</div>', '<article class="post no-comments">{}</article>',
+                                     '<div class="story share-enabled">{}</div>', '<div class="widget-text">{}</div>', '<form id="aspnetForm">{}</form>'])
+def test_article_behind_a_wrapper_named_like_boilerplate(wrapper):
+    article = "<h1>Snow in May</h1>" + "".join(f"<p>Paragraph {i} tells what happened on the mountain, hour by hour.</p>" for i in range(4))
+    around = """<div class="sidebar"><p>Read this other long text about things that we sell, today.</p></div>
+        <div class="comment-list"><h3>Comments</h3><p>I liked this article a lot, and I will read more of them.</p></div>
+        <form class="signup"><p>Leave your address here, and we will write to you every week.</p></form>"""
+    want = "\n".join(["Snow in May", *(f"Paragraph {i} tells what happened on the mountain, hour by hour." for i in range(4))])
+    assert html_text.main_text(f"<body>{wrapper.format(article + around)}</body>") == want
+    assert html_text.main_text(f"<body>{wrapper.format(article)}{around}</body>") == want
+
+
+def test_short_items_are_found_as_runs_of_their_own_length(spark, no_docs):
+    docs = spark.createDataFrame([(1, "we saw Blue  Whales today"), (2, "blue big whales"), (3, None), (4, "one two three four five six"),
+                                  (4, ""), (None, "whales"), (5, "whales")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "blue whales"), (2, "Whales"), (3, "one two three four five"), (4, ""), (5, None), (6, "three four five six")],
+                                  "item_id long, text string")
+    found = {tuple(r) for r in decontamination.contained_items(docs, items).collect()}
+    assert found == {(1, 1, 1.0), (1, 2, 1.0), (2, 2, 1.0), (None, 2, 1.0), (5, 2, 1.0), (4, 3, 1.0), (4, 6, 1.0)}
+    assert decontamination.contained_items(no_docs, items).isEmpty() and decontamination.contained_items(docs, items.limit(0)).isEmpty()
+
+
 def test_archive_round_trip(spark):
     body = "<p>" + "long body é " * 20
     rows = [(3, "u3", body), (1, "u1", body), (2, "u2", "tiny"), (4, None, "tiny"), (5, "u5", None), (None, "u6", body), (3, "u3", body)]
