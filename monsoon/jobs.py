@@ -518,9 +518,8 @@ def register_weather_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed observation and station tables declared for SQL, created only when absent."""
     tag = hashlib.sha1(base_dir.encode()).hexdigest()[:10]
     database = f"monsoon_weather_v{catalog.LAYOUT_VERSION}_{tag}"
-    location = f"{workspace.shared_dir(spark)}/monsoon/warehouse/{database}"
-    obs_table, _ = catalog.register_weather_tables(
-        spark, tables.landed_lines(spark, base_dir), tables.registry(spark, base_dir), database, location)
+    folder = base_dir.rstrip("/")
+    obs_table, _ = catalog.register_weather_tables(spark, f"{folder}/weather_lines.parquet", f"{folder}/locations.parquet", database)
     return spark.table(obs_table)
 
 

@@ -1,48 +1,27 @@
-"""Declared SQL tables over landed observation text and the station registry.
+"""SQL tables over stored lines of landed files and the station registry.
 
-The landed lines are parsed once into typed Parquet under the given location
-and declared as external tables; both steps happen only when absent, so a
-second run changes nothing, and the landed input is only read, never moved.
-Nothing is deleted: a table folder left half-written by a failed run makes the
-next run fail instead of being removed.
+Both tables are views that read the stored files anew for each query. They are created only if absent, so a second run
+changes nothing, lines that land later are seen at once, and the landed input is only read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from monsoon.sinks.text import WRITE_MODE
-from monsoon.sources.lines import typed_lines
+from monsoon.sources.landed_files import data_rows_sql
 from monsoon.sources.tables import REGISTRY_FIELDS
 
+# A change in parsing or columns gets a new version, so views that an earlier version declared are not taken for these.
+LAYOUT_VERSION = 2
 
-# Version of the declared table layout; a change in parsing or columns gets new table folders
-# instead of silently reusing folders written by an earlier layout.
-LAYOUT_VERSION = 1
 
+def register_weather_tables(spark: SparkSession, lines: str, registry: str, database: str) -> tuple[str, str]:
+    """Creates ``database`` with tables ``observations`` and ``stations`` if absent, and returns their qualified names.
 
-def _has_success_marker(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
-
-
-def _declare(spark: SparkSession, table: str, df: DataFrame, path: str) -> None:
-    if not spark.catalog.tableExists(table):
-        if not _has_success_marker(spark, path):
-            df.write.mode(WRITE_MODE).parquet(path)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
-
-
-def register_weather_tables(spark: SparkSession, lines: DataFrame, registry: DataFrame,
-                            database: str, location: str) -> tuple[str, str]:
-    """Creates ``database`` with tables ``observations`` and ``stations`` if absent.
-
-    Returns the two qualified table names.
+    ``lines`` is a Parquet table of landed lines (``src_file``, ``line_no``, ``line``), ``registry`` one of stations.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    obs_table, station_table = f"{database}.observations", f"{database}.stations"
-    _declare(spark, obs_table, typed_lines(lines), f"{location}/observations")
-    _declare(spark, station_table, registry.select(*REGISTRY_FIELDS), f"{location}/stations")
-    return obs_table, station_table
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    observations, stations = f"{database}.observations", f"{database}.stations"
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {observations} AS {data_rows_sql(f'parquet.`{lines}`')}")
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {stations} AS SELECT {', '.join(REGISTRY_FIELDS)} FROM parquet.`{registry}`")
+    return observations, stations

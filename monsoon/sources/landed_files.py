@@ -35,7 +35,7 @@ def _number_sql(field: str) -> str:
             f"AND abs({value}) < double('Infinity') THEN {value} END")
 
 
-def _fields_sql(lines: str) -> str:
+def data_rows_sql(lines: str) -> str:
     """The feed's declared columns of each data line of table ``lines``, by position."""
     columns = ", ".join(f"{_number_sql(f'get(f, {i})') if name in MEASURES else f'get(f, {i})'} AS {name}" for i, name in enumerate(FEED_FIELDS))
     return f"""SELECT src_file, line_no, {columns} FROM (
@@ -89,5 +89,5 @@ def declare_live_tables(spark: SparkSession, landing: str, registry: str, databa
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.landed_lines AS {LINES_SQL.format(path=landing)}")
-    spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.weather_data AS {_fields_sql(f'{database}.landed_lines')}")
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.weather_data AS {data_rows_sql(f'{database}.landed_lines')}")
     spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.location_data AS SELECT * FROM parquet.`{registry}`")

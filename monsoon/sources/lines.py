@@ -93,21 +93,6 @@ def named_lines(lines: DataFrame) -> DataFrame:
                        F.col("landed_at").alias("loaded_at"))
 
 
-def typed_lines(lines: DataFrame) -> DataFrame:
-    """Data lines as the 21 declared feed columns; blank lines are skipped.
-
-    Field i fills the i-th column; missing fields are NULL, fields past the 21st ignored. Text
-    fields are kept as written; a measure is its number when it is a finite decimal number.
-    """
-    body = data_lines(lines).filter(~is_blank(F.col("line")))
-    body = body.withColumn("_f", F.split(without_cr(F.col("line")), ",", -1))
-    cols = []
-    for i, name in enumerate(FEED_FIELDS):
-        field = F.get(F.col("_f"), i)
-        cols.append((read_number(field) if name in MEASURES else field).alias(name))
-    return body.select("src_file", "line_no", *cols)
-
-
 def normalize_headers(lines: DataFrame) -> DataFrame:
     """One row per header field of every file: raw name, canonical name and unit.
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
 from monsoon import jobs, workspace
 from monsoon.plans import reports
-from monsoon.sources import lines, tables
+from monsoon.sources import catalog, lines, tables
 
 
 def _same(a, b):
@@ -110,6 +112,21 @@ def test_register_weather_tables_is_idempotent(spark, sf_small):
     assert second.filter(F.isnan("temperature_2m_max")).count() == 0
 
 
+def test_declared_tables_show_lines_that_land_later(spark):
+    folder = workspace.run_dir(spark, "declared")
+    database = f"later_{uuid.uuid4().hex[:8]}"
+    land = lambda rows: spark.createDataFrame(rows, "src_file string, line_no long, line string").write.mode("append").parquet(f"{folder}/lines")
+    stations = ", ".join(f"CAST(NULL AS STRING) AS {name}" for name in tables.REGISTRY_FIELDS)
+    spark.sql(f"SELECT {stations}").write.parquet(f"{folder}/stations")
+    land([("a", 1, "location_id,date"), ("a", 2, "7,1/2/2020,3, 1.5 ,x,NaN\r"), ("a", 3, " \r"), ("a", 4, None)])
+    observations, _ = catalog.register_weather_tables(spark, f"{folder}/lines", f"{folder}/stations", database)
+    first = spark.sql(f"SELECT * FROM {observations}").collect()
+    assert [(r.location_id, r.temperature_2m_max, r.temperature_2m_min, r.sunset) for r in first] == [("7", 1.5, None, None)]
+    land([("b", 1, "location_id,date"), ("b", 2, "8,1/3/2020")])
+    assert catalog.register_weather_tables(spark, f"{folder}/lines", f"{folder}/stations", database)[0] == observations
+    assert sorted(r.location_id for r in spark.sql(f"SELECT * FROM {observations}").collect()) == ["7", "8"]
+
+
 def test_registry_csv_reader_and_canonical_names(spark):
     import os
     import tempfile
