@@ -95,3 +95,20 @@ def test_forest_importances_are_a_distribution(models):
     importances = models.forest.stages[-1].featureImportances.toArray()
     assert len(importances) == 3 and all(0 <= v <= 1 for v in importances)
     assert abs(sum(importances) - 1) < 1e-9
+
+
+def test_comparison_names_the_best_model(spark, monkeypatch):
+    """Evapotranspiration jumps with sunshine here, which trees can follow and a line can't."""
+    monkeypatch.setattr(modelling, "BOOSTED_ROUNDS", 10)
+    rnd = np.random.default_rng(5)
+    rows = [(float(p), float(s), float(w), float(2 + 3 * (4 < s < 8) + 0.1 * w + rnd.normal(0, 0.1)))
+            for p, s, w in zip(rnd.integers(0, 24, 3000), rnd.uniform(0, 12, 3000), rnd.uniform(0, 10, 3000))]
+    fitted = modelling.fit_et_models(spark.createDataFrame(rows, [*modelling.FEATURES, modelling.LABEL]))
+    table = {r.model: r for r in modelling.model_comparison(fitted).collect()}
+    assert set(table) == {"linear", "random_forest", "boosted_trees"} and len({r.rows for r in table.values()}) == 1
+    assert all(0 <= r.mae <= r.rmse for r in table.values())
+    assert min(table["boosted_trees"].r2, table["random_forest"].r2) > 0.9 > table["linear"].r2
+    assert [r.model for r in table.values() if r.best] == [max(table, key=lambda m: table[m].r2)]
+    weights = modelling.feature_importances(fitted).toPandas()
+    assert np.allclose(weights.groupby("model")["importance"].sum(), 1)
+    assert set(weights.loc[weights.groupby("model")["importance"].idxmax(), "feature"]) == {modelling.FEATURES[1]}
