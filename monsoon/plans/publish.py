@@ -38,7 +38,8 @@ def load_feed(raw: DataFrame, out: str) -> LoadCounts:
 
     Both land in the new Parquet folder ``out``, as its partitions ``table=curated`` and
     ``table=quarantine`` (read them with :func:`read_curated` and :func:`read_quarantine`). Ids
-    and dates are read once per record; the counts are observed on the write itself.
+    and dates are read once per record; the counts are observed on the write itself. Each task
+    keeps a file of both partitions open, so it writes rows as they come and never sorts them.
     """
     readings = with_readings(raw)
     ok = F.col("_reason").isNull()
@@ -48,9 +49,15 @@ def load_feed(raw: DataFrame, out: str) -> LoadCounts:
                  F.when(ok, F.lit("curated")).otherwise(F.lit("quarantine")).alias("table")]
     both = curated_projection(readings, delivered)
     seen = Observation("load")
-    (both.observe(seen, F.count_if(F.col("table") == "curated").alias("kept"),
-                  F.count_if(F.col("table") == "quarantine").alias("rejected"))
-     .write.mode(WRITE_MODE).partitionBy("table").parquet(out))
+    counted = both.observe(seen, F.count_if(F.col("table") == "curated").alias("kept"),
+                           F.count_if(F.col("table") == "quarantine").alias("rejected"))
+    conf, setting = raw.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(setting)
+    conf.set(setting, max(2, int(before)))
+    try:
+        counted.write.mode(WRITE_MODE).partitionBy("table").parquet(out)
+    finally:
+        conf.set(setting, before)
     k, r = seen.get["kept"], seen.get["rejected"]
     return LoadCounts(read=k + r, kept=k, rejected=r)
 

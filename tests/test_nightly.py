@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrameWriter
 
 from monsoon import jobs
 from monsoon.plans import publish, reports
 from monsoon.sources import tables
 from monsoon.sources.observations import is_staged
+from monsoon.workspace import run_dir
 
 
 def _same(a, b):
@@ -36,3 +38,13 @@ def test_nightly_outputs_equal_stand_alone_reports(spark, sf_small):
     staged = spark.read.parquet(load.rsplit("/", 1)[0] + "/staged")
     assert is_staged(staged) and staged.count() == tables.observations(spark, sf_small).count()
     assert staged.filter(F.col("_date").isNull()).count() > 0
+
+
+def test_the_load_writes_both_tables_without_sorting(spark, sf_small, monkeypatch):
+    """Spark sorts a task's rows by partition unless the task may keep a file of each partition open."""
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a, **k: (seen.append(int(spark.conf.get(setting))), write(*a, **k))[1])
+    before, raw = spark.conf.get(setting), tables.observations(spark, sf_small)
+    counts = publish.load_feed(raw, run_dir(spark, "load"))
+    assert seen == [2] and spark.conf.get(setting) == before
+    assert counts.kept and counts.rejected and counts.read == raw.count()
