@@ -24,8 +24,8 @@ COMFORTABLE = (10.0, 28.0)
 def station_day_record(curated: DataFrame) -> DataFrame:
     """The last delivered non-null value of every column per station and day.
 
-    Later means a greater load time, then file, then line. ``deliveries`` counts distinct lines. Copies of a line are
-    merged first, then the lines of a day, so both steps combine rows before they are shuffled.
+    Later means a greater load time, then file, then line. ``deliveries`` counts distinct lines. They are counted apart
+    from the values, so the wide rows are shuffled once, and both parts combine rows before they are shuffled.
     """
     columns = ["weather_code", *MEASURES, "sunrise", "sunset"]
     days = ["location_id", "obs_date"]
@@ -34,10 +34,9 @@ def station_day_record(curated: DataFrame) -> DataFrame:
         delivery = F.struct("loaded_at", "src_file", "src_line", F.col(name).alias("value"))
         return F.max(F.when(F.col(name).isNotNull(), delivery)).alias(name)
 
-    lines = curated.groupBy(*days, "src_file", "src_line").agg(*map(delivered, columns), F.max("loaded_at").alias("last_loaded_at"))
-    merged = lines.groupBy(*days).agg(*(F.max(c).alias(c) for c in columns), F.count("*").alias("deliveries"),
-                                      F.max("last_loaded_at").alias("last_loaded_at"))
-    return merged.select(*days, *(F.col(f"{c}.value").alias(c) for c in columns), "deliveries", "last_loaded_at")
+    merged = curated.groupBy(*days).agg(*map(delivered, columns), F.max("loaded_at").alias("last_loaded_at"))
+    lines = curated.select(*days, "src_file", "src_line").distinct().groupBy(*days).agg(F.count("*").alias("deliveries"))
+    return merged.join(lines, days).select(*days, *(F.col(f"{c}.value").alias(c) for c in columns), "deliveries", "last_loaded_at")
 
 
 def daily_water_deficit(days: DataFrame) -> DataFrame:

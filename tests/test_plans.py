@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from monsoon.operators import climate, precipitation, radiation, temperature
+from monsoon.operators import climate, precipitation, radiation, station_days, temperature
 from monsoon.sources import tables
 from monsoon.sources.observations import curate_observations
 from monsoon.sources.registry import clean_locations
@@ -42,3 +42,8 @@ def test_wettest_period_is_a_top_one_not_a_global_sort(inputs):
     raw, _, _ = inputs
     plan = _plan(precipitation.wettest_period(precipitation.precipitation_by_period(raw)))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_station_days_shuffle_the_measures_once(inputs):
+    plan = _plan(station_days.station_day_record(inputs[1]))
+    assert sum("partial_max" in line for line in plan.splitlines()) == 1
