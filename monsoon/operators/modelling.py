@@ -40,8 +40,8 @@ BOOSTED_ROUNDS, BOOSTED_DEPTH = 100, 5
 # Evapotranspiration (mm) a scenario should stay under, when it names none.
 DEFAULT_TARGET_ET = 1.5
 MODEL_ORDER = ["linear", "random_forest", "boosted_trees"]
-# Training rows per partition for the iterative fits.
-FIT_ROWS_PER_PARTITION = 500_000
+# Rows per partition for the iterative fits: fewer are not worth a task of their own, more take too much memory.
+FEWEST_FIT_ROWS, MOST_FIT_ROWS = 20_000, 500_000
 
 
 def et_training_table(raw: DataFrame, month: int = 5, extra: list[str] | None = None) -> DataFrame:
@@ -129,17 +129,19 @@ def standardize_features(table: DataFrame) -> DataFrame:
 COPY_BLOCK = 10_000
 
 
-def split_labels(table: DataFrame, seed: int = SEED, train_share: float = SPLIT_WEIGHTS[0]) -> DataFrame:
+def split_labels(table: DataFrame, seed: int = SEED, train_share: float = SPLIT_WEIGHTS[0],
+                 partitions: int | None = None) -> DataFrame:
     """Adds ``split``: 'train' with probability ``train_share``, else 'validation', per row.
 
     The draw is a hash of the seed, the row and its number among equal rows, so the same rows get the same labels
     however they are partitioned or ordered, and equal rows are drawn independently. Equal rows are counted first; blocks
-    of their numbers are then dealt to the tasks, so a row that is very frequent fills no single task.
+    of their numbers are then dealt to the tasks, so a row that is very frequent fills no single task. ``partitions`` fixes
+    the number of tasks; else Spark chooses it by the size of the counted rows, however many copies they stand for.
     """
     values = [F.col(c) for c in table.columns]
     blocks = (table.groupBy(*values).agg(F.count("*").alias("_n"))
               .withColumn("_first", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"), F.lit(COPY_BLOCK).cast("long"))))
-              .repartition(*values, "_first"))
+              .repartition(*([partitions] if partitions else []), *values, "_first"))
     last = F.least(F.col("_n"), F.col("_first") + COPY_BLOCK - 1)
     numbered = blocks.select(*values, F.explode(F.sequence("_first", last)).alias("_copy"))
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("_copy").cast("int"), *values, *[v.isNull() for v in values]), F.lit(1 << 53)) / F.lit(float(1 << 53))
@@ -190,15 +192,22 @@ def _linear_terms(model: PipelineModel) -> LinearTerms:
                        float(lr.summary.rootMeanSquaredError))
 
 
+def fit_partitions(rows: int, cores: int) -> int:
+    """Partitions for fits that run one job per tree level and boosting round: whole rounds of tasks on all cores.
+
+    A small table gets fewer, since each task has its overhead in every job.
+    """
+    rounds = math.ceil(rows / (cores * MOST_FIT_ROWS))
+    return max(1, min(cores * rounds, math.ceil(rows / FEWEST_FIT_ROWS)))
+
+
 def fit_et_models(table: DataFrame, trees: tuple[str, ...] = ("random_forest", "boosted_trees"),
                   seed: int = SEED) -> EtModels:
     """Splits the May table, checkpoints the split, and fits the linear and the named tree models once."""
-    labelled = split_labels(table, seed).checkpoint(eager=True)
+    table = table.checkpoint(eager=True)
+    wanted = fit_partitions(table.count(), table.sparkSession.sparkContext.defaultParallelism)
+    labelled = split_labels(table, seed, partitions=wanted if wanted > 1 else None).checkpoint(eager=True)
     train = labelled.filter(F.col("split") == "train").drop("split")
-    # Iterative fits run one job per tree level and boosting round; a small training set spread
-    # over many partitions pays per-task overhead in each. Merge partitions down to about
-    # FIT_ROWS_PER_PARTITION rows each (never up, so large inputs keep their parallelism).
-    wanted = max(1, math.ceil(train.count() / FIT_ROWS_PER_PARTITION))
     if wanted < train.rdd.getNumPartitions():
         train = train.coalesce(wanted)
     train = train.persist()

@@ -112,3 +112,14 @@ def test_comparison_names_the_best_model(spark, monkeypatch):
     weights = modelling.feature_importances(fitted).toPandas()
     assert np.allclose(weights.groupby("model")["importance"].sum(), 1)
     assert set(weights.loc[weights.groupby("model")["importance"].idxmax(), "feature"]) == {modelling.FEATURES[1]}
+
+
+def test_copies_of_few_rows_are_fitted_on_all_cores(spark, monkeypatch):
+    """Counted first, these rows fit one partition; the 60,000 rows they stand for are spread for the fits."""
+    monkeypatch.setattr(modelling, "FEWEST_FIT_ROWS", 10_000)
+    rows = spark.range(60_000).select(*[((F.col("id") % 300) * k % 17).cast("double").alias(c)
+                                        for k, c in enumerate(modelling.MODEL_COLUMNS, 1)])
+    fitted = modelling.fit_et_models(rows, trees=())
+    sizes = fitted.labelled.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert len(sizes) == spark.sparkContext.defaultParallelism and sizes.max() < 30_000 and sizes.sum() == 60_000
+    assert [modelling.fit_partitions(n, 12) for n in (0, 5_000, 100_000, 2_000_000, 60_000_000)] == [1, 1, 10, 12, 120]
