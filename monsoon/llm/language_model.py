@@ -2,23 +2,27 @@
 
 The model factors a word's probability into that of its class, given the two words before it, and that of the word
 within the class. The class probability is a softmax over hashed features of the context: the last word, the one
-before it (a skip feature) and both together. The word's share of its class comes from counts over all training text.
+before it (a skip feature) and both together. Within its class, a word's probability comes from how often it follows the
+last word, of all words of the class that do; the word's share of the class over all training text is the prior. These
+features, every pair of words and every word with the class after it, are counted in a table that grows with the corpus.
 
 Words are folded to lower case (ASCII) and told apart by 64-bit hashes. Each text ends with an end token.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monsoon.llm.labels import fold_of
+from monsoon.llm.stored import stored
 from monsoon.llm.words import Words, mix, parts
 from monsoon.workspace import shared_dir
 
@@ -28,6 +32,8 @@ CLASSES = SINGLE + 33  # the end token's class and 32 classes by a word's last l
 CONTEXTS = 128         # frequent words keep their own context, others share the upper half by hash
 CROSSED = 2048         # hashed features of the last two words together
 FEATURES = 2 * CONTEXTS + CROSSED
+PRIOR = 100.0          # a word's share of its class weighs as much as this many sightings after the last word
+SLICES = 2             # rare features are looked up in so many steps, each with its share of the disk space
 
 
 @dataclass
@@ -39,6 +45,22 @@ class Vocabulary:
     ranks: np.ndarray
 
 
+@dataclass
+class FrequentFeatures:
+    """Frequent features by hash, in order of the hash, and their gains."""
+
+    hashes: np.ndarray
+    gains: np.ndarray
+
+    def find(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``features`` are frequent, and their gains (0 for others)."""
+        if not len(self.hashes):
+            return np.zeros(len(features), bool), np.zeros(len(features))
+        at = np.minimum(np.searchsorted(self.hashes, features), len(self.hashes) - 1)
+        frequent = self.hashes[at] == features
+        return frequent, np.where(frequent, self.gains[at], 0.0)
+
+
 class Tokens:
     """Hashes, last letters and frequency ranks of all tokens of a run of texts; ``first`` as in ``Words``."""
 
@@ -53,8 +75,8 @@ class Tokens:
         if vocabulary is not None:
             at = np.minimum(np.searchsorted(vocabulary.hashes, self.hashes), max(len(vocabulary.hashes) - 1, 0))
             self.frequent = vocabulary.hashes[at] == self.hashes if len(vocabulary.hashes) else np.zeros(count, bool)
-            self.entry = at
             self.ranks = np.where(self.frequent, vocabulary.ranks[at], 1 << 40) if len(vocabulary.hashes) else np.full(count, 1 << 40)
+            self.logs = np.where(self.frequent, vocabulary.logs[at], 0.0) if len(vocabulary.hashes) else np.zeros(count)
 
     def classes(self) -> np.ndarray:
         own = np.where(self.ranks < SINGLE, self.ranks, SINGLE + 1 + self.letters)
@@ -70,6 +92,15 @@ class Tokens:
         before[self.first[:-1]] = 0
         return last * CONTEXTS + before
 
+    def followers(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens whose class holds several words, and two features of each: the word before with the class, and with the word.
+
+        An end token stands before each text.
+        """
+        at = np.flatnonzero(classes > SINGLE)
+        before = mix(np.concatenate([[END], self.hashes[:-1]])[at], 3)
+        return at, mix(before + classes[at].astype(np.uint64), 4), mix(before + self.hashes[at], 5)
+
 
 def _features(context: np.ndarray) -> np.ndarray:
     """The three features that each context switches on."""
@@ -84,38 +115,87 @@ def _log_softmax(weights: np.ndarray, context: np.ndarray) -> np.ndarray:
     return scores - np.log(np.exp(scores).sum(1, keepdims=True))
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """``word, letter, n``: occurrences of every token. Each task adds up its own before anything is shuffled."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, ...]] = []
+def _added_up(found: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Adds up the last column by the first, before anything is shuffled. The columns between depend on the first."""
+    held: list[tuple[np.ndarray, ...]] = []
+    size = 0
 
-        def merged() -> tuple[np.ndarray, ...]:
-            words, letters, n = (np.concatenate(c) for c in zip(*held))
-            distinct, first, place = np.unique(words, return_index=True, return_inverse=True)
-            return distinct, letters[first], np.bincount(place, n).astype(np.int64)
+    def merged() -> tuple[np.ndarray, ...]:
+        keys, *others, n = (np.concatenate(c) for c in zip(*held))
+        distinct, first, place = np.unique(keys, return_index=True, return_inverse=True)
+        return distinct, *(c[first] for c in others), np.bincount(place, n).astype(np.int64)
 
-        def rows(found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(found[0].view(np.int64)), pa.array(found[1].astype(np.int8)), pa.array(found[2])], ["word", "letter", "n"])
+    for columns in found:
+        held.append(columns)
+        size += len(columns[0])
+        if size > 1_500_000:
+            held = [merged()]
+            size = len(held[0][0])
+            if size > 1_000_000:
+                yield held[0]
+                held, size = [], 0
+    if held:
+        yield merged()
 
-        size = 0
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """``word, letter, n``: occurrences of every token."""
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
             for part in parts(batch.column("text"), 4 << 20):
                 tokens = Tokens(part)
                 distinct, first, n = np.unique(tokens.hashes, return_index=True, return_counts=True)
-                held.append((distinct, tokens.letters[first], n))
-                size += len(distinct)
-                if size > 1_500_000:
-                    held = [merged()]
-                    size = len(held[0][0])
-                    if size > 1_000_000:
-                        yield rows(held[0])
-                        held, size = [], 0
-        if held:
-            yield rows(merged())
+                yield distinct, tokens.letters[first], n
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, letters, n in _added_up(found(batches)):
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(letters.astype(np.int8)), pa.array(n)], ["word", "letter", "n"])
 
     return texts.select("text").mapInArrow(count, "word long, letter byte, n long").groupBy("word", "letter").agg(F.sum("n").alias("n"))
 
 
+def count_features(texts: DataFrame, vocabulary: Vocabulary, sizes: np.ndarray) -> DataFrame:
+    """``feature, share, word, n``: occurrences of every feature of ``Tokens.followers``.
+
+    ``share`` is the share that the feature's word has of its class (``sizes``), if it is a frequent word; a rare word is
+    named by ``word``. Both are 0 for a feature without a word.
+    """
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for batch in batches:
+            for part in parts(batch.column("text"), 2 << 20):
+                tokens = Tokens(part, vocabulary)
+                classes = tokens.classes()
+                at, contexts, pairs = tokens.followers(classes)
+                frequent, none = tokens.frequent[at], np.zeros(len(at))
+                shares = np.where(frequent, 10 ** tokens.logs[at] / sizes[classes[at]], 0)
+                words = np.where(frequent, np.uint64(0), tokens.hashes[at])
+                features, first, n = np.unique(np.concatenate([contexts, pairs]), return_index=True, return_counts=True)
+                yield (features, np.concatenate([none, shares])[first].astype(np.float32),
+                       np.concatenate([none.astype(np.uint64), words])[first], n)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for features, shares, words, n in _added_up(found(batches)):
+            yield pa.RecordBatch.from_arrays([pa.array(features.view(np.int64)), pa.array(shares), pa.array(words.view(np.int64)), pa.array(n)],
+                                             ["feature", "share", "word", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "feature long, share float, word long, n long")
+    return counted.groupBy("feature").agg(F.max("share").alias("share"), F.max("word").alias("word"), F.sum("n").alias("n"))
+
+
+def _feature_gains(features: DataFrame, counts: DataFrame, sizes: np.ndarray) -> DataFrame:
+    """``feature, n, gain``: what each counted feature adds to the log10 of a word's share of its class.
+
+    With n(v, c) words of class c seen after v, and n(v, w) times w, the word's probability within its class is
+    (n(v, w) + PRIOR * share) / (n(v, c) + PRIOR). Features never seen add nothing.
+    """
+    letters = F.array(*[F.lit(float(size)) for size in sizes[SINGLE + 1:]])
+    shares = counts.select("word", ((F.col("n") + 0.5) / letters[F.col("letter").cast("int")]).alias("share"))
+    of_rare = features.filter("word != 0").drop("share").join(shares, "word")
+    both = features.filter("word = 0").select("feature", "n", "share").unionByName(of_rare.select("feature", "n", "share"))
+    gain = F.when(F.col("share") == 0, -F.log10(1 + F.col("n") / PRIOR)).otherwise(F.log10(1 + F.col("n") / (PRIOR * F.col("share"))))
+    return both.select("feature", "n", gain.cast("float").alias("gain"))
+
+
 def _context_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``context, counts``: how often each class follows each pair of context words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,17 +245,22 @@ def fit_classes(counts: DataFrame, steps: int = 12) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Word counts (``word, n``) as a table, and what every task needs: frequent words and class probabilities."""
+    """Counts of words (``word, n``) and gains of features (``feature, gain``) as tables, and what every task needs.
+
+    That is the frequent words and features, and the class probabilities.
+    """
 
     counts: DataFrame
+    gains: DataFrame
     vocabulary: Vocabulary
+    features: FrequentFeatures
     table: np.ndarray  # log10 of class probability over class size, by context and class
     train_tokens: int
     distinct: int
 
 
-def _most_frequent(counts: DataFrame, most: int) -> pd.DataFrame:
-    """The words above the lowest count, in steps of an eighth of a doubling, that at most ``most`` words reach."""
+def _frequent(counts: DataFrame, most: int) -> Column:
+    """Whether ``n`` reaches the lowest count, in steps of an eighth of a doubling, that at most ``most`` rows reach."""
     level = F.floor(F.log2("n") * 8)
     reached, least = 0, None
     for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
@@ -183,18 +268,18 @@ def _most_frequent(counts: DataFrame, most: int) -> pd.DataFrame:
         if reached > most:
             break
         least = row.level
-    found = counts.filter(level >= least) if least is not None else counts.limit(0)
-    return found.toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
+    return level >= least if least is not None else F.lit(False)
 
 
-def fit_language_model(texts: DataFrame, frequent: int = 100_000, steps: int = 12) -> LanguageModel:
-    """Counts all words of ``texts`` (``text``) and fits the class model to all of them.
+def fit_language_model(texts: DataFrame, frequent: int = 100_000, steps: int = 12, frequent_features: int = 500_000) -> LanguageModel:
+    """Counts all words and features of ``texts`` (``text``) and fits the class model to all of them.
 
-    At most ``frequent`` of the most frequent words are kept in memory by every task; all others stay in the counts table.
+    Every task keeps at most ``frequent`` of the most frequent words and ``frequent_features`` of the features in memory;
+    all others stay in their tables.
     """
     shared_dir(texts.sparkSession)
-    counts = count_words(texts).checkpoint()
-    top = _most_frequent(counts, frequent)
+    counts = stored(count_words(texts), "words")
+    top = counts.filter(_frequent(counts, frequent)).toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     hashes = top["word"].to_numpy(np.int64).view(np.uint64)
     ranks = np.cumsum(hashes != END) - 1  # the end token takes no rank
     order = np.argsort(hashes)
@@ -213,30 +298,66 @@ def fit_language_model(texts: DataFrame, frequent: int = 100_000, steps: int = 1
             size[rank] = n + 0.5
     size[SINGLE] = max(size[SINGLE] - 0.5, 0.5)
 
-    weights = fit_classes(_context_counts(texts, vocabulary).checkpoint(), steps)
+    weights = fit_classes(stored(_context_counts(texts, vocabulary), "contexts"), steps)
     table = _log_softmax(weights, np.arange(CONTEXTS * CONTEXTS)) / np.log(10) - np.log10(size)
-    return LanguageModel(counts, vocabulary, table.astype(np.float32), int(total), int(distinct))
+    features = stored(count_features(texts, vocabulary, size), "features")
+    gains = _feature_gains(features, counts, size)
+    known = gains.filter(_frequent(features, frequent_features)).select("feature", "gain").toArrow()
+    hashes = known["feature"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return LanguageModel(counts, gains.select("feature", "gain"), vocabulary, FrequentFeatures(hashes[order], known["gain"].to_numpy()[order]),
+                         table.astype(np.float32), int(total), int(distinct))
+
+
+def _rare_gains(docs: DataFrame, gains: DataFrame, shared: Broadcast) -> DataFrame:
+    """``text_id, gain``: sums over the rare features of all rows of ``docs`` (``text_id, text``) with that id."""
+    def wanted(step: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            vocabulary, frequent = shared.value
+            for batch in batches:
+                ids, done = batch.column("text_id").to_numpy(), 0
+                for part in parts(batch.column("text")):
+                    tokens = Tokens(part, vocabulary)
+                    at, *features = tokens.followers(tokens.classes())
+                    texts = np.repeat(ids[done: done + len(part)], np.diff(tokens.first))[at]
+                    done += len(part)
+                    for found in features:
+                        here = found % np.uint64(SLICES) == step
+                        found, owners = found[here], texts[here]
+                        rare = ~frequent.find(found)[0]
+                        yield pa.RecordBatch.from_arrays([pa.array(owners[rare]), pa.array(found[rare].view(np.int64))], ["text_id", "feature"])
+        return find
+
+    sums = [stored(docs.mapInArrow(wanted(step), "text_id long, feature long")
+                   .join(gains.filter(F.pmod("feature", F.lit(SLICES)) == step).hint("shuffle_hash"), "feature")
+                   .groupBy("text_id").agg(F.sum("gain").alias("gain")), "gains") for step in range(SLICES)]
+    return reduce(DataFrame.unionByName, sums).groupBy("text_id").agg(F.sum("gain").alias("gain"))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, base_score, score`` for every row of ``docs``.
 
-    Counts of frequent words are looked up in memory. Rare words are joined to the counts table, once for each
-    different text, and their sums come back by the text's hash. A null text is empty: its end token alone.
-    Repeated rows and ids are scored row by row; null ids pass through.
+    Counts of frequent words and gains of frequent features are looked up in memory. Rare words are joined to the counts
+    table, once for each different text, and rare features to the gains table; their sums come back by the text's hash.
+    A null text is empty: its end token alone. Repeated rows and ids are scored row by row; null ids pass through.
     """
-    vocabulary, table = model.vocabulary, docs.sparkSession.sparkContext.broadcast(model.table)
-    fields = {"tokens": pa.int64(), "known": pa.int64(), "logs": pa.float64(), "classes": pa.float64(), "rare": pa.list_(pa.int64())}
+    context = docs.sparkSession.sparkContext
+    vocabulary, table, features = model.vocabulary, context.broadcast(model.table), context.broadcast((model.vocabulary, model.features))
+    fields = {"tokens": pa.int64(), "known": pa.int64(), "logs": pa.float64(), "gains": pa.float64(), "rare": pa.list_(pa.int64())}
 
-    @F.arrow_udf("tokens long, known long, logs double, classes double, rare array<long>")
+    @F.arrow_udf("tokens long, known long, logs double, gains double, rare array<long>")
     def measure(texts: pa.Array) -> pa.Array:
         found = []
         for part in parts(texts):
             tokens = Tokens(part, vocabulary)
             begins, n = tokens.first[:-1], np.diff(tokens.first)
-            logs = np.where(tokens.frequent, vocabulary.logs[tokens.entry], 0.0) if len(vocabulary.hashes) else np.zeros(len(tokens.hashes))
+            classes = tokens.classes()
+            gains = table.value[tokens.contexts(), classes].astype(np.float64)
+            at, *followers = tokens.followers(classes)
+            for found_features in followers:
+                gains[at] += features.value[1].find(found_features)[1]
             rare = np.concatenate([[0], np.cumsum(~tokens.frequent)])[tokens.first]
-            columns = [n, n - np.diff(rare), np.add.reduceat(logs, begins), np.add.reduceat(table.value[tokens.contexts(), tokens.classes()], begins, dtype=np.float64)]
+            columns = [n, n - np.diff(rare), np.add.reduceat(tokens.logs, begins), np.add.reduceat(gains, begins)]
             lists = pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(tokens.hashes[~tokens.frequent].view(np.int64)))
             found.append(pa.StructArray.from_arrays([*(pa.array(c) for c in columns), lists], list(fields)))
         return pa.concat_arrays(found) if found else pa.array([], pa.struct(list(fields.items())))
@@ -246,12 +367,15 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rare = local.filter(F.size("rare") > 0).groupBy("text_id").agg(F.first("rare").alias("rare")).select("text_id", F.explode("rare").alias("word"))
     joined = rare.join(model.counts.select("word", "n"), "word", "left")
     sums = joined.groupBy("text_id").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"), F.count("n").alias("rare_known"))
+    copies = local.groupBy("text_id").agg(F.count("*").alias("copies"))
+    followers = _rare_gains(docs.select(F.xxhash64("text").alias("text_id"), "text"), model.gains, features).join(copies, "text_id")
+    sums = sums.join(followers.select("text_id", (F.col("gain") / F.col("copies")).alias("rare_gains")), "text_id", "full")
     logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
     unit = float(np.log10(model.train_tokens + 0.5 * (model.distinct + 1)))
     return local.join(sums, "text_id", "left").select(
         "doc_id", F.col("tokens").alias("n_tokens"), (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),
-        (logs - F.col("tokens") * unit).alias("base_score"), (logs + F.col("classes")).alias("score"))
+        (logs - F.col("tokens") * unit).alias("base_score"), (logs + F.col("gains") + F.coalesce("rare_gains", F.lit(0.0))).alias("score"))
 
 
 def document_text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

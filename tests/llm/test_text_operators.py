@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -245,6 +246,46 @@ def test_base_scores_and_proper_class_probabilities(spark, docs, texts):
     assert model.train_tokens == total and all(r.score < 0 for r in scored)
 
 
+def test_words_are_scored_by_the_word_before(spark, docs, texts):
+    """Within its class, a word's probability is that of all its sightings after the last word, with its share as prior."""
+    model = language_model.fit_language_model(docs, frequent=50, frequent_features=20)
+    assert 0 < len(model.features.hashes) <= 20
+    lists = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) + [None] for _, t in texts]
+    tokens = language_model.Tokens(pa.array([t for _, t in texts], pa.string()), model.vocabulary)
+    groups = np.split(tokens.classes(), tokens.first[1:-1])
+    words, pairs, followed, sizes = Counter(), Counter(), Counter(), Counter({c: 0.5 for c in range(language_model.CLASSES)})
+    for text, classes in zip(lists, groups):
+        for before, word, group in zip([None, *text], text, classes):
+            words[word] += 1
+            pairs[before, word] += 1
+            followed[before, group] += 1
+    for word, group in {(w, c) for text, classes in zip(lists, groups) for w, c in zip(text, classes)}:
+        sizes[group] += words[word] + 0.5
+    plain = np.split(model.table[tokens.contexts(), tokens.classes()].astype(float), tokens.first[1:-1])
+    expected = []
+    for text, classes, own in zip(lists, groups, plain):
+        total = own.sum() + sum(np.log10(words[w] + 0.5) for w in text)
+        for before, word, group in zip([None, *text], text, classes):
+            if group > language_model.SINGLE:
+                share, prior = (words[word] + 0.5) / sizes[group], language_model.PRIOR
+                total += np.log10((pairs[before, word] + prior * share) / (followed[before, group] + prior) / share)
+        expected.append(total)
+    found = [r.score for r in language_model.score_texts(docs, model).collect()]
+    assert np.allclose(sorted(found), sorted(expected), atol=1e-3)
+
+
+def test_known_phrases_score_better_than_their_words_in_another_order(spark):
+    rnd = random.Random(5)
+    names = [f"{a}{b}{c}" for a in "bdfgklmnprst" for b in "aeiou" for c in "bdfgklmnprst"]
+    phrases = [rnd.sample(names, 8) for _ in range(300)]
+    learned = [" ".join(w for p in rnd.choices(phrases, k=40) for w in p) for _ in range(1000)]
+    known = [w for p in rnd.choices(phrases, k=100) for w in p]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(learned)], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, " ".join(known)), (2, " ".join(rnd.sample(known, len(known))))], "doc_id long, text string")
+    scores = {r.doc_id: r.score / r.n_tokens for r in language_model.score_texts(asked, language_model.fit_language_model(docs)).collect()}
+    assert scores[1] > -1.3 and scores[2] < scores[1] - 2
+
+
 def test_main_text_and_minimum_cut():
     page = """<html><head><title>T</title></head><body><div id="cookie-notice">We use cookies for many things here, ok?</div><header><a href=x>Home</a>
         </header><div class="post-content"><h1>Title</h1><p>First   para of the &lt;text&gt; with many words.<p>Short.<div class="ad">Buy this fine thing now,
