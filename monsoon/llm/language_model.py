@@ -5,6 +5,7 @@ within the class. The class probability is a softmax over hashed features of the
 before it (a skip feature) and both together. Within its class, a word's probability comes from how often it follows the
 last word, of all words of the class that do; the word's share of the class over all training text is the prior. These
 features, every pair of words and every word with the class after it, are counted in a table that grows with the corpus.
+Each row of that table holds one of many groups of features as arrays, so that a task sorts and searches whole groups.
 
 Words are folded to lower case (ASCII) and told apart by 64-bit hashes. Each text ends with an end token.
 """
@@ -18,7 +19,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monsoon.llm.labels import fold_of
@@ -33,6 +34,7 @@ CONTEXTS = 128         # frequent words keep their own context, others share the
 CROSSED = 2048         # hashed features of the last two words together
 FEATURES = 2 * CONTEXTS + CROSSED
 PRIOR = 100.0          # a word's share of its class weighs as much as this many sightings after the last word
+GROUP = 250_000        # a group of features stands for about so many tokens, whatever the corpus holds
 SLICES = 2             # rare features are looked up in so many steps, each with its share of the disk space
 
 
@@ -46,19 +48,19 @@ class Vocabulary:
 
 
 @dataclass
-class FrequentFeatures:
-    """Frequent features by hash, in order of the hash, and their gains."""
+class KnownFeatures:
+    """Features by hash, in order of the hash, and their gains."""
 
     hashes: np.ndarray
     gains: np.ndarray
 
     def find(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of ``features`` are frequent, and their gains (0 for others)."""
+        """Which of ``features`` are among these, and their gains (0 for others)."""
         if not len(self.hashes):
             return np.zeros(len(features), bool), np.zeros(len(features))
         at = np.minimum(np.searchsorted(self.hashes, features), len(self.hashes) - 1)
-        frequent = self.hashes[at] == features
-        return frequent, np.where(frequent, self.gains[at], 0.0)
+        known = self.hashes[at] == features
+        return known, np.where(known, self.gains[at], 0.0)
 
 
 class Tokens:
@@ -101,6 +103,11 @@ class Tokens:
         before = mix(np.concatenate([[END], self.hashes[:-1]])[at], 3)
         return at, mix(before + classes[at].astype(np.uint64), 4), mix(before + self.hashes[at], 5)
 
+    def groups(self, at: np.ndarray, contexts: np.ndarray, pairs: np.ndarray, groups: int) -> np.ndarray:
+        """Group of each feature of ``followers``, all contexts first. All pairs that end in the same rare word share one."""
+        keys = np.concatenate([contexts, np.where(self.frequent[at], pairs, self.hashes[at])])
+        return (keys % np.uint64(groups)).astype(np.int64)
+
 
 def _features(context: np.ndarray) -> np.ndarray:
     """The three features that each context switches on."""
@@ -121,19 +128,19 @@ def _added_up(found: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndar
     size = 0
 
     def merged() -> tuple[np.ndarray, ...]:
-        keys, *others, n = (np.concatenate(c) for c in zip(*held))
-        distinct, first, place = np.unique(keys, return_index=True, return_inverse=True)
-        return distinct, *(c[first] for c in others), np.bincount(place, n).astype(np.int64)
+        keys, *others, n = zip(*held)
+        distinct, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        return distinct, *(np.concatenate(c)[first] for c in others), np.bincount(place, np.concatenate(n)).astype(np.int64)
 
     for columns in found:
         held.append(columns)
         size += len(columns[0])
-        if size > 1_500_000:
+        if size > 700_000:
             held = [merged()]
             size = len(held[0][0])
-            if size > 1_000_000:
-                yield held[0]
-                held, size = [], 0
+            if size > 450_000:
+                yield held.pop()
+                size = 0
     if held:
         yield merged()
 
@@ -142,7 +149,7 @@ def count_words(texts: DataFrame) -> DataFrame:
     """``word, letter, n``: occurrences of every token."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
-            for part in parts(batch.column("text"), 4 << 20):
+            for part in parts(batch.column("text")):
                 tokens = Tokens(part)
                 distinct, first, n = np.unique(tokens.hashes, return_index=True, return_counts=True)
                 yield distinct, tokens.letters[first], n
@@ -154,46 +161,84 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, letter byte, n long").groupBy("word", "letter").agg(F.sum("n").alias("n"))
 
 
-def count_features(texts: DataFrame, vocabulary: Vocabulary, sizes: np.ndarray) -> DataFrame:
-    """``feature, share, word, n``: occurrences of every feature of ``Tokens.followers``.
+def _grouped(groups: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row for each of ``groups`` that occurs: its number, and its part of every column as bytes."""
+    order = np.argsort(groups.astype(np.min_scalar_type(int(groups.max(initial=0)))), kind="stable")
+    groups = groups[order]
+    cuts = np.flatnonzero(np.diff(groups, prepend=-1))
+    ends = np.append(cuts, len(groups))
+    arrays = [pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer((ends * c.itemsize).astype(np.int32)), pa.py_buffer(c[order])])
+              for c in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array(groups[cuts], pa.int64()), *arrays], ["group", *columns])
+
+
+def _column(rows: pa.Table | pa.RecordBatch, name: str, kind: type) -> np.ndarray:
+    """A column of ``_grouped`` rows, put together again."""
+    return np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
 
-    ``share`` is the share that the feature's word has of its class (``sizes``), if it is a frequent word; a rare word is
-    named by ``word``. Both are 0 for a feature without a word.
+
+def count_features(texts: DataFrame, vocabulary: Vocabulary, sizes: np.ndarray, groups: int) -> DataFrame:
+    """``group, features, counts, gains``: every feature of ``Tokens.followers``, how often it occurs and its gain.
+
+    The gain is what the feature adds to the log10 of a word's share of its class (``sizes``). With n(v, c) words of
+    class c seen after v, and n(v, w) times w, the word's probability within its class is
+    (n(v, w) + PRIOR * share) / (n(v, c) + PRIOR). Features never seen add nothing.
     """
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
-            for part in parts(batch.column("text"), 2 << 20):
+            for part in parts(batch.column("text")):
                 tokens = Tokens(part, vocabulary)
                 classes = tokens.classes()
                 at, contexts, pairs = tokens.followers(classes)
                 frequent, none = tokens.frequent[at], np.zeros(len(at))
-                shares = np.where(frequent, 10 ** tokens.logs[at] / sizes[classes[at]], 0)
+                # A rare word's share is known once all pairs that end in it are counted; until then its class stands here.
+                shares = np.where(frequent, 10 ** tokens.logs[at] / sizes[classes[at]], -classes[at])
                 words = np.where(frequent, np.uint64(0), tokens.hashes[at])
                 features, first, n = np.unique(np.concatenate([contexts, pairs]), return_index=True, return_counts=True)
-                yield (features, np.concatenate([none, shares])[first].astype(np.float32),
+                yield (features, tokens.groups(at, contexts, pairs, groups)[first].astype(np.int32), np.concatenate([none, shares])[first].astype(np.float32),
                        np.concatenate([none.astype(np.uint64), words])[first], n)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for features, shares, words, n in _added_up(found(batches)):
-            yield pa.RecordBatch.from_arrays([pa.array(features.view(np.int64)), pa.array(shares), pa.array(words.view(np.int64)), pa.array(n)],
-                                             ["feature", "share", "word", "n"])
-
-    counted = texts.select("text").mapInArrow(count, "feature long, share float, word long, n long")
-    return counted.groupBy("feature").agg(F.max("share").alias("share"), F.max("word").alias("word"), F.sum("n").alias("n"))
+        for features, numbers, shares, words, n in _added_up(found(batches)):
+            yield _grouped(numbers, {"features": features, "shares": shares, "words": words, "counts": n})
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        features, first, place = np.unique(_column(rows, "features", np.uint64), return_index=True, return_inverse=True)
+        n = np.bincount(place, _column(rows, "counts", np.int64))
+        shares, words = _column(rows, "shares", np.float32)[first].astype(float), _column(rows, "words", np.uint64)[first]
+        rare = np.flatnonzero(words)
+        place = np.unique(words[rare], return_inverse=True)[1]
+        shares[rare] = (np.bincount(place, n[rare])[place] + 0.5) / sizes[-shares[rare].astype(np.int64)]
+        pair = shares > 0
+        gains = np.log10(1 + n / (PRIOR * np.where(pair, shares, 1))) * np.where(pair, 1, -1)
+        columns = {"features": features, "counts": n.astype(np.int64), "gains": gains.astype(np.float32)}
+        return pa.Table.from_batches([_grouped(np.full(len(features), rows.column("group")[0].as_py()), columns)])
+
+    counted = texts.select("text").mapInArrow(count, "group long, features binary, shares binary, words binary, counts binary")
+    return counted.groupBy("group").applyInArrow(add_up, "group long, features binary, counts binary, gains binary")
+
+
+def _frequent_features(features: DataFrame, most: int) -> KnownFeatures:
+    """At most ``most`` of the most frequent features of ``count_features``."""
+    def levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            level, n = np.unique(_levels(_column(batch, "counts", np.int64)), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(level), pa.array(n)], ["level", "n"])
 
+    least = _least_level(features.select("counts").mapInArrow(levels, "level long, n long"), most)
 
-def _feature_gains(features: DataFrame, counts: DataFrame, sizes: np.ndarray) -> DataFrame:
-    """``feature, n, gain``: what each counted feature adds to the log10 of a word's share of its class.
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            high = _levels(_column(batch, "counts", np.int64)) >= least
+            found = _column(batch, "features", np.int64)[high], _column(batch, "gains", np.float32)[high]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["feature", "gain"])
 
-    With n(v, c) words of class c seen after v, and n(v, w) times w, the word's probability within its class is
-    (n(v, w) + PRIOR * share) / (n(v, c) + PRIOR). Features never seen add nothing.
-    """
-    letters = F.array(*[F.lit(float(size)) for size in sizes[SINGLE + 1:]])
-    shares = counts.select("word", ((F.col("n") + 0.5) / letters[F.col("letter").cast("int")]).alias("share"))
-    of_rare = features.filter("word != 0").drop("share").join(shares, "word")
-    both = features.filter("word = 0").select("feature", "n", "share").unionByName(of_rare.select("feature", "n", "share"))
-    gain = F.when(F.col("share") == 0, -F.log10(1 + F.col("n") / PRIOR)).otherwise(F.log10(1 + F.col("n") / (PRIOR * F.col("share"))))
-    return both.select("feature", "n", gain.cast("float").alias("gain"))
+    if least is None:
+        return KnownFeatures(np.zeros(0, np.uint64), np.zeros(0, np.float32))
+    known = features.mapInArrow(chosen, "feature long, gain float").toArrow()
+    hashes = known["feature"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return KnownFeatures(hashes[order], known["gain"].to_numpy()[order])
 
 
 def _context_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -245,30 +290,41 @@ def fit_classes(counts: DataFrame, steps: int = 12) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Counts of words (``word, n``) and gains of features (``feature, gain``) as tables, and what every task needs.
+    """Counts of words (``word, n``) and gains of features, in ``groups`` groups, as tables, and what every task needs.
 
     That is the frequent words and features, and the class probabilities.
     """
 
     counts: DataFrame
     gains: DataFrame
+    groups: int
     vocabulary: Vocabulary
-    features: FrequentFeatures
+    features: KnownFeatures
     table: np.ndarray  # log10 of class probability over class size, by context and class
     train_tokens: int
     distinct: int
 
 
-def _frequent(counts: DataFrame, most: int) -> Column:
-    """Whether ``n`` reaches the lowest count, in steps of an eighth of a doubling, that at most ``most`` rows reach."""
-    level = F.floor(F.log2("n") * 8)
+def _levels(counts: np.ndarray) -> np.ndarray:
+    return np.floor(np.log2(counts) * 8).astype(np.int64)
+
+
+def _least_level(levels: DataFrame, most: int) -> int | None:
+    """The lowest ``level`` that at most ``most`` things reach, of which ``n`` are at each level; none if too many share the highest."""
     reached, least = 0, None
-    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
-        reached += row["count"]
+    for row in levels.groupBy("level").agg(F.sum("n").alias("n")).orderBy(F.desc("level")).collect():
+        reached += row.n
         if reached > most:
             break
         least = row.level
-    return level >= least if least is not None else F.lit(False)
+    return least
+
+
+def _frequent_words(counts: DataFrame, most: int) -> DataFrame:
+    """Rows of at most ``most`` of the most frequent words; counts are told apart in steps of an eighth of a doubling."""
+    level = F.floor(F.log2("n") * 8)
+    least = _least_level(counts.select(level.alias("level"), F.lit(1).alias("n")), most)
+    return counts.filter(level >= least if least is not None else F.lit(False))
 
 
 def fit_language_model(texts: DataFrame, frequent: int = 100_000, steps: int = 12, frequent_features: int = 500_000) -> LanguageModel:
@@ -279,7 +335,7 @@ def fit_language_model(texts: DataFrame, frequent: int = 100_000, steps: int = 1
     """
     shared_dir(texts.sparkSession)
     counts = stored(count_words(texts), "words")
-    top = counts.filter(_frequent(counts, frequent)).toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
+    top = _frequent_words(counts, frequent).toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     hashes = top["word"].to_numpy(np.int64).view(np.uint64)
     ranks = np.cumsum(hashes != END) - 1  # the end token takes no rank
     order = np.argsort(hashes)
@@ -300,17 +356,15 @@ def fit_language_model(texts: DataFrame, frequent: int = 100_000, steps: int = 1
 
     weights = fit_classes(stored(_context_counts(texts, vocabulary), "contexts"), steps)
     table = _log_softmax(weights, np.arange(CONTEXTS * CONTEXTS)) / np.log(10) - np.log10(size)
-    features = stored(count_features(texts, vocabulary, size), "features")
-    gains = _feature_gains(features, counts, size)
-    known = gains.filter(_frequent(features, frequent_features)).select("feature", "gain").toArrow()
-    hashes = known["feature"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    return LanguageModel(counts, gains.select("feature", "gain"), vocabulary, FrequentFeatures(hashes[order], known["gain"].to_numpy()[order]),
-                         table.astype(np.float32), int(total), int(distinct))
+    groups = int(total) // GROUP + 1
+    gains = stored(count_features(texts, vocabulary, size, groups), "features")
+    return LanguageModel(counts, gains, groups, vocabulary, _frequent_features(gains, frequent_features), table.astype(np.float32), int(total), int(distinct))
 
 
-def _rare_gains(docs: DataFrame, gains: DataFrame, shared: Broadcast) -> DataFrame:
+def _rare_gains(docs: DataFrame, model: LanguageModel, shared: Broadcast) -> DataFrame:
     """``text_id, gain``: sums over the rare features of all rows of ``docs`` (``text_id, text``) with that id."""
+    groups = model.groups
+
     def wanted(step: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vocabulary, frequent = shared.value
@@ -319,18 +373,31 @@ def _rare_gains(docs: DataFrame, gains: DataFrame, shared: Broadcast) -> DataFra
                 for part in parts(batch.column("text")):
                     tokens = Tokens(part, vocabulary)
                     at, *features = tokens.followers(tokens.classes())
-                    texts = np.repeat(ids[done: done + len(part)], np.diff(tokens.first))[at]
+                    numbers, found = tokens.groups(at, *features, groups), np.concatenate(features)
+                    texts = np.tile(np.repeat(ids[done: done + len(part)], np.diff(tokens.first))[at], 2)
                     done += len(part)
-                    for found in features:
-                        here = found % np.uint64(SLICES) == step
-                        found, owners = found[here], texts[here]
-                        rare = ~frequent.find(found)[0]
-                        yield pa.RecordBatch.from_arrays([pa.array(owners[rare]), pa.array(found[rare].view(np.int64))], ["text_id", "feature"])
+                    here = np.flatnonzero(numbers % SLICES == step)
+                    here = here[~frequent.find(found[here])[0]]
+                    yield _grouped(numbers[here], {"features": found[here], "texts": texts[here]})
         return find
 
-    sums = [stored(docs.mapInArrow(wanted(step), "text_id long, feature long")
-                   .join(gains.filter(F.pmod("feature", F.lit(SLICES)) == step).hint("shuffle_hash"), "feature")
-                   .groupBy("text_id").agg(F.sum("gain").alias("gain")), "gains") for step in range(SLICES)]
+    def added(texts: np.ndarray, gains: np.ndarray) -> list[np.ndarray]:
+        distinct, place = np.unique(texts, return_inverse=True)
+        return [distinct, np.bincount(place, gains, len(distinct)).astype(float)]
+
+    def look_up(known: pa.Table, asked: pa.Table) -> pa.Table:
+        features, texts = _column(asked, "features", np.uint64), _column(asked, "texts", np.int64)
+        found = KnownFeatures(_column(known, "features", np.uint64), _column(known, "gains", np.float32)).find(features)[1]
+        distinct, gains = added(texts, found)
+        return pa.Table.from_batches([_grouped((distinct.view(np.uint64) % np.uint64(groups)).astype(np.int64), {"texts": distinct, "gains": gains})])
+
+    def total(rows: pa.Table) -> pa.Table:
+        return pa.Table.from_arrays([pa.array(c) for c in added(_column(rows, "texts", np.int64), _column(rows, "gains", np.float64))], ["text_id", "gain"])
+
+    sums = [stored(model.gains.filter(F.col("group") % SLICES == step).select("group", "features", "gains").groupBy("group")
+                   .cogroup(docs.mapInArrow(wanted(step), "group long, features binary, texts binary").groupBy("group"))
+                   .applyInArrow(look_up, "group long, texts binary, gains binary")
+                   .groupBy("group").applyInArrow(total, "text_id long, gain double"), "gains") for step in range(SLICES)]
     return reduce(DataFrame.unionByName, sums).groupBy("text_id").agg(F.sum("gain").alias("gain"))
 
 
@@ -368,7 +435,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     joined = rare.join(model.counts.select("word", "n"), "word", "left")
     sums = joined.groupBy("text_id").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"), F.count("n").alias("rare_known"))
     copies = local.groupBy("text_id").agg(F.count("*").alias("copies"))
-    followers = _rare_gains(docs.select(F.xxhash64("text").alias("text_id"), "text"), model.gains, features).join(copies, "text_id")
+    followers = _rare_gains(docs.select(F.xxhash64("text").alias("text_id"), "text"), model, features).join(copies, "text_id")
     sums = sums.join(followers.select("text_id", (F.col("gain") / F.col("copies")).alias("rare_gains")), "text_id", "full")
     logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
     unit = float(np.log10(model.train_tokens + 0.5 * (model.distinct + 1)))

@@ -274,6 +274,16 @@ def test_words_are_scored_by_the_word_before(spark, docs, texts):
     assert np.allclose(sorted(found), sorted(expected), atol=1e-3)
 
 
+def test_scores_do_not_depend_on_how_features_are_grouped(spark, docs, monkeypatch):
+    found = []
+    for tokens in (1 << 40, 20):
+        monkeypatch.setattr(language_model, "GROUP", tokens)
+        model = language_model.fit_language_model(docs, frequent=50, frequent_features=20)
+        assert (model.gains.count() == 1) == (tokens > 20)
+        found.append(sorted(r.score for r in language_model.score_texts(docs, model).collect()))
+    assert np.allclose(*found, atol=1e-4)
+
+
 def test_known_phrases_score_better_than_their_words_in_another_order(spark):
     rnd = random.Random(5)
     names = [f"{a}{b}{c}" for a in "bdfgklmnprst" for b in "aeiou" for c in "bdfgklmnprst"]
