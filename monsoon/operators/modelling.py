@@ -37,6 +37,8 @@ SEED = 42
 LINEAR_MAX_ITER = 200
 FOREST_TREES, FOREST_DEPTH, FOREST_MIN_ROWS = 100, 10, 5
 BOOSTED_ROUNDS, BOOSTED_DEPTH = 100, 5
+# Values of a feature that boosted trees tell apart (the default of MLlib's ``maxBins``).
+BOOSTED_VALUES = 32
 # Evapotranspiration (mm) a scenario should stay under, when it names none.
 DEFAULT_TARGET_ET = 1.5
 MODEL_ORDER = ["linear", "random_forest", "boosted_trees"]
@@ -201,6 +203,44 @@ def fit_partitions(rows: int, cores: int) -> int:
     return max(1, min(cores * rounds, math.ceil(rows / FEWEST_FIT_ROWS)))
 
 
+def _told_apart(column: str, values: list[float]) -> F.Column:
+    """The nearest of the ascending ``values``; halfway between two, the lower one."""
+    nearest = F.lit(values[-1])
+    for low, high in reversed(list(zip(values, values[1:]))):
+        nearest = F.when(F.col(column) <= (low + high) / 2, low).otherwise(nearest)
+    return nearest
+
+
+def boosting_cells(scaled: DataFrame) -> DataFrame:
+    """``_features``, the label's mean and ``rows`` for each combination of feature values that boosted trees tell apart.
+
+    A tree splits a feature halfway between two of at most ``BOOSTED_VALUES`` values, spread over the feature's quantiles.
+    Rows between the same splits always share a leaf, so their mean and number say all that squared loss needs of them.
+    There are at most ``BOOSTED_VALUES`` cubed cells, however many rows there are.
+    """
+    names = [f"_{f}" for f in FEATURES]
+    columns = scaled.withColumn("_z", vector_to_array("_features")).select(*[F.col("_z")[i].alias(n) for i, n in enumerate(names)], LABEL)
+    found = columns.approxQuantile(names, [k / 1000 for k in range(1001)], 0.0005)
+    last = BOOSTED_VALUES - 1
+    for name, quantiles in zip(names, found):
+        values = sorted(set(quantiles))
+        if len(values) > BOOSTED_VALUES:
+            values = [values[k * (len(values) - 1) // last] for k in range(BOOSTED_VALUES)]
+        columns = columns.withColumn(name, _told_apart(name, values))
+    cells = columns.groupBy(*names).agg(F.avg(LABEL).alias(LABEL), F.count("*").cast("double").alias("rows"))
+    return VectorAssembler(inputCols=names, outputCol="_features").transform(cells).select("_features", LABEL, "rows")
+
+
+def fit_boosted_trees(train: DataFrame, seed: int = SEED) -> PipelineModel:
+    """Boosted trees on standardised features. All rounds run over the cells, so only their making grows with the rows."""
+    scaling = Pipeline(stages=[_assembler(), _scaler()]).fit(train)
+    cells = boosting_cells(scaling.transform(train)).coalesce(1).persist()
+    trees = GBTRegressor(featuresCol="_features", labelCol=LABEL, weightCol="rows", maxIter=BOOSTED_ROUNDS,
+                         maxDepth=BOOSTED_DEPTH, maxBins=BOOSTED_VALUES, lossType="squared", seed=seed).fit(cells)
+    cells.unpersist()
+    return PipelineModel([*scaling.stages, trees])
+
+
 def fit_et_models(table: DataFrame, trees: tuple[str, ...] = ("random_forest", "boosted_trees"),
                   seed: int = SEED) -> EtModels:
     """Splits the May table, checkpoints the split, and fits the linear and the named tree models once."""
@@ -223,10 +263,7 @@ def fit_et_models(table: DataFrame, trees: tuple[str, ...] = ("random_forest", "
                                   maxDepth=FOREST_DEPTH, minInstancesPerNode=FOREST_MIN_ROWS,
                                   seed=seed)]).fit(train)
     if "boosted_trees" in trees:
-        boosted = Pipeline(stages=[
-            _assembler(), _scaler(),
-            GBTRegressor(featuresCol="_features", labelCol=LABEL, maxIter=BOOSTED_ROUNDS,
-                         maxDepth=BOOSTED_DEPTH, lossType="squared", seed=seed)]).fit(train)
+        boosted = fit_boosted_trees(train, seed)
     train.unpersist()
     return EtModels(labelled, linear, _linear_terms(linear), forest, boosted)
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from monsoon import jobs, workspace
@@ -123,3 +127,27 @@ def test_copies_of_few_rows_are_fitted_on_all_cores(spark, monkeypatch):
     sizes = fitted.labelled.groupBy(F.spark_partition_id()).count().toPandas()["count"]
     assert len(sizes) == spark.sparkContext.defaultParallelism and sizes.max() < 30_000 and sizes.sum() == 60_000
     assert [modelling.fit_partitions(n, 12) for n in (0, 5_000, 100_000, 2_000_000, 60_000_000)] == [1, 1, 10, 12, 120]
+
+
+def test_boosted_trees_fit_cells_like_all_rows(spark):
+    draw = random.Random(5)
+    rows = []
+    for _ in range(3000):
+        rain, sun, wind = draw.randrange(8), draw.randrange(6), draw.randrange(5)
+        rows.append((float(rain), float(sun), float(wind), sun * 0.7 - rain * 0.2 + (wind > 2) + draw.gauss(0, 0.5)))
+    train = spark.createDataFrame(rows, [*modelling.FEATURES, modelling.LABEL]).coalesce(1).persist()
+    scaling = Pipeline(stages=[modelling._assembler(), modelling._scaler()]).fit(train)
+    cells = modelling.boosting_cells(scaling.transform(train)).collect()
+    assert len(cells) <= 8 * 6 * 5 and sum(c.rows for c in cells) == len(rows)
+    plain = GBTRegressor(featuresCol="_features", labelCol=modelling.LABEL, maxIter=modelling.BOOSTED_ROUNDS,
+                         maxDepth=modelling.BOOSTED_DEPTH, seed=modelling.SEED).fit(scaling.transform(train))
+    expected = [r.prediction for r in plain.transform(scaling.transform(train)).collect()]
+    found = [r.prediction for r in modelling.fit_boosted_trees(train).transform(train).collect()]
+    assert found == pytest.approx(expected, abs=1e-6)
+
+
+def test_boosting_cells_do_not_grow_with_the_rows(spark):
+    table = spark.range(200_000).select(*[F.rand(i).alias(c) for i, c in enumerate(modelling.MODEL_COLUMNS)])
+    scaled = Pipeline(stages=[modelling._assembler(), modelling._scaler()]).fit(table).transform(table)
+    counted = modelling.boosting_cells(scaled).agg(F.count("*").alias("cells"), F.sum("rows").alias("rows")).first()
+    assert counted.cells <= modelling.BOOSTED_VALUES ** 3 and counted.rows == 200_000
