@@ -10,7 +10,7 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,10 @@ _MARK = np.zeros(256, bool)
 _MARK[list(b"!\"#$%&()*+,-./:;<=?@[\\]^_`{}~")] = True
 
 _LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# The tokenizer returns a large object for each word, so it gets only so many new words at once.
+WORDS_AT_ONCE = 4096
+# Rows in a batch of pieces, which are up to 8 KB each.
+PIECES_AT_ONCE = 1024
 # Byte-level vocabularies write each byte as one printable letter: itself, or the next free one from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
@@ -55,8 +59,8 @@ class WordTokenizer:
 
     def _clear(self) -> None:
         self.known = np.zeros(0, np.uint64)
-        self.begins = np.zeros(0, np.int64)
-        self.sizes = np.zeros(0, np.int64)
+        self.begins = np.zeros(0, np.int32)
+        self.sizes = np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.uint32)
 
     def _ids_of(self, words: list[str]) -> list[np.ndarray]:
@@ -69,10 +73,13 @@ class WordTokenizer:
         return [t.id for t in self.model.tokenize(word.lower().encode().decode("latin-1").translate(_BYTE_LETTERS))]
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = self._ids_of(words)
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        sizes, ids = [], [self.ids]
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            found = self._ids_of(words[at: at + WORDS_AT_ONCE])
+            sizes += map(len, found)
+            ids.append(np.concatenate(found))
         begins = len(self.ids) + np.cumsum(sizes) - sizes
-        self.ids = np.concatenate([self.ids, *found])
+        self.ids = np.concatenate(ids)
         at = np.searchsorted(self.known, hashes)
         self.known = np.insert(self.known, at, hashes)
         self.begins = np.insert(self.begins, at, begins)
@@ -80,7 +87,7 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; none for a null text."""
-        for part in parts(texts, 4 << 20):
+        for part in parts(texts):
             words = Words(part)
             data, starts, ends = words.data, words.starts, words.ends
             # Split "word," into "word" and ",": far fewer distinct words remain.
@@ -171,6 +178,48 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return window, offset, opened
 
 
+def packed_batches(batches: Iterable[pa.RecordBatch], words: WordTokenizer, next_sequence: int, capacity: int, end_id: int,
+                   block_tokens: int) -> Iterator[pa.RecordBatch]:
+    """The pieces of all documents in ``batches``, with sequences numbered from ``next_sequence``.
+
+    Only the ids of the present block are kept from batch to batch.
+    """
+    # One buffer for the ids of all documents in a block: thousands of small arrays would leave gaps in memory.
+    names, sizes, held = [], [], bytearray()
+
+    def block() -> Iterator[pa.RecordBatch]:
+        nonlocal next_sequence
+        totals = np.array(sizes)
+        pieces = -(-totals // capacity)
+        doc = np.repeat(np.arange(len(sizes)), pieces)
+        start = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * capacity
+        length = np.minimum(totals[doc] - start, capacity)
+        window, offset, opened = best_fit_decreasing(length, capacity)
+        window += next_sequence
+        next_sequence += opened
+        known, begin = pa.concat_arrays(names), 4 * ((np.cumsum(totals) - totals)[doc] + start)
+        for first in range(0, len(doc), PIECES_AT_ONCE):
+            at = slice(first, first + PIECES_AT_ONCE)
+            ids = [bytes(held[a: a + 4 * n]) for a, n in zip(begin[at], length[at])]
+            columns = [known.take(pa.array(doc[at])), start[at], length[at], pa.array(ids, pa.binary()), totals[doc[at]], window[at], offset[at]]
+            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, pa.int64()) for c in columns],
+                                             ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+
+    for batch in batches:
+        # A copy: slices of the column itself would keep the whole batch with its texts in memory.
+        doc_ids = batch.column("doc_id").take(pa.array(np.arange(len(batch))))
+        for at, ids in enumerate(words.encode(batch.column("text"))):
+            held += np.append(ids, np.uint32(end_id)).astype("<u4").tobytes()
+            names.append(doc_ids.slice(at, 1))
+            sizes.append(len(ids) + 1)
+            if len(held) >= 4 * block_tokens:
+                yield from block()
+                names, sizes, held = [], [], bytearray()
+        del batch
+    if sizes:
+        yield from block()
+
+
 def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1, block_tokens: int = 1 << 22) -> DataFrame:
     """Packs every row of ``docs`` (``doc_id``, ``text``) into sequences of at most ``capacity`` ids.
 
@@ -183,35 +232,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1,
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _worker_tokenizer(tokenizer)
-        next_sequence = TaskContext.get().partitionId() << 32
-        names, held, size = [], [], 0
-
-        def block() -> pa.RecordBatch:
-            nonlocal next_sequence
-            totals = np.array([len(ids) for ids in held])
-            pieces = -(-totals // capacity)
-            doc = np.repeat(np.arange(len(held)), pieces)
-            start = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * capacity
-            length = np.minimum(totals[doc] - start, capacity)
-            window, offset, opened = best_fit_decreasing(length, capacity)
-            window += next_sequence
-            next_sequence += opened
-            ids = [held[d][a: a + n].astype("<u4").tobytes() for d, a, n in zip(doc, start, length)]
-            columns = [pa.concat_arrays(names).take(pa.array(doc)), start, length, pa.array(ids, pa.binary()), totals[doc], window, offset]
-            return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, pa.int64()) for c in columns],
-                                              ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
-
-        for batch in batches:
-            for at, ids in enumerate(words.encode(batch.column("text"))):
-                held.append(np.append(ids, np.uint32(end_id)))
-                names.append(batch.column("doc_id").slice(at, 1))
-                size += len(held[-1])
-                if size >= block_tokens:
-                    yield block()
-                    names, held, size = [], [], 0
-        if held:
-            yield block()
+        yield from packed_batches(batches, _worker_tokenizer(tokenizer), TaskContext.get().partitionId() << 32, capacity, end_id, block_tokens)
 
     return docs.select("doc_id", "text").mapInArrow(packed, f"doc_id {id_type}, {SCHEMA}")
 

@@ -198,6 +198,25 @@ def test_packing_keeps_every_id_once(spark, docs, texts):
         assert [a for a, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 256
 
 
+def test_packing_lets_go_of_texts_it_has_tokenised():
+    text, held = " ".join(prose(1, 250)), []
+
+    def batches():
+        for _ in range(20):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, pa.schema({"doc_id": pa.int64(), "text": pa.string()})) as out:
+                out.write_batch(pa.record_batch({"doc_id": pa.array(range(1000)), "text": pa.array([text] * 1000)}))
+            size = sink.tell()
+            yield from pa.ipc.open_stream(sink.getvalue())
+            del sink
+            held.append(pa.total_allocated_bytes() / size)
+
+    words = packing.WordTokenizer(packing.read_tokenizer())
+    found = list(map(len, packing.packed_batches(batches(), words, 0, 2048, 1, 1 << 30)))
+    assert sum(found) == 20_000 and max(found) <= packing.PIECES_AT_ONCE
+    assert held[-1] - held[0] < 3
+
+
 def test_best_fit_takes_the_tightest_window():
     window, offset, opened = packing.best_fit_decreasing(np.array([6, 5, 4, 3, 2]), 10)
     assert opened == 2 and window.tolist() == [0, 1, 0, 1, 1] and offset.tolist() == [0, 0, 6, 5, 8]
