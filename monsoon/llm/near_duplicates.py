@@ -231,6 +231,21 @@ def _within(edits: Column, a: Column, b: Column, similarity: float) -> Column:
     return edits <= (1 - similarity) * F.greatest(a, b) + 1e-9
 
 
+def with_likely_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All ``rows`` whose ``key`` is among the distinct ``keys``, and at most about an eighth of the others.
+
+    It drops most rows before a join would shuffle them with their texts. Each key sets one of eight bits per key, so
+    the bitmaps that go to every task take one byte for each key.
+    """
+    bits = max(8 * keys.count(), 1)
+    place = F.pmod(F.xxhash64("key"), F.lit(bits))
+    bitmaps = keys.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bitmaps), "_bucket")
+    return found.filter(F.getbit(byte, (at % 8).cast("int")) == 1).drop("_bucket", "_bits")
+
+
 def _verified(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a, b`` of text keys whose texts are similar. Texts are fetched only for pairs that their bags allow."""
     pairs = stored(pairs, "candidates")
@@ -238,8 +253,8 @@ def _verified(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, similarit
         pairs = pairs.join(profiles.select(F.col("key").alias(side), F.col("bag").alias(f"bag_{side}"), F.col("words").alias(f"words_{side}")), side)
     allowed = _within(bag_distances(F.col("bag_a"), F.col("bag_b")), F.col("words_a"), F.col("words_b"), similarity)
     pairs = stored(pairs.filter(allowed).select("a", "b"), "pairs")
-    involved = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    known = stored(texts.join(involved, "key", "left_semi").dropDuplicates(["key"]), "texts")
+    involved = stored(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct(), "involved")
+    known = stored(with_likely_keys(texts, involved).join(involved, "key", "left_semi").dropDuplicates(["key"]), "texts")
     with_a = pairs.join(known.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
     with_both = with_a.join(known.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
     return stored(with_both.filter(similar_texts(F.col("text_a"), F.col("text_b"), similarity)).select("a", "b"), "links")

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from monsoon.llm import (compression, decontamination, html_text, language_model, near_duplicates, packing, personal_data,
                          quality_rules, repeated_passages, trees, web_archive)
@@ -70,6 +71,13 @@ def test_near_duplicates_join_copies_and_edits_only(docs, no_docs):
     assert near_duplicates.near_duplicate_classes(no_docs).count() == 0
 
 
+def test_most_rows_without_a_wanted_key_are_dropped_before_the_join(spark):
+    rows = spark.range(40_000).select("id", F.unhex(F.md5(F.col("id").cast("string"))).alias("key"))
+    for wanted in (0, 1, 10_000):
+        left = {r.id for r in near_duplicates.with_likely_keys(rows, rows.filter(f"id < {wanted}").select("key")).select("id").collect()}
+        assert left >= set(range(wanted)) and len(left) - wanted < 0.15 * (40_000 - wanted)
+
+
 def test_differently_extended_copies_join_their_original(spark):
     original, rows = prose(901, 1000), []
     for i in range(100):
