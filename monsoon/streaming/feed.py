@@ -69,12 +69,13 @@ def start_observation_load(spark: SparkSession, landing_dir: str, schema: Struct
     """Starts the continuous load: curated rows and quarantined rejects, one folder per batch."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # Kept with their id and date readings, which both outputs use.
+        records = with_readings(batch).drop("_reason").persist()
         try:
-            write_batch_once(curate_observations(batch), batch_folder(curated_dir, batch_id))
-            write_batch_once(observation_rejects(batch), batch_folder(quarantine_dir, batch_id))
+            write_batch_once(curate_observations(records), batch_folder(curated_dir, batch_id))
+            write_batch_once(observation_rejects(records), batch_folder(quarantine_dir, batch_id))
         finally:
-            batch.unpersist()
+            records.unpersist()
 
     stream = feed_stream(spark, landing_dir, schema, files_per_batch)
     return _run(stream.writeStream.foreachBatch(write_batch), checkpoint_dir, available_now)

@@ -2,8 +2,37 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from monsoon import workspace
+from monsoon.sources.observations import curate_observations, observation_rejects
 from monsoon.streaming import feed
+from tests.fixture import raw_frame
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The plans of the micro-batch outputs, in the order they are written."""
+    plans, write = [], feed.write_batch_once
+
+    def noted(df, folder):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(df, folder)
+    monkeypatch.setattr(feed, "write_batch_once", noted)
+    return plans
+
+
+def _landed(spark, run):
+    """Made-up feed rows, each delivered twice, some without an id or date, landed as files."""
+    rows = raw_frame(spark)
+    no_id, no_date = rows.withColumn("location_id", F.lit(None).cast("string")), rows.withColumn("date", F.lit(None).cast("string"))
+    rows.union(rows).union(no_id).union(no_date).coalesce(2).write.parquet(f"{run}/landing")
+    return spark.read.parquet(f"{run}/landing")
+
+
+def _same_rows(a, b):
+    return a.columns == b.columns and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
 def test_replayed_batch_is_not_written_twice(spark):
@@ -25,8 +54,6 @@ def test_latest_published_picks_the_newest_batch(spark):
 
 
 def test_period_totals_survive_a_restart(spark, sf_small):
-    from pyspark.sql import functions as F
-
     from monsoon.operators.precipitation import precipitation_by_period
     from monsoon.sources import tables
     raw = tables.read_table(spark, sf_small, "weather_obs")
@@ -41,3 +68,16 @@ def test_period_totals_survive_a_restart(spark, sf_small):
     published = feed.latest_published(spark, reports, "totals")
     batch = precipitation_by_period(raw)
     assert published.exceptAll(batch).count() == 0 and batch.exceptAll(published).count() == 0
+
+
+def test_load_reads_ids_and_dates_once_for_both_outputs(spark, written):
+    run = workspace.run_dir(spark, "test-load")
+    raw = _landed(spark, run)
+    feed.start_observation_load(spark, f"{run}/landing", raw.schema, f"{run}/curated", f"{run}/quarantine",
+                                f"{run}/checkpoint").awaitTermination()
+    assert _same_rows(feed.read_loaded(spark, f"{run}/curated"), curate_observations(raw))
+    assert _same_rows(feed.read_loaded(spark, f"{run}/quarantine"), observation_rejects(raw))
+    assert len(written) == 2
+    for plan in written:
+        above, kept, _ = plan.partition("InMemoryRelation")
+        assert kept and "regexp_replace" not in above
