@@ -113,8 +113,13 @@ def start_period_totals(spark: SparkSession, landing_dir: str, schema: StructTyp
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         folder = batch_folder(reports_dir, batch_id)
-        write_batch_once(batch, f"{folder}/totals")
-        write_batch_once(precipitation.wettest_period(batch), f"{folder}/wettest")
+        # Computing the totals again would load and save the whole aggregate state again.
+        batch.persist()
+        try:
+            write_batch_once(batch, f"{folder}/totals")
+            write_batch_once(precipitation.wettest_period(batch), f"{folder}/wettest")
+        finally:
+            batch.unpersist()
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
     return _run(writer, checkpoint_dir, available_now)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from monsoon import workspace
+from monsoon.operators.precipitation import precipitation_by_period, wettest_period
 from monsoon.sources.observations import curate_observations, observation_rejects
 from monsoon.streaming import feed
 from tests.fixture import raw_frame
@@ -54,7 +55,6 @@ def test_latest_published_picks_the_newest_batch(spark):
 
 
 def test_period_totals_survive_a_restart(spark, sf_small):
-    from monsoon.operators.precipitation import precipitation_by_period
     from monsoon.sources import tables
     raw = tables.read_table(spark, sf_small, "weather_obs")
     run = workspace.run_dir(spark, "test-stream")
@@ -81,3 +81,14 @@ def test_load_reads_ids_and_dates_once_for_both_outputs(spark, written):
     for plan in written:
         above, kept, _ = plan.partition("InMemoryRelation")
         assert kept and "regexp_replace" not in above
+
+
+def test_wettest_period_comes_from_the_totals_already_computed(spark, written):
+    run = workspace.run_dir(spark, "test-periods")
+    raw = _landed(spark, run)
+    feed.start_period_totals(spark, f"{run}/landing", raw.schema, f"{run}/reports", f"{run}/checkpoint",
+                             files_per_batch=1).awaitTermination()
+    totals = precipitation_by_period(raw)
+    assert _same_rows(feed.latest_published(spark, f"{run}/reports", "totals"), totals)
+    assert _same_rows(feed.latest_published(spark, f"{run}/reports", "wettest"), wettest_period(totals))
+    assert len(written) == 4 and all("InMemoryRelation" in plan for plan in written)
